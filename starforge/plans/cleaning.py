@@ -9,19 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.classify import band_values, sector_of
+from ..functions.classify import band_values, sector_groups, sector_of
+from ..functions.classify import map_codes as _map_codes
+from ..functions.text import code_prefix as _code_prefix
 from ..functions.text import (
     count_or_zero,
     decode_flag,
+    division_of,
     empty_as_null,
     fill_missing,
     first_item,
     lenient_int,
     row_total,
 )
+from ..sources.storage import TRANSFORM, output_root, read_source, write_table, zone_path
 
 COMPANY_COLUMNS = [
     "cd_cnpj",
@@ -146,3 +150,110 @@ def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         else:
             out.append(F.col(c))
     return df.select(*out)
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of raw tables. Each reads what it needs from ``source_dir``
+# and, where the job's output is a table of the star build, writes it to the
+# transform zone under the session's output root.
+# ---------------------------------------------------------------------------
+
+
+def _clean_and_store(spark: SparkSession, source_dir: str, table: str, fn, name: str) -> DataFrame:
+    path = zone_path(output_root(spark), TRANSFORM, name)
+    write_table(fn(read_source(spark, source_dir, table)), path)
+    return spark.read.parquet(path)
+
+
+def run_clean_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_and_store(spark, source_dir, "companies", clean_companies, "empresas")
+
+
+def run_clean_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_and_store(spark, source_dir, "company_metrics", clean_metrics, "empresas_calculos")
+
+
+def run_clean_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_and_store(spark, source_dir, "company_activities", clean_activities, "cnae")
+
+
+def run_clean_taxonomy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_and_store(spark, source_dir, "activity_taxonomy", clean_taxonomy, "setores_e_ramos_de_atividades")
+
+
+# Sheet columns to the names the division cleaning works with.
+TAXONOMY_MAPPING = {
+    "ramo_planilha": "ramo_de_atividade",
+    "nome_divisao": "divisoes",
+    "cod_divisao": "divisao_2_digitos_cnae",
+}
+
+
+def run_conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conform_columns(read_source(spark, source_dir, "activity_taxonomy"), TAXONOMY_MAPPING)
+
+
+def run_fill_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = read_source(spark, source_dir, "companies")
+    return df.select("cd_cnpj", *[fill_missing(c).alias(c) for c in ADDRESS_COLUMNS])
+
+
+def run_fill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fill_counts(read_source(spark, source_dir, "company_metrics"))
+
+
+def _per_column(df: DataFrame, cols: list[str], value_name: str, fn) -> DataFrame:
+    """One row per input row and listed column: (cd_cnpj, source_column, raw?, value)."""
+    entries = F.array(
+        *[
+            F.struct(F.lit(c).alias("source_column"), F.col(c).alias("raw"), fn(F.col(c)).alias(value_name))
+            for c in cols
+        ]
+    )
+    return df.select("cd_cnpj", F.inline(entries))
+
+
+def run_cast_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = read_source(spark, source_dir, "company_metrics")
+    return _per_column(df, list(COUNT_COLUMNS), "parsed", lenient_int)
+
+
+def run_first_token(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = read_source(spark, source_dir, "company_activities")
+    out = _per_column(df, ["cd_ramo_atividade", "nu_ordem", "de_ramo_atividade"], "first_item", first_item)
+    return out.select("cd_cnpj", "source_column", "first_item")
+
+
+def run_decode_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    def flags(table: str, column: str) -> DataFrame:
+        df = read_source(spark, source_dir, table)
+        return df.select(
+            "cd_cnpj", F.lit(column).alias("source"), F.col(column).alias("raw"), decode_flag(column).alias("label")
+        )
+
+    return flags("companies", "fl_matriz").unionByName(flags("company_metrics", "fl_optante_simei"))
+
+
+def run_row_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    counts = fill_counts(read_source(spark, source_dir, "company_metrics"))
+    parts = ["qtd_total_veiculos_antt", "qtd_total_veiculos_leves", "qtd_total_veiculos_pesados"]
+    return counts.select("cd_cnpj", *parts, row_total(*parts).alias("total"))
+
+
+def run_band_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = read_source(spark, source_dir, "company_metrics")
+    total = row_total(count_or_zero("vl_total_veiculos_leves"), count_or_zero("vl_total_veiculos_pesados"))
+    return df.select("cd_cnpj", total.alias("total")).select("cd_cnpj", "total", band_values("total").alias("band"))
+
+
+def run_code_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = read_source(spark, source_dir, "company_activities")
+    code = first_item(empty_as_null("cd_ramo_atividade"))
+    return df.select("cd_cnpj", code.alias("code")).select("cd_cnpj", "code", _code_prefix("code").alias("prefix"))
+
+
+def run_map_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = read_source(spark, source_dir, "company_activities")
+    code = first_item(empty_as_null("cd_ramo_atividade"))
+    out = df.select("cd_cnpj", code.alias("principal_code")).withColumn("division", division_of("principal_code"))
+    return out.withColumn("sector", _map_codes("division", sector_groups()))

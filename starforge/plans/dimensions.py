@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.keys import assign_keys_ranged
-from ..sources.storage import LOAD, write_table, zone_path
+from ..operators.keys import assign_keys, assign_keys_ranged, distinct_members
+from ..sources.storage import LOAD, output_root, read_source, write_table, zone_path
 
 COMPANIES = "companies"
 METRICS = "metrics"
@@ -177,3 +177,116 @@ def stack_dimensions(dims: Mapping[str, Dimension]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of raw tables.
+# ---------------------------------------------------------------------------
+
+
+def _cleaned_source(spark: SparkSession, source_dir: str, role: str) -> DataFrame:
+    from . import cleaning
+
+    table, fn = {
+        COMPANIES: ("companies", cleaning.clean_companies),
+        METRICS: ("company_metrics", cleaning.clean_metrics),
+        ACTIVITIES: ("company_activities", cleaning.clean_activities),
+        TAXONOMY: ("activity_taxonomy", cleaning.clean_taxonomy),
+    }[role]
+    return fn(read_source(spark, source_dir, table))
+
+
+def build_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Build, write and read back one dimension from the raw tables."""
+    spec = SPECS[name]
+    tables = {spec.source: _cleaned_source(spark, source_dir, spec.source)}
+    return build_dimensions(tables, output_root(spark), [spec])[name].df
+
+
+def run_dim_uf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_uf")
+
+
+def run_dim_bairro(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_bairro")
+
+
+def run_dim_municipio(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_municipio")
+
+
+def run_dim_logradouro(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_logradouro")
+
+
+def run_dim_natureza_juridica(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_natureza_juridica")
+
+
+def run_dim_natureza_classificacao_juridica(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_natureza_classificacao_juridica")
+
+
+def run_dim_situacao(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_situacao")
+
+
+def run_dim_saude_tributaria(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_saude_tributaria")
+
+
+def run_dim_faixa_qtde_veiculos(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_faixa_qtde_veiculos")
+
+
+def run_dim_nivel_atividade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_nivel_atividade")
+
+
+def run_dim_setor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_setor")
+
+
+def run_dim_ramo(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_ramo")
+
+
+def run_dim_cnae_principal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_one(spark, source_dir, "dim_cnae_principal")
+
+
+def run_build_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All thirteen dimensions built in one job, written, and returned stacked."""
+    tables = {role: _cleaned_source(spark, source_dir, role) for role in (COMPANIES, METRICS, ACTIVITIES, TAXONOMY)}
+    return stack_dimensions(build_dimensions(tables, output_root(spark)))
+
+
+def run_distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distinct_members(read_source(spark, source_dir, "companies"), ["nm_municipio", "sg_uf"])
+
+
+def run_assign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status values keyed through the single-task window: a small, bounded member set."""
+    members = distinct_members(read_source(spark, source_dir, "companies"), ["de_situacao"])
+    return assign_keys(members.withColumnRenamed("de_situacao", "member_value"), ["member_value"], "member_key")
+
+
+def run_assign_keys_large(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Street values keyed through the ranged path: no task sees every member."""
+    members = distinct_members(read_source(spark, source_dir, "companies"), ["nm_logradouro"])
+    return assign_keys_ranged(members.withColumnRenamed("nm_logradouro", "member_value"), ["member_value"], "member_key")
+
+
+def collated_dimension(df: DataFrame, column: str, key: str, label: str, collation: str = "pt") -> DataFrame:
+    """A dimension keyed in a language's alphabetical order (ICU collation).
+
+    Members stay distinct by exact text; members the collation finds equal
+    are ordered by code points. Keys come from the ranged assignment.
+    """
+    members = df.select(F.col(column).alias(label)).distinct()
+    return assign_keys_ranged(members, [F.collate(F.col(label), collation), F.col(label)], key)
+
+
+def run_collated_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    companies = _cleaned_source(spark, source_dir, COMPANIES)
+    return collated_dimension(companies, "nm_municipio", "id_municipio", "desc_municipio")

@@ -267,3 +267,104 @@ def read_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     from ..sources.storage import read_source
 
     return {role: read_source(spark, source_dir, name) for role, name in RAW_TABLES.items()}
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of raw tables.
+# ---------------------------------------------------------------------------
+
+
+def _dims_for(cleaned: Mapping[str, DataFrame], names: list[str]) -> dict[str, Dimension]:
+    specs = [SPECS[n] for n in names]
+    return build_dimensions({s.source: cleaned[s.source] for s in specs}, None, specs)
+
+
+def _cleaned(spark: SparkSession, source_dir: str, roles: list[str]) -> dict[str, DataFrame]:
+    raw = read_raw(spark, source_dir)
+    return {r: CLEANERS[r](raw[r]) for r in roles}
+
+
+def run_build_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole build, every table replaced; returns the fact as written."""
+    from ..sources.storage import output_root
+
+    return build_star(read_raw(spark, source_dir), output_root(spark)).fact
+
+
+def run_build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact, built (or reused when complete from the same inputs) and written."""
+    from ..sources.storage import output_root
+
+    return build_star(read_raw(spark, source_dir), output_root(spark), resume=True).fact
+
+
+def table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """(table_name, row_count) of written tables, counted from storage."""
+    rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def run_resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resumable build: finishes whatever an earlier stopped run left undone."""
+    from ..sources.storage import output_root
+
+    build = build_star(read_raw(spark, source_dir), output_root(spark), resume=True)
+    return table_counts(spark, build.paths)
+
+
+def run_classify_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, source_dir, [ACTIVITIES, TAXONOMY])
+    dims = _dims_for(cleaned, ["dim_cnae_principal", "dim_ramo", "dim_setor"])
+    return classify_activities(cleaned[ACTIVITIES], cleaned[TAXONOMY], dims)
+
+
+def run_company_state_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, source_dir, [COMPANIES])
+    dims = _dims_for(cleaned, ["dim_uf"])
+    return _lookup(cleaned[COMPANIES], dims, "dim_uf", {"sg_uf": "desc_uf"}).select("cd_cnpj", "id_uf")
+
+
+def run_lookup_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, source_dir, [COMPANIES])
+    dims = _dims_for(cleaned, ["dim_municipio"])
+    out = _lookup(cleaned[COMPANIES], dims, "dim_municipio", {"nm_municipio": "desc_municipio"})
+    return out.select("cd_cnpj", "nm_municipio", "id_municipio")
+
+
+def run_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators.joins import enrich
+
+    cleaned = _cleaned(spark, source_dir, [COMPANIES, METRICS])
+    left = cleaned[COMPANIES].select("cd_cnpj", "de_situacao")
+    cols = ["faixa_qtde_veiculos", "saude_tributaria", "qtd_total_veiculos_leves"]
+    return enrich(left, cleaned[METRICS], "cd_cnpj", "cod_cnpj", cols)
+
+
+def _prefix_rows(cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    from ..operators.joins import prefix_join
+
+    left = cleaned[ACTIVITIES].select("cd_cnpj", "cod_ramo_atividade_principal")
+    return prefix_join(
+        left,
+        cleaned[TAXONOMY],
+        "cod_ramo_atividade_principal",
+        "divisao_2_digitos_cnae",
+        ["divisao_2_digitos_cnae", "divisoes", "ramo_de_atividade"],
+    )
+
+
+def run_prefix_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, source_dir, [ACTIVITIES, TAXONOMY])
+    return _prefix_rows(cleaned).select("cd_cnpj", "cod_ramo_atividade_principal", "divisao_2_digitos_cnae", "divisoes")
+
+
+def resolve_hierarchy(df: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
+    """Division rows -> sector key; a NULL sector never matches, even the NULL member."""
+    return _lookup(df, dims, "dim_setor", {"ramo_de_atividade": "desc_setor"})
+
+
+def run_resolve_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, source_dir, [ACTIVITIES, TAXONOMY])
+    dims = _dims_for(cleaned, ["dim_setor"])
+    out = resolve_hierarchy(_prefix_rows(cleaned), dims)
+    return out.select("cd_cnpj", "cod_ramo_atividade_principal", "ramo_de_atividade", "id_setor")
