@@ -26,6 +26,7 @@ from ..functions.text import (
     row_total,
 )
 from ..sources.storage import TRANSFORM, output_root, read_source, write_table, zone_path
+from . import sqltext as _q
 
 COMPANY_COLUMNS = [
     "cd_cnpj",
@@ -257,3 +258,57 @@ def run_map_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     code = first_item(empty_as_null("cd_ramo_atividade"))
     out = df.select("cd_cnpj", code.alias("principal_code")).withColumn("division", division_of("principal_code"))
     return out.withColumn("sector", _map_codes("division", sector_groups()))
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+
+CLEAN_COMPANIES_SQL = _q.clean_companies_sql()
+CLEAN_METRICS_SQL = _q.clean_metrics_sql()
+CLEAN_ACTIVITIES_SQL = _q.clean_activities_sql()
+CLEAN_TAXONOMY_SQL = _q.clean_taxonomy_sql()
+CONFORM_COLUMNS_SQL = (
+    "SELECT ramo_planilha AS ramo_de_atividade, nome_divisao AS divisoes, cod_divisao AS divisao_2_digitos_cnae "
+    "FROM activity_taxonomy"
+)
+FILL_TEXT_SQL = "SELECT cd_cnpj, " + ", ".join(f"{_q.fill_sql(c)} AS {c}" for c in ADDRESS_COLUMNS) + " FROM companies"
+FILL_COUNTS_SQL = (
+    "SELECT cd_cnpj, " + ", ".join(f"{_q.count_sql(s)} AS {d}" for s, d in COUNT_COLUMNS.items()) + " FROM company_metrics"
+)
+CAST_LENIENT_SQL = " UNION ALL ".join(
+    f"SELECT cd_cnpj, '{c}' AS source_column, {c} AS raw, {_q.lenient_sql(c)} AS parsed FROM company_metrics"
+    for c in COUNT_COLUMNS
+)
+FIRST_TOKEN_SQL = " UNION ALL ".join(
+    f"SELECT cd_cnpj, '{c}' AS source_column, {_q.first_item_sql(c)} AS first_item FROM company_activities"
+    for c in ["cd_ramo_atividade", "nu_ordem", "de_ramo_atividade"]
+)
+DECODE_FLAGS_SQL = (
+    f"SELECT cd_cnpj, 'fl_matriz' AS source, fl_matriz AS raw, {_q.flag_sql('fl_matriz')} AS label FROM companies "
+    f"UNION ALL SELECT cd_cnpj, 'fl_optante_simei', fl_optante_simei, {_q.flag_sql('fl_optante_simei')} "
+    "FROM company_metrics"
+)
+_ANTT, _LEVES, _PESADOS = (
+    _q.count_sql("vl_total_veiculos_antt"),
+    _q.count_sql("vl_total_veiculos_leves"),
+    _q.count_sql("vl_total_veiculos_pesados"),
+)
+ROW_TOTAL_SQL = (
+    f"SELECT cd_cnpj, {_ANTT} AS qtd_total_veiculos_antt, {_LEVES} AS qtd_total_veiculos_leves, "
+    f"{_PESADOS} AS qtd_total_veiculos_pesados, "
+    f"TRY_CAST(CAST({_ANTT} AS HUGEINT) + CAST({_LEVES} AS HUGEINT) + CAST({_PESADOS} AS HUGEINT) AS BIGINT) AS total "
+    "FROM company_metrics"
+)
+BAND_VALUES_SQL = (
+    f"SELECT cd_cnpj, total, {_q.band_sql('total')} AS band FROM "
+    f"(SELECT cd_cnpj, {_q.total_sql(_LEVES, _PESADOS)} AS total FROM company_metrics)"
+)
+_PRINCIPAL = _q.first_item_sql(_q.nz("cd_ramo_atividade"))
+CODE_PREFIX_SQL = f"SELECT cd_cnpj, code, substr(code, 1, 2) AS prefix FROM (SELECT cd_cnpj, {_PRINCIPAL} AS code FROM company_activities)"
+MAP_CODES_SQL = (
+    f"SELECT cd_cnpj, principal_code, division, {_q.sector_sql('division')} AS sector FROM "
+    f"(SELECT cd_cnpj, principal_code, {_q.division_sql('principal_code')} AS division FROM "
+    f"(SELECT cd_cnpj, {_PRINCIPAL} AS principal_code FROM company_activities))"
+)

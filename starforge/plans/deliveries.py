@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.delimited import clean_line, field_count, parse_landed_lines, split_fields, unquote
 from ..sources.storage import EXTRACT, LOAD, output_root, read_source, write_table, zone_path
+from . import sqltext as _q
 from .cleaning import COMPANY_COLUMNS
 from .dimensions import DIMENSIONS, SPECS, Dimension, stack_dimensions
 from .star import COMPANIES, build_star, read_raw
@@ -173,3 +174,24 @@ def run_stable_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame
         write_table(extended, path)
         out[spec.name] = Dimension(SPECS[spec.name], spark.read.parquet(path))
     return stack_dimensions(out)
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+_COLS = ", ".join(COMPANY_COLUMNS)
+READ_DELIMITED_SQL = f"WITH {_q.landed_rows_with()} SELECT {_COLS} FROM all_rows"
+QUARANTINE_DELIVERY_LINES_SQL = (
+    f"WITH {_q.landed_rows_with()} SELECT delivery_id, line_no, file_name, reason, line FROM checked "
+    "WHERE reason IS NOT NULL"
+)
+_MERGED = (
+    f"{_q.landed_rows_with()}, latest AS (SELECT * FROM all_rows WHERE reason IS NULL QUALIFY row_number() OVER "
+    "(PARTITION BY cd_cnpj ORDER BY received_at DESC, delivery_id DESC, line_no DESC) = 1), "
+    f"merged AS (SELECT {_COLS} FROM latest UNION ALL SELECT "
+    + ", ".join(f"NULLIF({c}, '') AS {c}" for c in COMPANY_COLUMNS)
+    + " FROM companies c WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.cd_cnpj = c.cd_cnpj))"
+)
+MERGE_COMPANY_DELIVERIES_SQL = f"WITH {_MERGED} SELECT * FROM merged"
+REFRESH_STAR_FROM_DELIVERIES_SQL = _q.star_with("merged", _MERGED) + " SELECT * FROM fact"

@@ -290,3 +290,47 @@ def collated_dimension(df: DataFrame, column: str, key: str, label: str, collati
 def run_collated_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     companies = _cleaned_source(spark, source_dir, COMPANIES)
     return collated_dimension(companies, "nm_municipio", "id_municipio", "desc_municipio")
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+
+def _dimension_sql(name: str) -> str:
+    from . import sqltext
+
+    return f"WITH {sqltext.cleaned_ctes()}, {sqltext.dims_ctes()} SELECT * FROM {sqltext.DIM_ALIASES[name]}"
+
+
+DIM_UF_SQL = _dimension_sql("dim_uf")
+DIM_BAIRRO_SQL = _dimension_sql("dim_bairro")
+DIM_MUNICIPIO_SQL = _dimension_sql("dim_municipio")
+DIM_LOGRADOURO_SQL = _dimension_sql("dim_logradouro")
+DIM_NATUREZA_JURIDICA_SQL = _dimension_sql("dim_natureza_juridica")
+DIM_NATUREZA_CLASSIFICACAO_JURIDICA_SQL = _dimension_sql("dim_natureza_classificacao_juridica")
+DIM_SITUACAO_SQL = _dimension_sql("dim_situacao")
+DIM_SAUDE_TRIBUTARIA_SQL = _dimension_sql("dim_saude_tributaria")
+DIM_FAIXA_QTDE_VEICULOS_SQL = _dimension_sql("dim_faixa_qtde_veiculos")
+DIM_NIVEL_ATIVIDADE_SQL = _dimension_sql("dim_nivel_atividade")
+DIM_SETOR_SQL = _dimension_sql("dim_setor")
+DIM_RAMO_SQL = _dimension_sql("dim_ramo")
+DIM_CNAE_PRINCIPAL_SQL = _dimension_sql("dim_cnae_principal")
+
+
+def _build_dimensions_sql() -> str:
+    from . import sqltext
+
+    return f"WITH {sqltext.cleaned_ctes()}, {sqltext.dims_ctes()} {sqltext.stacked_dims_select()}"
+
+
+BUILD_DIMENSIONS_SQL = _build_dimensions_sql()
+DISTINCT_MEMBERS_SQL = "SELECT DISTINCT nm_municipio, sg_uf FROM companies"
+ASSIGN_KEYS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY v ASC NULLS FIRST) AS BIGINT) AS member_key, v AS member_value "
+    "FROM (SELECT DISTINCT de_situacao AS v FROM companies)"
+)
+ASSIGN_KEYS_LARGE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY v ASC NULLS FIRST) AS BIGINT) AS member_key, v AS member_value "
+    "FROM (SELECT DISTINCT nm_logradouro AS v FROM companies)"
+)

@@ -30,6 +30,7 @@ from ..functions.text import LIST_SEPARATOR, division_of
 from ..operators.joins import sized_broadcast
 from ..sources.storage import output_root, read_source
 from . import cleaning
+from . import sqltext as _q
 from .dimensions import SPECS, Dimension
 from .star import build_star, read_raw
 
@@ -254,7 +255,7 @@ def run_simei_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
         "desc_uf",
         "companies",
         simei.alias("simei"),
-        (simei / F.col("companies")).cast("double").alias("share"),
+        F.try_divide(simei, F.col("companies")).cast("double").alias("share"),
     )
 
 
@@ -422,3 +423,145 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
 
 def run_approx_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitters(read_source(spark, source_dir, "companies"), "nm_municipio", 0.01)
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+
+ORPHAN_METRICS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, cd_cnpj, CAST(count(*) AS BIGINT) AS row_count FROM {t} o "
+    "WHERE NOT EXISTS (SELECT 1 FROM companies c WHERE c.cd_cnpj = o.cd_cnpj) GROUP BY cd_cnpj"
+    for t in ("company_metrics", "company_activities")
+)
+DUPLICATE_COMPANY_IDS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, cd_cnpj, CAST(sum(n) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_rows "
+    f"FROM (SELECT *, count(*) AS n FROM {t} WHERE cd_cnpj IS NOT NULL GROUP BY ALL) GROUP BY cd_cnpj HAVING sum(n) >= 2"
+    for t in ("companies", "company_metrics", "company_activities")
+)
+_EXPLODED = (
+    "SELECT cd_cnpj, CAST(i AS INTEGER) AS item_position, NULLIF(codes[i], '') AS code, "
+    "NULLIF(descs[i], '') AS description, "
+    + _q.division_sql("NULLIF(codes[i], '')")
+    + " AS division FROM (SELECT cd_cnpj, codes, descs, unnest(range(1, len(codes) + 1)) AS i FROM "
+    "(SELECT cd_cnpj, string_split(cd_ramo_atividade, '~@~') AS codes, string_split(de_ramo_atividade, '~@~') AS descs "
+    "FROM company_activities WHERE cd_ramo_atividade IS NOT NULL))"
+)
+EXPLODE_ACTIVITIES_SQL = _EXPLODED
+ACTIVITY_COMPANY_COUNTS_SQL = (
+    "SELECT code, CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS companies, "
+    "CAST(count(DISTINCT CASE WHEN item_position = 1 THEN cd_cnpj END) AS BIGINT) AS as_principal "
+    f"FROM ({_EXPLODED}) WHERE code IS NOT NULL AND cd_cnpj IS NOT NULL GROUP BY code"
+)
+COMPANY_SECTOR_BRIDGE_SQL = (
+    f"WITH ct AS ({_q.clean_taxonomy_sql()}) "
+    "SELECT e.cd_cnpj, s.sector, bool_or(e.item_position = 1) AS is_principal, CAST(count(*) AS BIGINT) AS activities "
+    f"FROM ({_EXPLODED}) e JOIN (SELECT DISTINCT divisao_2_digitos_cnae AS d, ramo_de_atividade AS sector FROM ct "
+    "WHERE ramo_de_atividade IS NOT NULL AND divisao_2_digitos_cnae IS NOT NULL) s ON e.division = s.d "
+    "WHERE e.cd_cnpj IS NOT NULL GROUP BY e.cd_cnpj, s.sector"
+)
+UNCLASSIFIED_ACTIVITIES_SQL = (
+    f"WITH ca AS ({_q.clean_activities_sql()}), ct AS ({_q.clean_taxonomy_sql()}) "
+    "SELECT cd_cnpj, cod_ramo_atividade_principal, reason FROM (SELECT a.cd_cnpj, a.cod_ramo_atividade_principal, "
+    "CASE WHEN a.cod_ramo_atividade_principal IS NULL THEN 'no_code' WHEN a.division IS NULL THEN 'bad_prefix' "
+    "WHEN t.d IS NULL THEN 'no_division' WHEN NOT t.has_sector THEN 'no_sector' END AS reason "
+    f"FROM (SELECT *, {_q.division_sql('cod_ramo_atividade_principal')} AS division FROM ca) a "
+    "LEFT JOIN (SELECT divisao_2_digitos_cnae AS d, bool_or(ramo_de_atividade IS NOT NULL) AS has_sector FROM ct "
+    "WHERE divisao_2_digitos_cnae IS NOT NULL GROUP BY 1) t ON a.division = t.d) WHERE reason IS NOT NULL"
+)
+COMPANIES_PER_SECTOR_STATE_SQL = (
+    _q.star_with() + " SELECT s.desc_setor, u.desc_uf, CAST(count(DISTINCT f.cd_cnpj) AS BIGINT) AS companies, "
+    "CAST(count(*) AS BIGINT) AS fact_rows FROM fact f LEFT JOIN d_set s ON f.id_setor = s.id_setor "
+    "LEFT JOIN d_uf u ON f.id_uf = u.id_uf GROUP BY s.desc_setor, u.desc_uf"
+)
+FLEET_BY_SECTOR_SQL = (
+    _q.star_with() + " SELECT s.desc_setor, b.faixa_qtde_veiculos, CAST(count(*) AS BIGINT) AS fact_rows, "
+    "CAST(count(DISTINCT f.cd_cnpj) AS BIGINT) AS companies, CAST(sum(f.qtd_total_veiculos_leves) AS BIGINT) AS leves, "
+    "CAST(sum(f.qtd_total_veiculos_pesados) AS BIGINT) AS pesados FROM fact f "
+    "LEFT JOIN d_set s ON f.id_setor = s.id_setor LEFT JOIN d_fai b ON f.id_faixa_qtde_veiculos = b.id_faixa_qtde_veiculos "
+    "GROUP BY s.desc_setor, b.faixa_qtde_veiculos"
+)
+SIMEI_SHARE_BY_STATE_SQL = (
+    _q.star_with() + " SELECT desc_uf, companies, simei, CAST(simei AS DOUBLE) / NULLIF(companies, 0) AS share FROM "
+    "(SELECT u.desc_uf, CAST(count(DISTINCT f.cd_cnpj) AS BIGINT) AS companies, "
+    "CAST(count(DISTINCT CASE WHEN f.flag_optante_simei = 'SIM' THEN f.cd_cnpj END) AS BIGINT) AS simei "
+    "FROM fact f LEFT JOIN d_uf u ON f.id_uf = u.id_uf GROUP BY u.desc_uf)"
+)
+TOP_CITIES_SQL = (
+    f"WITH cc AS ({_q.clean_companies_sql()}) SELECT CAST(row_number() OVER (ORDER BY companies DESC, "
+    "nm_municipio ASC) AS INTEGER) AS city_rank, nm_municipio, companies FROM (SELECT nm_municipio, "
+    "CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS companies FROM cc GROUP BY nm_municipio) QUALIFY city_rank <= 10"
+)
+_BR = r"^\s*([+-]?)(?:R\$ )?(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))?\s*$"
+
+
+def _br_number_sql(x: str) -> str:
+    g = [f"regexp_extract({x}, '{_BR}', {i})" for i in (1, 2, 3)]
+    text = f"concat({g[0]}, replace({g[1]}, '.', ''), CASE WHEN {g[2]} <> '' THEN '.' || {g[2]} ELSE '' END)"
+    return f"(CASE WHEN regexp_matches({x}, '{_BR}') THEN TRY_CAST({text} AS DOUBLE) END)"
+
+
+PARSE_LOCALIZED_SQL = (
+    f"SELECT cd_cnpj, {_br_number_sql('vl_latitude')} AS lat, {_br_number_sql('vl_longitude')} AS lon FROM company_metrics"
+)
+GEO_GRID_COUNTS_SQL = (
+    "SELECT cell_lat, cell_lon, CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS companies, CAST(count(*) AS BIGINT) AS row_count "
+    "FROM (SELECT cd_cnpj, CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon FROM "
+    f"({PARSE_LOCALIZED_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL AND cd_cnpj IS NOT NULL) GROUP BY cell_lat, cell_lon"
+)
+
+
+def _date_sql(x: str) -> str:
+    t = f"trim({x})"
+    dmy, iso, compact = r"^(\d{2})/(\d{2})/(\d{4})$", r"^(\d{4})-(\d{2})-(\d{2})$", r"^(\d{4})(\d{2})(\d{2})$"
+
+    def mk(p: str, y: int, m: int, d: int) -> str:
+        parts = [f"regexp_extract({t}, '{p}', {i})" for i in (y, m, d)]
+        return f"TRY_CAST({parts[0]} || '-' || {parts[1]} || '-' || {parts[2]} AS DATE)"
+
+    return (
+        f"(CASE WHEN regexp_matches({t}, '{dmy}') THEN {mk(dmy, 3, 2, 1)} "
+        f"WHEN regexp_matches({t}, '{iso}') THEN {mk(iso, 1, 2, 3)} "
+        f"WHEN regexp_matches({t}, '{compact}') THEN {mk(compact, 1, 2, 3)} END)"
+    )
+
+
+PARSE_LOCALIZED_DATES_SQL = f"SELECT cd_cnpj, dt_abertura AS raw, {_date_sql('dt_abertura')} AS opened FROM companies"
+_MS = "['jan','fev','mar','abr','mai','jun','jul','ago','set','out','nov','dez']"
+_ML = ("['janeiro','fevereiro','março','abril','maio','junho','julho','agosto','setembro','outubro','novembro',"
+       "'dezembro']")
+_DS = "['seg','ter','qua','qui','sex','sáb','dom']"
+_DL = "['segunda-feira','terça-feira','quarta-feira','quinta-feira','sexta-feira','sábado','domingo']"
+ADD_CALENDAR_SQL = (
+    "SELECT cd_cnpj, opened, CAST(year(opened) AS INTEGER) AS year, CAST(month(opened) AS INTEGER) AS month, "
+    f"{_MS}[month(opened)] AS month_short, {_ML}[month(opened)] AS month_long, "
+    f"{_DS}[((dayofweek(opened) + 6) % 7) + 1] AS day_short, {_DL}[((dayofweek(opened) + 6) % 7) + 1] AS day_long, "
+    "CAST(floor((dayofyear(opened) + dayofweek(date_trunc('year', opened)) - 1) / 7) + 1 AS INTEGER) AS week "
+    f"FROM (SELECT cd_cnpj, {_date_sql('dt_abertura')} AS opened FROM companies)"
+)
+OPENINGS_PER_WEEK_SQL = (
+    "SELECT year, week, CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS openings, CAST(count(*) AS BIGINT) AS records "
+    f"FROM ({ADD_CALENDAR_SQL}) WHERE opened IS NOT NULL GROUP BY year, week"
+)
+
+
+def _validate_sql() -> str:
+    from .dimensions import DIMENSIONS
+
+    parts = []
+    for s in DIMENSIONS:
+        alias = _q.DIM_ALIASES[s.name]
+        k = s.key
+        parts.append(
+            f"SELECT '{k}' AS key_column, '{s.name}' AS dimension, "
+            f"CAST(count(*) FILTER (WHERE f.{k} IS NULL) AS BIGINT) AS null_keys, "
+            f"CAST(count(*) FILTER (WHERE f.{k} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {alias} d WHERE d.{k} = f.{k})) "
+            "AS BIGINT) AS dangling_keys, "
+            f"(SELECT count(*) = count(DISTINCT {k}) AND coalesce(min({k}), 1) = 1 AND coalesce(max({k}), 0) = count(*) "
+            f"FROM {alias}) AS keys_dense FROM fact f"
+        )
+    return _q.star_with() + " " + " UNION ALL ".join(parts)
+
+
+VALIDATE_STAR_SQL = _validate_sql()

@@ -72,7 +72,7 @@ def sector_sql(div: str) -> str:
     return f"(CASE {whens} END)"
 
 
-def clean_companies_sql() -> str:
+def clean_companies_sql(source: str = "companies") -> str:
     return f"""
 SELECT {nz('cd_cnpj')} AS cd_cnpj, {flag_sql('fl_matriz')} AS flag_matriz, {nz('dt_abertura')} AS dt_abertura,
   {nz('nm_razao_social')} AS nm_razao_social, {nz('cd_natureza_juridica')} AS cd_natureza_juridica,
@@ -80,7 +80,7 @@ SELECT {nz('cd_cnpj')} AS cd_cnpj, {flag_sql('fl_matriz')} AS flag_matriz, {nz('
   {fill_sql('cd_cep')} AS cd_cep, {fill_sql('nm_bairro')} AS nm_bairro, {fill_sql('nm_municipio')} AS nm_municipio,
   {fill_sql('sg_uf')} AS sg_uf, {nz('de_situacao')} AS de_situacao,
   {nz('de_classif_natureza_juridica')} AS de_classif_natureza_juridica
-FROM companies"""
+FROM {source}"""
 
 
 def clean_metrics_sql() -> str:
@@ -110,10 +110,10 @@ SELECT {sector_sql(div)} AS ramo_de_atividade, {nz('nome_divisao')} AS divisoes,
 FROM activity_taxonomy"""
 
 
-def cleaned_ctes() -> str:
+def cleaned_ctes(companies: str = "companies") -> str:
     """WITH-clause items naming the four cleaned tables cc, cm, ca, ct."""
     return (
-        f"cc AS ({clean_companies_sql()}), cm AS ({clean_metrics_sql()}), "
+        f"cc AS ({clean_companies_sql(companies)}), cm AS ({clean_metrics_sql()}), "
         f"ca AS ({clean_activities_sql()}), ct AS ({clean_taxonomy_sql()})"
     )
 
@@ -203,6 +203,54 @@ LEFT JOIN d_niv ni ON m.nivel_atividade = ni.nivel_atividade
 LEFT JOIN cls k ON c.cd_cnpj = k.cd_cnpj"""
 
 
-def star_with() -> str:
-    """WITH clause holding cleaned tables, dimensions, classification and ``fact``."""
-    return f"WITH {cleaned_ctes()}, {dims_ctes()}, {classified_cte()}, fact AS ({fact_select()})"
+def star_with(companies: str = "companies", before: str = "") -> str:
+    """WITH clause holding cleaned tables, dimensions, classification and ``fact``.
+
+    ``companies`` names the company rows to start from; ``before`` adds
+    WITH-clause items ahead of the cleaned tables (for example that source).
+    """
+    head = f"{before}, " if before else ""
+    return f"WITH {head}{cleaned_ctes(companies)}, {dims_ctes()}, {classified_cte()}, fact AS ({fact_select()})"
+
+
+def stacked_dims_select() -> str:
+    """The dimensions as (dimension, member_key, label, code) rows (needs ``dims_ctes``)."""
+    from .dimensions import DIMENSIONS
+
+    parts = []
+    for s in DIMENSIONS:
+        alias = DIM_ALIASES[s.name]
+        code = f"CAST({s.code[0]} AS VARCHAR)" if s.code else "CAST(NULL AS VARCHAR)"
+        parts.append(
+            f"SELECT '{s.name}' AS dimension, {s.key} AS member_key, {s.label[0]} AS label, {code} AS code FROM {alias}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+# Landed lines split into fields (RE2 has no possessive quantifiers; it never backtracks).
+FIELD_RE = """(?:^|;)("(?:[^"]|"")*(?:"|$)|[^;]*)"""
+
+
+def unquote_sql(f: str) -> str:
+    inner = f"regexp_replace(regexp_replace({f}, '^\"', ''), '\"$', '')"
+    return f"NULLIF(CASE WHEN starts_with({f}, '\"') THEN replace({inner}, '\"\"', '\"') ELSE {f} END, '')"
+
+
+def landed_rows_with(lines: str = "delivery_lines") -> str:
+    """WITH-clause items: ``good`` data lines (validated) and ``landed`` company rows parsed from them."""
+    from .cleaning import COMPANY_COLUMNS
+
+    text = "regexp_replace(line, '\r$', '')"
+    fields = f"regexp_extract_all({text}, '{FIELD_RE}', 1)"
+    first = unquote_sql(f"{fields}[1]")
+    header_names = f"list_transform(regexp_extract_all(regexp_replace({text}, '^\ufeff', ''), '{FIELD_RE}', 1), lambda x: {unquote_sql('x')})"
+    positions = ", ".join(f"list_position(names, '{c}') AS p_{i}" for i, c in enumerate(COMPANY_COLUMNS))
+    values = ", ".join(f"{unquote_sql(f'f[p_{i}]')} AS {c}" for i, c in enumerate(COMPANY_COLUMNS))
+    return f"""checked AS (
+  SELECT delivery_id, file_name, received_at, line_no, line, {fields} AS f,
+    CASE WHEN len({fields}) <> 13 THEN 'field_count'
+         WHEN coalesce(NOT regexp_matches({first}, '^[0-9]{{14}}$'), true) THEN 'cnpj_format' END AS reason
+  FROM {lines} WHERE line_no > 1 AND trim({text}, ' ') <> ''),
+heads AS (SELECT delivery_id AS hid, {positions} FROM (SELECT delivery_id, {header_names} AS names FROM {lines} WHERE line_no = 1)),
+all_rows AS (SELECT c.delivery_id, c.file_name, c.received_at, c.line_no, c.reason, {values}
+  FROM checked c JOIN heads h ON c.delivery_id = h.hid)"""

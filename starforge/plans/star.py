@@ -368,3 +368,55 @@ def run_resolve_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     dims = _dims_for(cleaned, ["dim_setor"])
     out = resolve_hierarchy(_prefix_rows(cleaned), dims)
     return out.select("cd_cnpj", "cod_ramo_atividade_principal", "ramo_de_atividade", "id_setor")
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+
+def _star_sql(select: str) -> str:
+    from . import sqltext
+
+    return f"{sqltext.star_with()} {select}"
+
+
+BUILD_FACT_SQL = _star_sql("SELECT * FROM fact")
+BUILD_STAR_SQL = BUILD_FACT_SQL
+CLASSIFY_ACTIVITIES_SQL = _star_sql("SELECT * FROM cls")
+COMPANY_STATE_KEYS_SQL = _star_sql("SELECT c.cd_cnpj, u.id_uf FROM cc c LEFT JOIN d_uf u ON c.sg_uf = u.desc_uf")
+LOOKUP_KEY_SQL = _star_sql(
+    "SELECT c.cd_cnpj, c.nm_municipio, m.id_municipio FROM cc c LEFT JOIN d_mun m ON c.nm_municipio = m.desc_municipio"
+)
+ENRICH_SQL = _star_sql(
+    "SELECT c.cd_cnpj, c.de_situacao, m.faixa_qtde_veiculos, m.saude_tributaria, m.qtd_total_veiculos_leves "
+    "FROM cc c LEFT JOIN cm m ON c.cd_cnpj = m.cod_cnpj"
+)
+
+
+def _prefix_sql(select: str) -> str:
+    from . import sqltext
+
+    return _star_sql(
+        "SELECT " + select + " FROM (SELECT cd_cnpj, cod_ramo_atividade_principal, "
+        f"{sqltext.division_sql('cod_ramo_atividade_principal')} AS division FROM ca) a "
+        "LEFT JOIN ct t ON a.division = t.divisao_2_digitos_cnae LEFT JOIN d_set s ON t.ramo_de_atividade = s.desc_setor"
+    )
+
+
+PREFIX_JOIN_SQL = _prefix_sql("a.cd_cnpj, a.cod_ramo_atividade_principal, t.divisao_2_digitos_cnae, t.divisoes")
+RESOLVE_HIERARCHY_SQL = _prefix_sql("a.cd_cnpj, a.cod_ramo_atividade_principal, t.ramo_de_atividade, s.id_setor")
+
+
+def _resume_sql() -> str:
+    from . import sqltext
+
+    counts = [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {alias}"
+              for name, alias in [("empresas", "cc"), ("empresas_calculos", "cm"), ("cnae", "ca"),
+                                  ("setores_e_ramos_de_atividades", "ct")]]
+    counts += [f"SELECT '{name}', CAST(count(*) AS BIGINT) FROM {alias}" for name, alias in sqltext.DIM_ALIASES.items()]
+    counts.append(f"SELECT '{FACT_NAME}', CAST(count(*) AS BIGINT) FROM fact")
+    return _star_sql(" UNION ALL ".join(counts))
+
+
+RESUME_STAR_BUILD_SQL = _resume_sql()

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import fill_missing
+from ..plans import sqltext as _q
+from ..plans.cleaning import COMPANY_COLUMNS
 from ..plans.deliveries import read_deliveries
 from ..sources.delimited import clean_line
 
@@ -139,3 +141,24 @@ def late_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The late-data table: files that landed after their reference day's lateness."""
     files = spark.read.parquet(f"{out_dir}/files").filter(F.col("late"))
     return files.select("delivery_id", "file_name").distinct()
+
+
+# ---------------------------------------------------------------------------
+# The final results of the streams in plain SQL over the raw tables (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+
+STREAM_STAGE_DELIVERIES_SQL = (
+    f"WITH {_q.landed_rows_with()} SELECT delivery_id, file_name, {', '.join(COMPANY_COLUMNS)} FROM all_rows"
+)
+STREAM_COMPANY_COUNTS_BY_STATE_SQL = (
+    f"WITH {_q.landed_rows_with()} SELECT {_q.fill_sql('sg_uf')} AS sg_uf, CAST(count(*) AS BIGINT) AS records, "
+    f"CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS companies FROM all_rows GROUP BY {_q.fill_sql('sg_uf')}"
+)
+DAILY_DELIVERY_COUNTS_STREAM_SQL = (
+    "SELECT reference_day, CAST(count(DISTINCT delivery_id) AS BIGINT) AS files, CAST(sum(records) AS BIGINT) AS records "
+    "FROM (SELECT delivery_id, received_at, CAST(regexp_extract(file_name, 'empresas_(\\d{4}-\\d{2}-\\d{2})_', 1) AS DATE) "
+    "AS reference_day, sum(CASE WHEN line_no > 1 AND trim(regexp_replace(line, '\\r$', ''), ' ') <> '' THEN 1 ELSE 0 END) "
+    "AS records FROM delivery_lines GROUP BY delivery_id, file_name, received_at) "
+    "WHERE received_at < CAST(reference_day + INTERVAL 8 DAY AS TIMESTAMP) GROUP BY reference_day"
+)
