@@ -63,13 +63,15 @@ def expand_ranges(ranges: Iterable[tuple[int, int]]) -> list[int]:
 
 
 def map_codes(c: str | Column, groups: dict[str, Sequence[int]]) -> Column:
-    """Label of the group whose code set holds the value; unlisted or NULL -> NULL."""
-    value = _col(c)
-    expr = None
+    """Label of the group whose code set holds the value; unlisted or NULL -> NULL.
+
+    The groups become one literal map, so each row does a single lookup.
+    """
+    pairs = []
     for label, codes in groups.items():
-        cond = value.isin(list(codes))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(None).cast("string"))
+        for code in codes:
+            pairs += [F.lit(code).cast("bigint"), F.lit(label)]
+    return F.try_element_at(F.create_map(*pairs), _col(c).cast("bigint"))
 
 
 def sector_groups() -> dict[str, list[int]]:

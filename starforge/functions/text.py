@@ -44,10 +44,11 @@ def lenient_int(c: str | Column) -> Column:
     as '.5' is 0; NULL, empty text, junk ('1,5', '1e3', 'n/d') and values
     outside the 64-bit range are NULL.
     """
-    text = empty_as_null(c)
+    text = _col(c)
+    # The integer part is never empty when the whole pattern matches.
     whole = F.regexp_extract(text, _DECIMAL_TEXT, 1)
     return (
-        F.when(text.rlike(_DECIMAL_TEXT), whole.try_cast("bigint"))
+        F.when(whole != "", whole.try_cast("bigint"))
         .when(text.rlike(_BARE_FRACTION), F.lit(0).cast("bigint"))
         .otherwise(F.lit(None).cast("bigint"))
     )
@@ -60,8 +61,8 @@ def count_or_zero(c: str | Column) -> Column:
 
 def decode_flag(c: str | Column, yes: str = YES, no: str = NO) -> Column:
     """1 -> yes, 0 -> no (after a lenient integer read), anything else -> NULL."""
-    v = lenient_int(c)
-    return F.when(v == 1, F.lit(yes)).when(v == 0, F.lit(no))
+    labels = F.create_map(F.lit(1).cast("bigint"), F.lit(yes), F.lit(0).cast("bigint"), F.lit(no))
+    return F.try_element_at(labels, lenient_int(c))
 
 
 def fill_missing(c: str | Column, default: str = SENTINEL) -> Column:

@@ -83,12 +83,10 @@ def conform_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def clean_taxonomy(df: DataFrame) -> DataFrame:
     """Numeric division code and the sector derived from it; the sheet's own label is dropped."""
-    division = lenient_int("cod_divisao")
-    return df.select(
-        sector_of(division).alias("ramo_de_atividade"),
-        empty_as_null("nome_divisao").alias("divisoes"),
-        division.alias("divisao_2_digitos_cnae"),
+    parsed = df.select(
+        empty_as_null("nome_divisao").alias("divisoes"), lenient_int("cod_divisao").alias("divisao_2_digitos_cnae")
     )
+    return parsed.select(sector_of("divisao_2_digitos_cnae").alias("ramo_de_atividade"), "divisoes", "divisao_2_digitos_cnae")
 
 
 def fill_counts(df: DataFrame, keep: tuple[str, ...] = ("cd_cnpj",)) -> DataFrame:
@@ -98,20 +96,31 @@ def fill_counts(df: DataFrame, keep: tuple[str, ...] = ("cd_cnpj",)) -> DataFram
 
 def clean_metrics(df: DataFrame) -> DataFrame:
     """Rename, zero-fill and parse counts, band the fleet, decode the regime flag, default tax health."""
-    leves = count_or_zero("vl_total_veiculos_leves")
-    pesados = count_or_zero("vl_total_veiculos_pesados")
-    return df.select(
+    parsed = df.select(
         empty_as_null("cd_cnpj").alias("cod_cnpj"),
         empty_as_null("vl_latitude").alias("latitude"),
         empty_as_null("vl_longitude").alias("longitude"),
         count_or_zero("vl_total_veiculos_antt").alias("qtd_total_veiculos_antt"),
-        leves.alias("qtd_total_veiculos_leves"),
-        pesados.alias("qtd_total_veiculos_pesados"),
-        band_values(row_total(leves, pesados)).alias("faixa_qtde_veiculos"),
+        count_or_zero("vl_total_veiculos_leves").alias("qtd_total_veiculos_leves"),
+        count_or_zero("vl_total_veiculos_pesados").alias("qtd_total_veiculos_pesados"),
         decode_flag("fl_optante_simei").alias("flag_optante_simei"),
         fill_missing("de_saude_tributaria").alias("saude_tributaria"),
         empty_as_null("de_nivel_atividade").alias("nivel_atividade"),
     )
+    # Banding reads the parsed counts; a separate projection keeps each count parsed once.
+    total = row_total("qtd_total_veiculos_leves", "qtd_total_veiculos_pesados")
+    return parsed.select(
+        "cod_cnpj",
+        "latitude",
+        "longitude",
+        "qtd_total_veiculos_antt",
+        "qtd_total_veiculos_leves",
+        "qtd_total_veiculos_pesados",
+        band_values(total).alias("faixa_qtde_veiculos"),
+        "flag_optante_simei",
+        "saude_tributaria",
+        "nivel_atividade",
+    )
 
 
 def clean_activities(df: DataFrame) -> DataFrame:

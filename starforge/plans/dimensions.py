@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import assign_keys, assign_keys_ranged, distinct_members
-from ..sources.storage import LOAD, output_root, read_source, write_table, zone_path
+from ..sources.storage import LOAD, freeze, output_root, read_source, run_concurrently, write_table, zone_path
 
 COMPANIES = "companies"
 METRICS = "metrics"
@@ -142,21 +142,24 @@ def build_dimensions(
 
     With ``root``, each dimension is written to ``root/load/<name>`` and returned
     read back from there with its row count, so later joins start from storage
-    and know how big each side is.
+    and know how big each side is. The keyed members are frozen once, sorted
+    by dimension, so each dimension's write reads only its own row groups, and
+    the writes run as concurrent jobs.
     """
     keyed = keyed_members(tables, specs)
+    if root is None:
+        return {spec.name: Dimension(spec, shape(spec, keyed)) for spec in specs}
+    keyed = freeze(keyed, "dimensions")
     spark = keyed.sparkSession
-    out: dict[str, Dimension] = {}
-    for spec in specs:
-        df = shape(spec, keyed)
-        if root is None:
-            out[spec.name] = Dimension(spec, df)
-            continue
+
+    def write(spec: DimensionSpec) -> Dimension:
         path = zone_path(root, LOAD, spec.name)
-        write_table(df, path)
+        write_table(shape(spec, keyed), path)
         stored = spark.read.parquet(path)
-        out[spec.name] = Dimension(spec, stored, stored.count(), path)
-    return out
+        return Dimension(spec, stored, stored.count(), path)
+
+    built = run_concurrently([lambda s=s: write(s) for s in specs])
+    return {d.spec.name: d for d in built}
 
 
 def stack_dimensions(dims: Mapping[str, Dimension]) -> DataFrame:

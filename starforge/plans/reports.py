@@ -356,12 +356,16 @@ def run_validate_star(spark: SparkSession, source_dir: str) -> DataFrame:
 # Estimates
 # ---------------------------------------------------------------------------
 
-# Relative standard deviation of the distinct-count sketches (1%: a 5% error is five deviations).
-SKETCH_RSD = 0.01
+# Log2 of the sketch size: 2**14 buckets give about 0.8% relative error, so a 5% miss is a six-sigma event.
+SKETCH_LG_K = 14
 
 
 def approx_dimension_sizes(cleaned: Mapping[str, DataFrame]) -> DataFrame:
-    """Estimated member count of every dimension, NULL member included: one scan per table."""
+    """Estimated member count of every dimension, NULL member included: one scan per table.
+
+    Each task keeps one fixed-size HLL sketch per dimension and the sketches
+    are merged, so memory stays bounded however many members there are.
+    """
     from .dimensions import DIMENSIONS
 
     estimates = []
@@ -369,13 +373,15 @@ def approx_dimension_sizes(cleaned: Mapping[str, DataFrame]) -> DataFrame:
         specs = [s for s in DIMENSIONS if s.source == role]
         aggs = []
         for s in specs:
+            c = F.col(s.label[1])
             if s.code is not None:
-                member = F.struct(F.col(s.label[1]), F.col(s.code[1]))
-                aggs.append(F.approx_count_distinct(member, SKETCH_RSD).cast("double").alias(s.name))
+                # Two-column members are hashed with their NULL flags, so (NULL, x) and (x, NULL) differ.
+                d = F.col(s.code[1])
+                member = F.xxhash64(c.isNull(), c, d.isNull(), d)
+                est = F.hll_sketch_estimate(F.hll_sketch_agg(member, SKETCH_LG_K))
             else:
-                c = F.col(s.label[1])
-                est = F.approx_count_distinct(c, SKETCH_RSD) + F.max(c.isNull().cast("int"))
-                aggs.append(F.coalesce(est, F.lit(0)).cast("double").alias(s.name))
+                est = F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)) + F.max(c.isNull().cast("int"))
+            aggs.append(F.coalesce(est, F.lit(0)).cast("double").alias(s.name))
         row = cleaned[role].agg(*aggs)
         estimates.append(
             row.select(

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from ..functions.text import division_of
 from ..operators.joins import lookup_key
-from ..sources.storage import LOAD, TRANSFORM, is_complete, read_text_file, write_table, write_text_file, zone_path
+from ..sources.storage import (
+    LOAD,
+    TRANSFORM,
+    is_complete,
+    read_text_file,
+    run_concurrently,
+    write_table,
+    write_text_file,
+    zone_path,
+)
 from . import cleaning
 from .dimensions import ACTIVITIES, COMPANIES, DIMENSIONS, METRICS, SPECS, TAXONOMY, Dimension, build_dimensions
 
@@ -220,15 +229,18 @@ def build_star(
         if before_step is not None:
             before_step(name)
 
-    cleaned: dict[str, DataFrame] = {}
-    for src, fn in CLEANERS.items():
+    def clean(src: str) -> DataFrame:
         path = zone_path(root, TRANSFORM, CLEANED_NAMES[src])
-        paths[CLEANED_NAMES[src]] = path
         if not done(path):
             step(f"clean:{src}")
-            write_table(fn(raw[src]), path)
+            write_table(CLEANERS[src](raw[src]), path)
             finish(path)
-        cleaned[src] = spark.read.parquet(path)
+        return spark.read.parquet(path)
+
+    sources = list(CLEANERS)
+    paths.update({CLEANED_NAMES[src]: zone_path(root, TRANSFORM, CLEANED_NAMES[src]) for src in sources})
+    # The four cleaning jobs are independent narrow scans: run them as concurrent jobs.
+    cleaned = dict(zip(sources, run_concurrently([lambda s=src: clean(s) for src in sources])))
 
     dim_paths = {s.name: zone_path(root, LOAD, s.name) for s in DIMENSIONS}
     paths.update(dim_paths)

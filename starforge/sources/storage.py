@@ -10,6 +10,8 @@ under the session's checkpoint folder, which on a cluster is shared storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,3 +104,21 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions (such as table writes) as concurrent jobs.
+
+    Each callable submits its own job from its own thread, so small writes
+    share the cluster instead of queueing one after another. Results come
+    back in order; the first failure is raised once every task has ended.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
