@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.delimited import clean_line, field_count, parse_landed_lines, split_fields, unquote
-from ..sources.storage import EXTRACT, LOAD, output_root, read_source, write_table, zone_path
+from ..sources.storage import EXTRACT, output_root, read_source, write_table, zone_path
 from . import sqltext as _q
 from .cleaning import COMPANY_COLUMNS
-from .dimensions import DIMENSIONS, SPECS, Dimension, stack_dimensions
+from .dimensions import extend_dimensions, stack_dimensions
 from .star import COMPANIES, build_star, read_raw
 
 LINE_COLUMNS = ["delivery_id", "file_name", "received_at", "line_no"]
@@ -87,28 +87,6 @@ def deduplicate_companies(companies: DataFrame) -> DataFrame:
     return with_id.select("_r").unionByName(without).select(*[F.col(f"_r.{c}").alias(c) for c in COMPANY_COLUMNS])
 
 
-def extend_dimension(previous: DataFrame, members: DataFrame, spec) -> DataFrame:
-    """Keep every earlier member's key; number new members after the largest key.
-
-    New members are numbered in the dimension's own order (ranged assignment,
-    then shifted past the previous maximum), so a refresh never renumbers.
-    """
-    from ..operators.keys import assign_keys_ranged
-
-    label = spec.label[0]
-    code = spec.code[0] if spec.code else None
-    cols = [label] + ([code] if code else [])
-    cond = None
-    for c in cols:
-        e = members[c].eqNullSafe(previous[c])
-        cond = e if cond is None else cond & e
-    new = members.join(previous, cond, "left_anti")
-    top = previous.agg(F.max(spec.key)).first()[0] or 0
-    keyed_new = assign_keys_ranged(new.select(*cols), cols, "_k")
-    shifted = keyed_new.select((F.col("_k") + F.lit(top)).cast("bigint").alias(spec.key), *cols)
-    return previous.select(spec.key, *cols).unionByName(shifted)
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # ---------------------------------------------------------------------------
@@ -155,25 +133,15 @@ def run_stable_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame
     Returns the refreshed dimensions stacked; every member of the first build
     keeps its key and new members follow the largest earlier key.
     """
+    from .star import CLEANERS
+
     root = output_root(spark)
     raw = read_raw(spark, source_dir)
     first = build_star(raw, root, resume=True)
-    merged = merge_company_deliveries(raw[COMPANIES], read_source(spark, source_dir, "delivery_lines"))
-    refreshed_raw = dict(raw)
-    refreshed_raw[COMPANIES] = merged
-    from .star import CLEANERS
-
-    cleaned = {role: fn(refreshed_raw[role]) for role, fn in CLEANERS.items()}
-    out: dict[str, Dimension] = {}
-    for spec in DIMENSIONS:
-        members = cleaned[spec.source].select(
-            F.col(spec.label[1]).alias(spec.label[0]), *([F.col(spec.code[1]).alias(spec.code[0])] if spec.code else [])
-        ).distinct()
-        extended = extend_dimension(first.dims[spec.name].df, members, spec)
-        path = zone_path(root, LOAD + "_stable", spec.name)
-        write_table(extended, path)
-        out[spec.name] = Dimension(SPECS[spec.name], spark.read.parquet(path))
-    return stack_dimensions(out)
+    refreshed = dict(raw)
+    refreshed[COMPANIES] = merge_company_deliveries(raw[COMPANIES], read_source(spark, source_dir, "delivery_lines"))
+    cleaned = {role: fn(refreshed[role]) for role, fn in CLEANERS.items()}
+    return stack_dimensions(extend_dimensions(first.dims, cleaned, f"{root}/stable"))
 
 
 # ---------------------------------------------------------------------------

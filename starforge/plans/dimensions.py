@@ -133,6 +133,78 @@ def shape(spec: DimensionSpec, keyed: DataFrame) -> DataFrame:
     return keyed.filter(F.col("dimension") == spec.name).select(*cols)
 
 
+def members_of(dims: Mapping[str, Dimension]) -> DataFrame:
+    """Built dimensions back in the stacked member layout, with their keys as ``member_key``."""
+    parts = []
+    for name, d in dims.items():
+        spec = d.spec
+        text_code = F.lit(None).cast("string")
+        num_code = F.lit(None).cast("bigint")
+        if spec.code is not None:
+            if spec.code[2] == "bigint":
+                num_code = F.col(spec.code[0]).cast("bigint")
+            else:
+                text_code = F.col(spec.code[0]).cast("string")
+        parts.append(
+            d.df.select(
+                F.lit(name).alias("dimension"),
+                F.col(spec.label[0]).cast("string").alias("_label"),
+                text_code.alias("_code_text"),
+                num_code.alias("_code_num"),
+                F.col(spec.key).cast("bigint").alias("member_key"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_dimensions(keyed: DataFrame, root: str, specs: Sequence[DimensionSpec]) -> dict[str, Dimension]:
+    """Write each dimension of frozen stacked members to ``root/load/<name>`` as concurrent jobs."""
+    spark = keyed.sparkSession
+
+    def write(spec: DimensionSpec) -> Dimension:
+        path = zone_path(root, LOAD, spec.name)
+        write_table(shape(spec, keyed), path)
+        stored = spark.read.parquet(path)
+        return Dimension(spec, stored, stored.count(), path)
+
+    built = run_concurrently([lambda s=s: write(s) for s in specs])
+    return {d.spec.name: d for d in built}
+
+
+def extend_dimensions(
+    previous: Mapping[str, Dimension],
+    tables: Mapping[str, DataFrame],
+    root: str,
+    specs: Sequence[DimensionSpec] = DIMENSIONS,
+) -> dict[str, Dimension]:
+    """Refresh dimensions without renumbering: earlier members keep their keys.
+
+    Members not seen before are numbered in each dimension's own order and
+    placed after that dimension's largest earlier key; members that vanished
+    keep their keys too, so no key is ever reused. All dimensions go through
+    one anti join and one ranged key assignment.
+    """
+    before = members_of({s.name: previous[s.name] for s in specs})
+    current = stacked_members(tables, specs)
+    cols = ["dimension", "_label", "_code_text", "_code_num"]
+    cond = None
+    for c in cols:
+        e = current[c].eqNullSafe(before[c])
+        cond = e if cond is None else cond & e
+    new = current.join(before, cond, "left_anti")
+    keyed_new = assign_keys_ranged(new, ["_label", "_code_text", "_code_num"], "_k", group="dimension")
+    # One row per dimension: safe to broadcast.
+    tops = before.groupBy("dimension").agg(F.max("member_key").alias("_top"))
+    shifted = keyed_new.join(F.broadcast(tops), "dimension", "left").select(
+        (F.col("_k") + F.coalesce(F.col("_top"), F.lit(0))).cast("bigint").alias("member_key"), *cols
+    )
+    keyed = freeze(before.select("member_key", *cols).unionByName(shifted), "extended")
+    return write_dimensions(keyed, root, specs)
+
+
 def build_dimensions(
     tables: Mapping[str, DataFrame],
     root: str | None = None,
@@ -149,17 +221,7 @@ def build_dimensions(
     keyed = keyed_members(tables, specs)
     if root is None:
         return {spec.name: Dimension(spec, shape(spec, keyed)) for spec in specs}
-    keyed = freeze(keyed, "dimensions")
-    spark = keyed.sparkSession
-
-    def write(spec: DimensionSpec) -> Dimension:
-        path = zone_path(root, LOAD, spec.name)
-        write_table(shape(spec, keyed), path)
-        stored = spark.read.parquet(path)
-        return Dimension(spec, stored, stored.count(), path)
-
-    built = run_concurrently([lambda s=s: write(s) for s in specs])
-    return {d.spec.name: d for d in built}
+    return write_dimensions(freeze(keyed, "dimensions"), root, specs)
 
 
 def stack_dimensions(dims: Mapping[str, Dimension]) -> DataFrame:

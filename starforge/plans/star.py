@@ -19,6 +19,7 @@ from ..functions.text import division_of
 from ..operators.joins import lookup_key
 from ..sources.storage import (
     LOAD,
+    file_system,
     TRANSFORM,
     is_complete,
     read_text_file,
@@ -190,14 +191,16 @@ class StarBuild:
 
 
 def _fingerprint(raw: Mapping[str, DataFrame]) -> str:
-    """Identity of the inputs: their plans' source files and schemas."""
+    """Identity of the inputs: their plans, and each source file's path, size and modification time."""
     parts = {}
     for name, df in sorted(raw.items()):
-        try:
-            files = sorted(df.inputFiles())
-        except Exception:
-            files = []
-        parts[name] = {"files": files, "schema": df.schema.json()}
+        spark = df.sparkSession
+        files = []
+        for f in sorted(df.inputFiles()):
+            fs, hpath = file_system(spark, f)
+            status = fs.getFileStatus(hpath)
+            files.append([f, int(status.getLen()), int(status.getModificationTime())])
+        parts[name] = {"files": files, "plan": df.semanticHash(), "schema": df.schema.json()}
     return json.dumps(parts, sort_keys=True)
 
 
@@ -245,10 +248,12 @@ def build_star(
     dim_paths = {s.name: zone_path(root, LOAD, s.name) for s in DIMENSIONS}
     paths.update(dim_paths)
     if all(done(p) for p in dim_paths.values()):
-        dims = {}
-        for s in DIMENSIONS:
-            stored = spark.read.parquet(dim_paths[s.name])
-            dims[s.name] = Dimension(SPECS[s.name], stored, stored.count(), dim_paths[s.name])
+
+        def reuse(name: str) -> Dimension:
+            stored = spark.read.parquet(dim_paths[name])
+            return Dimension(SPECS[name], stored, stored.count(), dim_paths[name])
+
+        dims = {d.spec.name: d for d in run_concurrently([lambda n=s.name: reuse(n) for s in DIMENSIONS])}
     else:
         step("dimensions")
         dims = build_dimensions(cleaned, root)

@@ -73,7 +73,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict |
     df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -81,7 +81,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -92,7 +92,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest or marker) in one piece."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -101,9 +101,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+    """The content of a small text file written by ``write_text_file``; None when absent."""
+    fs, hpath = file_system(spark, path)
+    if not fs.exists(hpath):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
