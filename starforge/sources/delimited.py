@@ -29,9 +29,9 @@ BOM = "\ufeff"
 MAX_BROADCAST_FILES = 500_000
 
 # One field: a quoted run (doubled quotes inside; an unclosed quote runs to the
-# end of the line) or an unquoted run without ';'. Each match after the first
-# starts at the ';' that ends the previous field.
-_FIELD = r'(?:^|;)("(?:[^"]++|"")*+(?:"|$)|[^;]*+)'
+# end of the line) or an unquoted run without ';'. A field starts at the line's
+# start or right after a ';' (a look-behind, so empty fields are never skipped).
+_FIELD = r'(?<=^|;)("(?:[^"]++|"")*+(?:"|$)|[^;]*+)'
 
 
 def read_delimited(
