@@ -53,15 +53,35 @@ def lookup_key(
     return joined.select(*[df[c] for c in df.columns], F.col("_lk_key").alias(out))
 
 
+# Prefix of the stand-in keys given to NULL ids; no real text key starts with it.
+_NO_MATCH = "\u0000"
+
+
+def spread_null_key(c: str | Column) -> Column:
+    """A text join key whose NULLs become unique keys that match nothing.
+
+    A NULL key never matches in an equi-join, but hashing sends every NULL to
+    the same shuffle partition; when one third of a table has no id, that one
+    task gets a third of the rows. Unique stand-ins spread those rows evenly
+    and still find no partner, so the join's result is unchanged.
+    """
+    key = F.col(c) if isinstance(c, str) else c
+    stand_in = F.concat(F.lit(_NO_MATCH), F.monotonically_increasing_id().cast("string"))
+    return F.coalesce(key.cast("string"), stand_in)
+
+
 def enrich(df: DataFrame, other: DataFrame, left_on: str, right_on: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Left join a second large table by id; repeated ids on either side multiply rows.
 
-    The strategy is left to the planner: both sides grow with the data.
+    Both sides grow with the data, so the strategy is left to the planner
+    (adaptive execution broadcasts a small side and splits skewed
+    partitions); left rows without an id are spread instead of piling up.
     """
     cols = list(cols) if cols is not None else [c for c in other.columns if c != right_on]
-    right = other.select(F.col(right_on).alias("_en_id"), *cols)
-    joined = df.join(right, df[left_on] == right["_en_id"], "left")
-    return joined.select(*[df[c] for c in df.columns], *[right[c] for c in cols])
+    left = df.withColumn("_en_key", spread_null_key(left_on))
+    right = other.select(F.col(right_on).alias("_en_id"), *cols).filter(F.col("_en_id").isNotNull())
+    joined = left.join(right, left["_en_key"] == right["_en_id"], "left")
+    return joined.select(*[left[c] for c in df.columns], *[right[c] for c in cols])
 
 
 def prefix_join(

@@ -7,9 +7,10 @@ ascending binary (code-point) order with NULL first. Two ways to number them:
   passes through one task, so it is only for member sets of a known small size.
 * ``assign_keys_ranged`` - range-partition and sort the members, freeze the
   result, count each partition, prefix-sum those counts and add the offset to
-  each row's position inside its partition. No task ever holds more than one
-  range, and the small per-partition table is the only thing broadcast; its
-  size is bounded by the number of partitions (times the number of groups).
+  each row's position inside its partition (the way ``zipWithIndex`` numbers
+  rows). No task ever holds more than one range; the only thing that reaches
+  the driver is the per-partition count table, whose size is bounded by the
+  number of partitions (times the number of groups), not by the data.
 
 Both give identical keys; the ranged one also numbers several dimensions at
 once (``group``), so a whole star's dimensions cost one shuffle.
@@ -56,18 +57,44 @@ def assign_keys_ranged(
     are written to scratch storage first: range bounds come from a sample, so
     two evaluations could otherwise disagree. Every later step reads that
     frozen copy, so the keys are the same however often the result is read.
+
+    The per-partition counts (one row per range partition and group, however
+    many members there are) are brought to the driver, prefix-summed, and
+    applied as a literal map: each member's key is its position inside its
+    partition plus the offset of that partition within its group.
     """
     groups = [group] if group else []
     order = _order([*groups, *order_by])
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = ranged.sortWithinPartitions(*order).withColumn("_tag", F.monotonically_increasing_id())
-    frozen = freeze(tagged, "keys").withColumn("_part", F.shiftright("_tag", _PARTITION_SHIFT))
-
-    stats = frozen.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_tag").alias("_first"))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(*groups, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-
-    # One row per (group, partition): bounded by the partition count, safe to broadcast.
-    keyed = frozen.join(F.broadcast(offsets), on=[*groups, "_part"], how="inner")
-    position = F.col("_offset") + F.col("_tag") - F.col("_first") + F.lit(1)
-    return keyed.select(position.cast("bigint").alias(key), *df.columns)
+    frozen = freeze(tagged, "keys")
+    part = F.shiftright("_tag", _PARTITION_SHIFT)
+
+    stats = frozen.groupBy(*[F.col(g) for g in groups], part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_tag").alias("_first")
+    )
+    running: dict[object, int] = {}
+    shifts = []
+    for r in sorted(stats.collect(), key=lambda r: r["_part"]):
+        g = r[group] if group else None
+        offset = running.get(g, 0)
+        running[g] = offset + r["_n"]
+        # key = _tag + shift, with shift = offset - first tag of the partition + 1
+        shifts.append((_slot(group, g, r["_part"]), offset - r["_first"] + 1))
+    if not shifts:
+        return frozen.select(F.lit(None).cast("bigint").alias(key), *df.columns)
+    if group:
+        label = F.when(F.col(group).isNull(), F.lit("\u0002")).otherwise(F.concat(F.lit("\u0003"), F.col(group)))
+        slot = F.concat(label, F.lit("\u0001"), part.cast("string"))
+    else:
+        slot = part.cast("string")
+    table = F.create_map(*[v for k, d in shifts for v in (F.lit(k), F.lit(d).cast("bigint"))])
+    return frozen.select((F.col("_tag") + F.element_at(table, slot)).cast("bigint").alias(key), *df.columns)
+
+
+def _slot(group: str | None, value, part: int) -> str:
+    """Text key of a (group value, partition) pair; ``group`` must be a text column."""
+    if not group:
+        return str(part)
+    label = "\u0002" if value is None else "\u0003" + value
+    return f"{label}\u0001{part}"

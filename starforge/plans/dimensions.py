@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import assign_keys, assign_keys_ranged, distinct_members
-from ..sources.storage import LOAD, freeze, output_root, read_source, run_concurrently, write_table, zone_path
+from ..sources.storage import LOAD, output_root, read_source, run_concurrently, write_table, zone_path
 
 COMPANIES = "companies"
 METRICS = "metrics"
@@ -196,13 +196,12 @@ def extend_dimensions(
         cond = e if cond is None else cond & e
     new = current.join(before, cond, "left_anti")
     keyed_new = assign_keys_ranged(new, ["_label", "_code_text", "_code_num"], "_k", group="dimension")
-    # One row per dimension: safe to broadcast.
     tops = before.groupBy("dimension").agg(F.max("member_key").alias("_top"))
+    # One row per dimension: safe to broadcast.
     shifted = keyed_new.join(F.broadcast(tops), "dimension", "left").select(
         (F.col("_k") + F.coalesce(F.col("_top"), F.lit(0))).cast("bigint").alias("member_key"), *cols
     )
-    keyed = freeze(before.select("member_key", *cols).unionByName(shifted), "extended")
-    return write_dimensions(keyed, root, specs)
+    return write_dimensions(before.select("member_key", *cols).unionByName(shifted), root, specs)
 
 
 def build_dimensions(
@@ -214,14 +213,18 @@ def build_dimensions(
 
     With ``root``, each dimension is written to ``root/load/<name>`` and returned
     read back from there with its row count, so later joins start from storage
-    and know how big each side is. The keyed members are frozen once, sorted
+    and know how big each side is. Without it, the dimensions are read from
+    the frozen members and still carry their counts. The keyed members are frozen once, sorted
     by dimension, so each dimension's write reads only its own row groups, and
     the writes run as concurrent jobs.
     """
+    # Keys are read from the frozen, sorted members, so every read gives the same keys.
     keyed = keyed_members(tables, specs)
     if root is None:
-        return {spec.name: Dimension(spec, shape(spec, keyed)) for spec in specs}
-    return write_dimensions(freeze(keyed, "dimensions"), root, specs)
+        # Member counts come from one small aggregation over the frozen members.
+        sizes = {r.dimension: r.n for r in keyed.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return {spec.name: Dimension(spec, shape(spec, keyed), sizes.get(spec.name, 0)) for spec in specs}
+    return write_dimensions(keyed, root, specs)
 
 
 def stack_dimensions(dims: Mapping[str, Dimension]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import division_of
-from ..operators.joins import lookup_key
+from ..operators.joins import lookup_key, spread_null_key
 from ..sources.storage import (
     LOAD,
     file_system,
@@ -162,8 +162,11 @@ def build_fact(
         "id_nivel_atividade",
     )
     cls = classified.select(F.col("cd_cnpj").alias("_a_id"), "id_setor", "id_cnae_principal", "id_ramo")
-    fact = comp.join(met, comp["cd_cnpj"] == met["_m_id"], "left")
-    fact = fact.join(cls, fact["cd_cnpj"] == cls["_a_id"], "left")
+    # Both joins use one key column, so the second reuses the first one's partitioning;
+    # companies without an id get spread stand-in keys that match nothing.
+    comp = comp.withColumn("_c_id", spread_null_key("cd_cnpj"))
+    fact = comp.join(met, comp["_c_id"] == met["_m_id"], "left")
+    fact = fact.join(cls, fact["_c_id"] == cls["_a_id"], "left")
     return fact.select(*FACT_COLUMNS)
 
 
