@@ -15,17 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.localized import (
-    day_long,
-    day_short,
     format_br_decimal,
     format_br_integer,
-    month_long,
-    month_short,
     parse_br_date,
     parse_br_decimal,
     parse_br_number,
-    sunday_week,
 )
+from ..operators.localized import add_calendar as calendar_columns
 from ..functions.text import LIST_SEPARATOR, division_of
 from ..operators.joins import sized_broadcast
 from ..sources.storage import output_root, read_source
@@ -151,20 +147,9 @@ def parse_coordinates(metrics: DataFrame) -> DataFrame:
 
 
 def add_calendar(companies: DataFrame) -> DataFrame:
-    opened = parse_br_date("dt_abertura")
-    base = companies.select("cd_cnpj", opened.alias("opened"))
-    d = F.col("opened")
-    return base.select(
-        "cd_cnpj",
-        "opened",
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        month_short(d).alias("month_short"),
-        month_long(d).alias("month_long"),
-        day_short(d).alias("day_short"),
-        day_long(d).alias("day_long"),
-        sunday_week(d).alias("week"),
-    )
+    """Each company's opening date, typed, with its Portuguese calendar attributes."""
+    opened = companies.select("cd_cnpj", parse_br_date("dt_abertura").alias("opened"))
+    return calendar_columns(opened, "opened")
 
 
 def top_groups(df: DataFrame, group: str, id_col: str, k: int, rank_name: str) -> DataFrame:

@@ -105,3 +105,21 @@ def test_expressions_stay_on_the_jvm(spark):
     df = one_column(spark, ["1"]).select(text.lenient_int("v"), localized.parse_br_date("v"), classify.sector_of(F.lit(1)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_table_level_locale_operators(spark):
+    from starforge.operators.localized import add_calendar, format_localized, parse_localized
+
+    df = spark.createDataFrame(
+        [("-R$ 1.234,56", "29/02/2020", "01/02/2020 13:45:10.5", "x"), ("1,5", "31/02/2020", "01/02/2020 25:00:00", "y")],
+        "amount string, day string, stamp string, other string",
+    )
+    typed = parse_localized(df, {"amount": "money", "day": "date", "stamp": "timestamp"})
+    rows = typed.collect()
+    assert rows[0].amount == -1234.56 and rows[0].day == datetime.date(2020, 2, 29)
+    assert rows[0].stamp == datetime.datetime(2020, 2, 1, 13, 45, 10, 500000) and rows[0].other == "x"
+    assert rows[1].day is None and rows[1].stamp is None and rows[1].amount == 1.5
+    text_back = format_localized(typed, {"amount": "money", "day": "date", "stamp": "timestamp"}).collect()[0]
+    assert (text_back.amount, text_back.day, text_back.stamp) == ("-R$ 1.234,56", "29/02/2020", "01/02/2020 13:45:10")
+    cal = add_calendar(typed, "day").collect()
+    assert (cal[0].week, cal[0].day_long, cal[1].week) == (9, "sábado", None)

@@ -90,3 +90,9 @@ def test_collation_ties_fall_back_to_code_points(spark):
     df = spark.createDataFrame([(composed,), (decomposed,)], "c string")
     got = [r.d for r in collated_dimension(df, "c", "k", "d").orderBy("k").collect()]
     assert got == sorted([composed, decomposed])
+
+
+def test_small_path_falls_back_beyond_its_bound(spark):
+    df = distinct_members(members(spark, [f"v{i:04d}" for i in range(300)] + [None]), ["v"])
+    guarded = {r.v: r.k for r in assign_keys(df, ["v"], "k", max_members=100).collect()}
+    assert guarded == expected_keys([f"v{i:04d}" for i in range(300)] + [None])
