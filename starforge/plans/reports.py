@@ -244,6 +244,38 @@ def run_simei_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def company_groups(companies: DataFrame) -> DataFrame:
+    """Per company root (the first 8 digits of a 14-digit id): records, ids, head offices, branches, states.
+
+    A root gathers a head office and its branches. Ids that are not 14 ASCII
+    digits (punctuated or with lost zeros) have no root and are left out.
+    Every distinct count is pre-aggregated (per root and id, per root and
+    state) before the per-root totals, so a root with very many branches is
+    reduced map-side; the two per-root results are then joined.
+    """
+    clean = cleaning.clean_companies(companies).filter(F.col("cd_cnpj").rlike("^[0-9]{14}$"))
+    root = F.substring("cd_cnpj", 1, 8).alias("cnpj_root")
+    per_id = clean.groupBy(root, "cd_cnpj").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max((F.col("flag_matriz") == "SIM").cast("int")).alias("_head"),
+        F.max((F.col("flag_matriz") == "NÃO").cast("int")).alias("_branch"),
+    )
+    totals = per_id.groupBy("cnpj_root").agg(
+        F.sum("_rows").alias("records"),
+        F.count(F.lit(1)).alias("companies"),
+        F.coalesce(F.sum("_head"), F.lit(0)).cast("bigint").alias("head_offices"),
+        F.coalesce(F.sum("_branch"), F.lit(0)).cast("bigint").alias("branches"),
+    )
+    states = clean.select(root, "sg_uf").distinct().groupBy("cnpj_root").agg(F.count(F.lit(1)).alias("states"))
+    return totals.join(states, "cnpj_root").select(
+        "cnpj_root", "records", "companies", "head_offices", "branches", "states"
+    )
+
+
+def run_company_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return company_groups(read_source(spark, source_dir, "companies"))
+
+
 def run_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     companies = cleaning.clean_companies(read_source(spark, source_dir, "companies"))
     return top_groups(companies, "nm_municipio", "cd_cnpj", 10, "city_rank")
@@ -556,3 +588,12 @@ def _validate_sql() -> str:
 
 
 VALIDATE_STAR_SQL = _validate_sql()
+
+COMPANY_GROUPS_SQL = (
+    f"WITH cc AS ({_q.clean_companies_sql()}) SELECT substr(cd_cnpj, 1, 8) AS cnpj_root, CAST(count(*) AS BIGINT) AS records, "
+    "CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS companies, "
+    "CAST(count(DISTINCT CASE WHEN flag_matriz = 'SIM' THEN cd_cnpj END) AS BIGINT) AS head_offices, "
+    "CAST(count(DISTINCT CASE WHEN flag_matriz = 'NÃO' THEN cd_cnpj END) AS BIGINT) AS branches, "
+    "CAST(count(DISTINCT sg_uf) AS BIGINT) AS states FROM cc WHERE regexp_matches(cd_cnpj, '^[0-9]{14}$') "
+    "GROUP BY substr(cd_cnpj, 1, 8)"
+)

@@ -41,13 +41,14 @@ def zone_path(root: str, zone: str, table: str) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; required for jobs that freeze intermediates."""
+    """Where frozen intermediates go: the session's checkpoint folder.
+
+    When a session names none, a ``_scratch`` folder beside the outputs is
+    used instead (the warehouse folder, shared storage on a cluster).
+    """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (shared storage on a cluster) "
-            "or call SparkContext.setCheckpointDir before running this job"
-        )
+        path = f"{output_root(spark)}/_scratch"
     return path.rstrip("/")
 
 

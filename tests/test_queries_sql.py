@@ -53,6 +53,7 @@ CASES = {
     "fleet_by_sector": (reports.run_fleet_by_sector, reports.FLEET_BY_SECTOR_SQL),
     "simei_share_by_state": (reports.run_simei_share_by_state, reports.SIMEI_SHARE_BY_STATE_SQL),
     "top_cities": (reports.run_top_cities, reports.TOP_CITIES_SQL),
+    "company_groups": (reports.run_company_groups, reports.COMPANY_GROUPS_SQL),
     "parse_localized": (reports.run_parse_localized, reports.PARSE_LOCALIZED_SQL),
     "parse_localized_dates": (reports.run_parse_localized_dates, reports.PARSE_LOCALIZED_DATES_SQL),
     "add_calendar": (reports.run_add_calendar, reports.ADD_CALENDAR_SQL),
@@ -82,6 +83,7 @@ ODD_CASES = [
     "explode_activities",
     "unclassified_activities",
     "duplicate_company_ids",
+    "company_groups",
     "parse_localized_dates",
     "read_delimited",
     "quarantine_delivery_lines",
