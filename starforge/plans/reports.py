@@ -24,7 +24,7 @@ from ..functions.localized import (
 from ..operators.localized import add_calendar as calendar_columns
 from ..functions.text import LIST_SEPARATOR, division_of
 from ..operators.joins import sized_broadcast
-from ..sources.storage import output_root, read_source
+from ..sources.storage import freeze, output_root, read_source
 from . import cleaning
 from . import sqltext as _q
 from .dimensions import SPECS, Dimension
@@ -436,11 +436,13 @@ def run_approx_fleet_median_by_sector(spark: SparkSession, source_dir: str) -> D
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Values holding at least ``share`` of the rows, with their row counts.
 
-    Counting is a partial + final hash aggregation (map-side combine, spills
-    when large); the total is taken from the same table first.
+    One pass over the data: a partial + final hash aggregation (map-side
+    combine; spills when a task's distinct values outgrow memory) counts every
+    value, and the frozen per-value counts give the total. Counts are exact,
+    so the result is within any stated error bound.
     """
-    total = df.count()
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("records_estimate"))
+    counts = freeze(df.groupBy(column).agg(F.count(F.lit(1)).alias("records_estimate")), "value-counts")
+    total = counts.agg(F.sum("records_estimate")).first()[0] or 0
     return counts.filter(F.col("records_estimate") >= F.lit(share * total))
 
 

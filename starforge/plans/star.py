@@ -324,12 +324,20 @@ def table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+# Job names of the cleaned tables, by their file names in the transform zone.
+CLEANED_JOBS = {CLEANED_NAMES[role]: f"clean_{role}" for role in CLEANED_NAMES}
+
+
 def run_resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resumable build: finishes whatever an earlier stopped run left undone."""
+    """Resumable build: finishes whatever an earlier stopped run left undone.
+
+    Returns each written table's row count, the cleaned tables named by the
+    jobs that make them (clean_companies, ...), the others by table name.
+    """
     from ..sources.storage import output_root
 
     build = build_star(read_raw(spark, source_dir), output_root(spark), resume=True)
-    return table_counts(spark, build.paths)
+    return table_counts(spark, {CLEANED_JOBS.get(name, name): path for name, path in build.paths.items()})
 
 
 def run_classify_activities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,8 +440,8 @@ def _resume_sql() -> str:
     from . import sqltext
 
     counts = [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {alias}"
-              for name, alias in [("empresas", "cc"), ("empresas_calculos", "cm"), ("cnae", "ca"),
-                                  ("setores_e_ramos_de_atividades", "ct")]]
+              for name, alias in [("clean_companies", "cc"), ("clean_metrics", "cm"), ("clean_activities", "ca"),
+                                  ("clean_taxonomy", "ct")]]
     counts += [f"SELECT '{name}', CAST(count(*) AS BIGINT) FROM {alias}" for name, alias in sqltext.DIM_ALIASES.items()]
     counts.append(f"SELECT '{FACT_NAME}', CAST(count(*) AS BIGINT) FROM fact")
     return _star_sql(" UNION ALL ".join(counts))

@@ -126,6 +126,8 @@ def count_by_day(
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = file_summaries(batch, lateness_days)
         files.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/files", batch_id))
+        late = files.filter(F.col("late")).select("delivery_id", "file_name", "received_at", "reference_day")
+        late.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/late", batch_id))
 
     return _start(landed_lines(spark, landing_dir, files_per_trigger), handle, checkpoint_dir, "count_by_day", available_now)
 
@@ -139,8 +141,7 @@ def day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def late_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The late-data table: files that landed after their reference day's lateness."""
-    files = spark.read.parquet(f"{out_dir}/files").filter(F.col("late"))
-    return files.select("delivery_id", "file_name").distinct()
+    return spark.read.parquet(f"{out_dir}/late").select("delivery_id", "file_name").distinct()
 
 
 # ---------------------------------------------------------------------------
