@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "starforge.output.root"
 
-# Zones of the star build, as the three stages of the original job.
+# Zones of the star build: staged inputs, cleaned tables, published star.
 EXTRACT = "extract"
 TRANSFORM = "transform"
 LOAD = "load"
