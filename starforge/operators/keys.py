@@ -43,16 +43,21 @@ SINGLE_TASK_MAX_MEMBERS = 1_000_000
 
 
 def assign_keys(
-    df: DataFrame, order_by: Sequence[str | Column], key: str, max_members: int | None = SINGLE_TASK_MAX_MEMBERS
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    key: str,
+    large: bool = False,
+    max_members: int | None = SINGLE_TASK_MAX_MEMBERS,
 ) -> DataFrame:
-    """Dense keys 1..N over a small member set, NULL first, binary order.
+    """Dense keys 1..N over distinct members, NULL first, binary order.
 
-    The members are counted first; a set larger than ``max_members`` is
-    numbered by ``assign_keys_ranged`` instead, which gives the same keys
-    without gathering the set in one task. ``max_members=None`` skips the
-    check for sets known to be small (a fixed code list).
+    ``large`` picks the ranged assignment directly. Otherwise the members are
+    counted first; a set larger than ``max_members`` is numbered by
+    ``assign_keys_ranged`` too, which gives the same keys without gathering
+    the set in one task. ``max_members=None`` skips the check for sets known
+    to be small (a fixed code list).
     """
-    if max_members is not None and df.count() > max_members:
+    if large or (max_members is not None and df.count() > max_members):
         return assign_keys_ranged(df, order_by, key).select(key, *df.columns)
     w = Window.orderBy(*_order(order_by))
     return df.select(F.row_number().over(w).cast("bigint").alias(key), *df.columns)

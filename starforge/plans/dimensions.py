@@ -227,6 +227,64 @@ def build_dimensions(
     return write_dimensions(keyed, root, specs)
 
 
+def build_dimension(name: str, table: DataFrame) -> DataFrame:
+    """One dimension, keyed, from its cleaned source table (lazy; scratch is frozen)."""
+    spec = SPECS[name]
+    return build_dimensions({spec.source: table}, None, [spec])[name].df
+
+
+def dim_uf(companies: DataFrame) -> DataFrame:
+    return build_dimension("dim_uf", companies)
+
+
+def dim_bairro(companies: DataFrame) -> DataFrame:
+    return build_dimension("dim_bairro", companies)
+
+
+def dim_municipio(companies: DataFrame) -> DataFrame:
+    return build_dimension("dim_municipio", companies)
+
+
+def dim_logradouro(companies: DataFrame) -> DataFrame:
+    return build_dimension("dim_logradouro", companies)
+
+
+def dim_natureza_juridica(companies: DataFrame) -> DataFrame:
+    return build_dimension("dim_natureza_juridica", companies)
+
+
+def dim_natureza_classificacao_juridica(companies: DataFrame) -> DataFrame:
+    return build_dimension("dim_natureza_classificacao_juridica", companies)
+
+
+def dim_situacao(companies: DataFrame) -> DataFrame:
+    return build_dimension("dim_situacao", companies)
+
+
+def dim_saude_tributaria(metrics: DataFrame) -> DataFrame:
+    return build_dimension("dim_saude_tributaria", metrics)
+
+
+def dim_faixa_qtde_veiculos(metrics: DataFrame) -> DataFrame:
+    return build_dimension("dim_faixa_qtde_veiculos", metrics)
+
+
+def dim_nivel_atividade(metrics: DataFrame) -> DataFrame:
+    return build_dimension("dim_nivel_atividade", metrics)
+
+
+def dim_setor(taxonomy: DataFrame) -> DataFrame:
+    return build_dimension("dim_setor", taxonomy)
+
+
+def dim_ramo(taxonomy: DataFrame) -> DataFrame:
+    return build_dimension("dim_ramo", taxonomy)
+
+
+def dim_cnae_principal(activities: DataFrame) -> DataFrame:
+    return build_dimension("dim_cnae_principal", activities)
+
+
 def stack_dimensions(dims: Mapping[str, Dimension]) -> DataFrame:
     """Dimensions as one table of (dimension, member_key, label, code); code is text."""
     parts = []

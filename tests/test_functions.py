@@ -123,3 +123,21 @@ def test_table_level_locale_operators(spark):
     assert (text_back.amount, text_back.day, text_back.stamp) == ("-R$ 1.234,56", "29/02/2020", "01/02/2020 13:45:10")
     cal = add_calendar(typed, "day").collect()
     assert (cal[0].week, cal[0].day_long, cal[1].week) == (9, "sábado", None)
+
+
+def test_table_level_column_operators(spark):
+    from starforge.operators import columns
+
+    df = spark.createDataFrame([("05", "46", "a~@~b", None, "3")], "n string, d string, l string, addr string, f string")
+    out = columns.fill_counts(df, ["n"])
+    out = columns.map_codes(out, "n", {"MINERACAO": [5]}, "sector")
+    out = columns.first_token(out, "l", "first")
+    out = columns.code_prefix(out, "l", "prefix", 1)
+    out = columns.fill_text(out, ["addr"])
+    out = columns.decode_flags(out, ["f"])
+    out = columns.row_total(out, ["n", "n"], "total")
+    out = columns.band_values(out, "total", "band")
+    row = out.collect()[0]
+    assert (row.n, row.sector, row.first, row.prefix, row.addr, row.f, row.total, row.band) == (
+        5, "MINERACAO", "a", "a", "SEM INFORMACAO", None, 10, "6 a 10")
+    assert out.columns[:5] == ["n", "d", "l", "addr", "f"]
