@@ -99,3 +99,13 @@ def test_files_and_landed_lines_agree(spark, sf001, scratch):
             f.write("\n".join(text) + "\n")
     from_files = read_delimited(spark, folder, COMPANY_COLUMNS)
     assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_lines.collect()), key=str)
+
+
+def test_landed_file_without_a_required_name_fails(spark):
+    import pytest
+
+    # Made-up landed file whose header lacks the state column.
+    header = ";".join(c for c in COMPANY_COLUMNS if c != "sg_uf")
+    files = {1: [header, ";".join(["00000000000191"] + ["x"] * 11)]}
+    with pytest.raises(Exception, match="required header name"):
+        parse_landed_lines(landed(spark, files), COMPANY_COLUMNS).collect()
