@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import assign_keys, assign_keys_ranged, distinct_members
-from ..sources.storage import LOAD, output_root, read_source, run_concurrently, write_table, zone_path
+from ..sources.storage import LOAD, output_root, read_source, release, run_concurrently, write_table, zone_path
 
 COMPANIES = "companies"
 METRICS = "metrics"
@@ -201,7 +201,9 @@ def extend_dimensions(
     shifted = keyed_new.join(F.broadcast(tops), "dimension", "left").select(
         (F.col("_k") + F.coalesce(F.col("_top"), F.lit(0))).cast("bigint").alias("member_key"), *cols
     )
-    return write_dimensions(before.select("member_key", *cols).unionByName(shifted), root, specs)
+    built = write_dimensions(before.select("member_key", *cols).unionByName(shifted), root, specs)
+    release(keyed_new)
+    return built
 
 
 def build_dimensions(
@@ -224,7 +226,10 @@ def build_dimensions(
         # Member counts come from one small aggregation over the frozen members.
         sizes = {r.dimension: r.n for r in keyed.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
         return {spec.name: Dimension(spec, shape(spec, keyed), sizes.get(spec.name, 0)) for spec in specs}
-    return write_dimensions(keyed, root, specs)
+    built = write_dimensions(keyed, root, specs)
+    # The dimensions now read from their own folders; the frozen members are no longer needed.
+    release(keyed)
+    return built
 
 
 def build_dimension(name: str, table: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ under the session's checkpoint folder, which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -52,6 +53,11 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Scratch folders made by ``freeze`` in this process, by folder name.
+_MADE: set[str] = set()
+_MADE_LOCK = threading.Lock()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder, unique to this call."""
     return f"{work_dir(spark)}/starforge-{label}-{uuid.uuid4().hex}"
@@ -65,10 +71,29 @@ def freeze(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    with _MADE_LOCK:
+        _MADE.add(path.rsplit("/", 1)[-1])
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def release(df: DataFrame) -> None:
+    """Delete the scratch folders behind a DataFrame returned by ``freeze``.
+
+    Only folders that ``freeze`` made in this process are removed; call it
+    once nothing reads ``df`` any more.
+    """
+    spark = df.sparkSession
+    for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+        leaf = folder.rsplit("/", 1)[-1]
+        with _MADE_LOCK:
+            mine = leaf in _MADE
+            _MADE.discard(leaf)
+        if mine:
+            fs, hpath = file_system(spark, folder)
+            fs.delete(hpath, True)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Replace the table at ``path`` with the rows of ``df``."""
     df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
