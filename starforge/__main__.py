@@ -1,12 +1,12 @@
 """Command line: build the star from a folder of Parquet tables, or run the whole load from files.
 
-    spark-submit -m starforge build --source /data/registry --out /data/star [--resume]
-    spark-submit -m starforge etl --companies f.csv --metrics m.csv --activities a.csv \\
+    python -m starforge build --source /data/registry --out /data/star [--resume]
+    python -m starforge etl --companies f.csv --metrics m.csv --activities a.csv \\
         --taxonomy t.csv --jdbc-url jdbc:... --out /data/star
-    spark-submit -m starforge export --source /data/registry --out /data/star --to /data/export \\
+    python -m starforge export --source /data/registry --out /data/star --to /data/export \\
         [--client acme] [--format parquet|delimited]
 
-The session comes from the environment (``spark-submit`` settings or
+The session comes from the environment (``PYSPARK_SUBMIT_ARGS`` or
 ``spark-defaults.conf``); set ``spark.checkpoint.dir`` to shared storage.
 """
 
