@@ -194,7 +194,11 @@ class StarBuild:
 
 
 def _fingerprint(raw: Mapping[str, DataFrame]) -> str:
-    """Identity of the inputs: their plans, and each source file's path, size and modification time."""
+    """Identity of the inputs: their schemas and each source file's path, size and modification time.
+
+    Only stable facts go in, so a restarted process recognises the outputs
+    an earlier process committed from the same inputs.
+    """
     parts = {}
     for name, df in sorted(raw.items()):
         spark = df.sparkSession
@@ -203,7 +207,7 @@ def _fingerprint(raw: Mapping[str, DataFrame]) -> str:
             fs, hpath = file_system(spark, f)
             status = fs.getFileStatus(hpath)
             files.append([f, int(status.getLen()), int(status.getModificationTime())])
-        parts[name] = {"files": files, "plan": df.semanticHash(), "schema": df.schema.json()}
+        parts[name] = {"files": files, "schema": df.schema.json()}
     return json.dumps(parts, sort_keys=True)
 
 
