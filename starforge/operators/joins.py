@@ -21,9 +21,15 @@ from ..functions.text import division_of
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def sized_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its measured row count is within ``limit``."""
-    return F.broadcast(df) if rows is not None and rows <= limit else df
+def sized_broadcast(df: DataFrame, rows: int | None, limit: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured row count is within ``limit`` (default ``BROADCAST_MAX_ROWS``)."""
+    bound = BROADCAST_MAX_ROWS if limit is None else limit
+    return F.broadcast(df) if rows is not None and rows <= bound else df
+
+
+# Share of the rows above which a value counts as hot in a shuffled lookup;
+# at most 1 / HOT_SHARE values can be hot, so the hot set is safe to broadcast.
+HOT_SHARE = 0.001
 
 
 def lookup_key(
@@ -34,14 +40,24 @@ def lookup_key(
     null_safe: Sequence[str] = (),
     dim_rows: int | None = None,
     out: str | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the surrogate key of the member equal to the row's values.
 
     ``on`` maps left columns to dimension columns. A miss or a NULL value
     gives a NULL key, except for left columns listed in ``null_safe``, where
     NULL matches NULL. Dimension members are distinct, so no row multiplies.
+
+    A dimension too large to broadcast is joined by shuffle. When ``hot``
+    lists the values that hold many rows (one column, a bounded set, as
+    ``hot_values`` gives), those rows take their keys from a broadcast of the
+    hot members instead, and only the other rows meet the shuffle, so no
+    single task receives a hot value's rows.
     """
     out = out or key
+    broadcastable = dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS
+    if hot is not None and not broadcastable and len(on) == 1 and not null_safe:
+        return _split_lookup(df, dim, next(iter(on.items())), key, out, hot)
     names = {lc: f"_lk{i}" for i, lc in enumerate(on)}
     right = dim.select(F.col(key).alias("_lk_key"), *[F.col(dc).alias(names[lc]) for lc, dc in on.items()])
     right = sized_broadcast(right, dim_rows)
@@ -117,3 +133,36 @@ def prefix_join(
     # The parent level is a fixed code list (at most 10**n rows), so it is broadcast.
     joined = left.join(F.broadcast(right), left["_pj_probe"] == right["_pj_key"], "left")
     return joined.select(*[left[c] for c in df.columns], *[right[c] for c in cols])
+
+
+def hot_values(df: DataFrame, column: str, share: float | None = None) -> DataFrame:
+    """Non-NULL values of ``column`` holding at least ``share`` of the rows (default ``HOT_SHARE``).
+
+    At most 1 / share values qualify, so the result is safe to broadcast.
+
+    One aggregation with map-side combine over a single column, frozen so the
+    set is computed once. NULLs need no entry: they never match and are
+    spread by ``spread_null_key``.
+    """
+    from ..sources.storage import freeze
+
+    share = HOT_SHARE if share is None else share
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    return freeze(counts.filter(F.col("_n") >= F.lit(share * total)).select(column), "hot-values")
+
+
+def _split_lookup(df: DataFrame, dim: DataFrame, pair: tuple[str, str], key: str, out: str, hot: DataFrame) -> DataFrame:
+    left_col, dim_col = pair
+    hot_set = F.broadcast(hot.select(F.col(hot.columns[0]).alias("_hv")).filter(F.col("_hv").isNotNull()))
+    # The hot members' keys: a filter of the dimension by a bounded set, then broadcast.
+    hot_members = dim.join(hot_set, dim[dim_col] == hot_set["_hv"], "inner").select(
+        F.col(key).alias("_hk"), F.col(dim_col).alias("_hval")
+    )
+    first = df.join(F.broadcast(hot_members), df[left_col] == F.col("_hval"), "left")
+    # Hot rows (already keyed) and NULLs get unique stand-ins that match nothing and spread evenly.
+    probe = spread_null_key(F.when(F.col("_hk").isNull(), F.col(left_col)))
+    first = first.withColumn("_probe", probe)
+    rest = dim.select(F.col(key).alias("_ck"), F.col(dim_col).cast("string").alias("_cval"))
+    second = first.join(rest, first["_probe"] == rest["_cval"], "left")
+    return second.select(*[first[c] for c in df.columns], F.coalesce(F.col("_hk"), F.col("_ck")).alias(out))

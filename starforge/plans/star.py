@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import division_of
+from ..operators import joins
 from ..operators.joins import lookup_key, spread_null_key
 from ..sources.storage import (
     LOAD,
@@ -118,8 +119,20 @@ def classify_activities(activities: DataFrame, taxonomy: DataFrame, dims: Mappin
     )
 
 
+def _hot_for(companies: DataFrame, dims: Mapping[str, Dimension], name: str, column: str) -> DataFrame | None:
+    """Hot values of a company column whose dimension is too large to broadcast; None otherwise."""
+    d = dims[name]
+    if d.rows is not None and d.rows <= joins.BROADCAST_MAX_ROWS:
+        return None
+    return joins.hot_values(companies.select(column), column)
+
+
 def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
-    """Cleaned companies with their seven dimension keys."""
+    """Cleaned companies with their seven dimension keys.
+
+    Lookups against dimensions too large to broadcast (streets, districts)
+    split off their hot values first, measured on the cleaned companies.
+    """
     df = _lookup(
         companies,
         dims,
@@ -130,11 +143,16 @@ def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFra
     df = _lookup(
         df, dims, "dim_natureza_classificacao_juridica", {"de_classif_natureza_juridica": "desc_classificacao_natureza_juridica"}
     )
-    df = _lookup(df, dims, "dim_uf", {"sg_uf": "desc_uf"})
-    df = _lookup(df, dims, "dim_bairro", {"nm_bairro": "desc_bairro"})
-    df = _lookup(df, dims, "dim_municipio", {"nm_municipio": "desc_municipio"})
-    df = _lookup(df, dims, "dim_logradouro", {"nm_logradouro": "desc_logradouro"})
-    return _lookup(df, dims, "dim_situacao", {"de_situacao": "desc_situacao"})
+    for name, column in [
+        ("dim_uf", "sg_uf"),
+        ("dim_bairro", "nm_bairro"),
+        ("dim_municipio", "nm_municipio"),
+        ("dim_logradouro", "nm_logradouro"),
+        ("dim_situacao", "de_situacao"),
+    ]:
+        label = dims[name].spec.label[0]
+        df = _lookup(df, dims, name, {column: label}, hot=_hot_for(companies, dims, name, column))
+    return df
 
 
 def metric_keys(metrics: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:

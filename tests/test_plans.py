@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from starforge.operators.joins import enrich, spread_null_key
 from starforge.plans import reports, star
 
@@ -53,3 +55,20 @@ def test_null_ids_are_spread_and_never_match(spark):
     assert got == sorted([(None, 1, None), (None, 2, None), ("a", 3, "x")], key=str)
     keys = [r.k for r in left.select(spread_null_key("id").alias("k")).collect()]
     assert len(set(keys)) == 3 and all(k is not None for k in keys)
+
+
+def test_split_lookup_equals_plain_lookup(spark):
+    from starforge.operators.joins import hot_values, lookup_key
+
+    # Made-up rows: one street holds most of them, and some have no street at all.
+    rows = [("HOT",)] * 300 + [(f"S{i}",) for i in range(50)] + [(None,)] * 40 + [("MISSING",)] * 3
+    df = spark.createDataFrame(rows, "street string").withColumn("i", F.monotonically_increasing_id())
+    dim = spark.createDataFrame([(i + 1, v) for i, v in enumerate(["HOT"] + [f"S{i}" for i in range(50)])],
+                                "id bigint, desc string")
+    hot = hot_values(df, "street", 0.1)
+    assert [r.street for r in hot.collect()] == ["HOT"]
+    split = lookup_key(df, dim, {"street": "desc"}, "id", dim_rows=None, hot=hot)
+    plain = lookup_key(df, dim, {"street": "desc"}, "id", dim_rows=None)
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    text = plan_text(split)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" in text or "ShuffledHashJoin" in text

@@ -102,3 +102,17 @@ def test_small_scale(spark, name):
 def test_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), duck_for(odd), sql)
+
+
+def test_fact_with_shuffled_lookups(spark, monkeypatch):
+    """With a tiny broadcast bound every large lookup takes the shuffled, hot-split path."""
+    from starforge.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 50)
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.05)
+    folder = data_dir("sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same(star.run_build_star(spark, folder), duck_for(folder), star.BUILD_STAR_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
