@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import spread_null_key
 from ..sources.delimited import clean_line, field_count, parse_landed_lines, split_fields, unquote
 from ..sources.storage import EXTRACT, output_root, read_source, write_table, zone_path
 from . import sqltext as _q
@@ -68,7 +69,10 @@ def merge_company_deliveries(companies: DataFrame, lines: DataFrame) -> DataFram
     order = F.struct("received_at", "delivery_id", "line_no")
     latest = rows.groupBy("cd_cnpj").agg(F.max_by(F.struct(*COMPANY_COLUMNS), order).alias("_row"))
     delivered = latest.select("_row.*")
-    kept = companies.join(latest.select("cd_cnpj"), "cd_cnpj", "left_anti")
+    # Company rows without an id are kept; spread keys stop them from piling into one task.
+    ids = latest.select(F.col("cd_cnpj").alias("_d_id"))
+    probe = companies.withColumn("_c_id", spread_null_key("cd_cnpj"))
+    kept = probe.join(ids, probe["_c_id"] == ids["_d_id"], "left_anti")
     kept = kept.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in COMPANY_COLUMNS])
     return kept.unionByName(delivered)
 
