@@ -36,6 +36,10 @@ def test_jdbc_replace_and_partitioned_read(spark, sf001):
     got = read_jdbc(spark, conn, "numbered", RangePartitioning("row_id", 20, 60, 4))
     assert got.rdd.getNumPartitions() == 4
     assert rows(got) == rows(numbered)
+    # Predicates split a table one partition per clause (identifiers quoted as the table was created).
+    clauses = ['"row_id" < 50', '"row_id" >= 50 OR "row_id" IS NULL']
+    by_text = read_jdbc(spark, conn, "numbered", predicates=clauses)
+    assert by_text.rdd.getNumPartitions() == 2 and rows(by_text) == rows(numbered)
 
 
 def test_upload_and_stage_companies(spark, sf001):
