@@ -1 +1 @@
-"""functions of the starforge package."""
+"""Column expressions: lenient text reads, code classifications and Brazilian formats."""

@@ -1 +1 @@
-"""operators of the starforge package."""
+"""DataFrame operators: dense surrogate keys, size-aware lookups and joins, column and locale operators."""

@@ -1 +1 @@
-"""plans of the starforge package."""
+"""Jobs: cleaning, dimensions, the star build, reports, landed-file handling, staging and export."""

@@ -1 +1 @@
-"""sources of the starforge package."""
+"""Where data comes from and goes to: storage zones and scratch, delimited text, landed lines, JDBC."""

@@ -1 +1 @@
-"""streaming of the starforge package."""
+"""Restartable streams over landed company files."""
