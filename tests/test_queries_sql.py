@@ -116,3 +116,14 @@ def test_fact_with_shuffled_lookups(spark, monkeypatch):
         assert_same(star.run_build_star(spark, folder), duck_for(folder), star.BUILD_STAR_SQL)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["clean_metrics", "cast_lenient", "build_star", "add_calendar", "read_delimited"])
+def test_same_results_with_ansi_off(spark, odd, name):
+    """Lenient casts and lookups never depend on ANSI mode."""
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same(job(spark, odd), duck_for(odd), sql)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
