@@ -104,7 +104,8 @@ def classify_activities(activities: DataFrame, taxonomy: DataFrame, dims: Mappin
         "de_ramo_atividade_principal",
         division_of("cod_ramo_atividade_principal").alias("_division"),
     )
-    acts = _lookup(acts, dims, "dim_cnae_principal", {"de_ramo_atividade_principal": "desc_cnae_principal"})
+    hot = _hot_for(activities, dims, "dim_cnae_principal", "de_ramo_atividade_principal")
+    acts = _lookup(acts, dims, "dim_cnae_principal", {"de_ramo_atividade_principal": "desc_cnae_principal"}, hot=hot)
     divisions = F.broadcast(division_table(taxonomy, dims))
     joined = acts.join(divisions, acts["_division"] == divisions["division"], "left")
     return joined.select(
@@ -119,12 +120,12 @@ def classify_activities(activities: DataFrame, taxonomy: DataFrame, dims: Mappin
     )
 
 
-def _hot_for(companies: DataFrame, dims: Mapping[str, Dimension], name: str, column: str) -> DataFrame | None:
-    """Hot values of a company column whose dimension is too large to broadcast; None otherwise."""
+def _hot_for(table: DataFrame, dims: Mapping[str, Dimension], name: str, column: str) -> DataFrame | None:
+    """Hot values of a column whose dimension is too large to broadcast; None otherwise."""
     d = dims[name]
     if d.rows is not None and d.rows <= joins.BROADCAST_MAX_ROWS:
         return None
-    return joins.hot_values(companies.select(column), column)
+    return joins.hot_values(table.select(column), column)
 
 
 def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
