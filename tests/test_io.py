@@ -84,6 +84,7 @@ def test_stable_keys_survive_a_refresh(spark, sf001):
     from starforge.plans.dimensions import members_of
 
     root = tempfile.mkdtemp(prefix="stable-")
+    before_root = spark.conf.get("starforge.output.root", None)
     spark.conf.set("starforge.output.root", root)
     try:
         stacked = deliveries.run_stable_surrogate_keys(spark, sf001)
@@ -99,4 +100,7 @@ def test_stable_keys_survive_a_refresh(spark, sf001):
         for (dim, label, _, _), key in before.items():
             assert (dim, label, key) in kept
     finally:
-        spark.conf.unset("starforge.output.root")
+        if before_root is None:
+            spark.conf.unset("starforge.output.root")
+        else:
+            spark.conf.set("starforge.output.root", before_root)
