@@ -163,12 +163,13 @@ def members_of(dims: Mapping[str, Dimension]) -> DataFrame:
 def write_dimensions(keyed: DataFrame, root: str, specs: Sequence[DimensionSpec]) -> dict[str, Dimension]:
     """Write each dimension of frozen stacked members to ``root/load/<name>`` as concurrent jobs."""
     spark = keyed.sparkSession
+    # Member counts of every dimension in one small aggregation.
+    sizes = {r.dimension: r.n for r in keyed.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def write(spec: DimensionSpec) -> Dimension:
         path = zone_path(root, LOAD, spec.name)
         write_table(shape(spec, keyed), path)
-        stored = spark.read.parquet(path)
-        return Dimension(spec, stored, stored.count(), path)
+        return Dimension(spec, spark.read.parquet(path), sizes.get(spec.name, 0), path)
 
     built = run_concurrently([lambda s=s: write(s) for s in specs])
     return {d.spec.name: d for d in built}

@@ -248,11 +248,21 @@ def build_star(
     token = _fingerprint(raw)
     paths: dict[str, str] = {}
 
+    def marker(path: str) -> dict | None:
+        text = read_text_file(spark, path + ".build")
+        try:
+            return json.loads(text) if text else None
+        except ValueError:
+            return None
+
     def done(path: str) -> bool:
-        return resume and is_complete(spark, path) and read_text_file(spark, path + ".build") == token
+        if not resume or not is_complete(spark, path):
+            return False
+        m = marker(path)
+        return m is not None and m.get("inputs") == token
 
-    def finish(path: str) -> None:
-        write_text_file(spark, path + ".build", token)
+    def finish(path: str, rows: int | None = None) -> None:
+        write_text_file(spark, path + ".build", json.dumps({"inputs": token, "rows": rows}))
 
     def step(name: str) -> None:
         if before_step is not None:
@@ -277,14 +287,15 @@ def build_star(
 
         def reuse(name: str) -> Dimension:
             stored = spark.read.parquet(dim_paths[name])
-            return Dimension(SPECS[name], stored, stored.count(), dim_paths[name])
+            rows = (marker(dim_paths[name]) or {}).get("rows")
+            return Dimension(SPECS[name], stored, stored.count() if rows is None else rows, dim_paths[name])
 
         dims = {d.spec.name: d for d in run_concurrently([lambda n=s.name: reuse(n) for s in DIMENSIONS])}
     else:
         step("dimensions")
         dims = build_dimensions(cleaned, root)
-        for p in dim_paths.values():
-            finish(p)
+        for name, p in dim_paths.items():
+            finish(p, dims[name].rows)
 
     fact_path = zone_path(root, LOAD, FACT_NAME)
     paths[FACT_NAME] = fact_path
