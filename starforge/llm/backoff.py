@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm import blocks as B
 from starforge.llm.ngrams import NOTHING, PIECE_BYTES, pair_keys, sum_by_document, tokens
-from starforge.llm.words import pack, pieces, split_words, unpack
+from starforge.llm.words import pack, pieces, unpack
 from starforge.sources.storage import freeze, read_source, scratch_path
 
 LEAST_PAIR = 2
@@ -74,13 +74,13 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
     def count_words(batches):
         for batch in batches:
             for part in pieces(batch, text_col, PIECE_BYTES):
-                keys, n = np.unique(tokens(split_words(part[text_col], lower=True))[0], return_counts=True)
+                keys, n = np.unique(tokens(part, text_col)[0], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
     def send_pairs(batches):
         for batch in batches:
             for part in pieces(batch, text_col, PIECE_BYTES):
-                keys, _, first = tokens(split_words(part[text_col], lower=True))
+                keys, _, first = tokens(part, text_col)
                 follows = np.ones(len(keys), bool)
                 follows[first[:-1]] = False
                 at = np.flatnonzero(follows)
@@ -88,7 +88,8 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
                 order, cuts = B.shard_order(pairs, shards)
                 at, n, rows = at[one[order]], n[order].astype(np.uint32), []
                 for shard in np.flatnonzero(np.diff(cuts)):
-                    mine = slice(cuts[shard], cuts[shard + 1])
+                    # Pairs of the same history side by side compress well.
+                    mine = cuts[shard] + np.argsort(keys[at[cuts[shard] : cuts[shard + 1]] - 1])
                     rows.append((int(shard), pack(keys[at[mine] - 1], _WIDTH), pack(keys[at[mine]], _WIDTH), n[mine].tobytes()))
                 if rows:
                     columns = zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)

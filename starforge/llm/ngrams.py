@@ -16,12 +16,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starforge.llm import blocks as B
-from starforge.llm.words import Words, mix, pack, pieces, split_words, unpack
+from starforge.llm.words import mix, pack, pieces, split_words, unpack
 
 END = np.uint64(1)
 # The history of a word looked up by itself.
 NOTHING = np.array([0x5851F42D4C957F2D], np.uint64)
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 8 << 20
 # Bytes of a hash sent to a shard, which holds few enough n-grams for 40 bits.
 _WIDTH = 5
 _SUMS = 3
@@ -32,13 +32,17 @@ def word_keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(16)) | np.uint64(2)
 
 
-def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tokens(batch: pa.RecordBatch | pa.Table, text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the texts' tokens, an end after each text; each token's text; each text's first token."""
-    texts = len(words.counts)
-    keys = np.full(len(words.hashes) + texts, END, np.uint64)
-    keys[np.arange(len(words.hashes)) + words.text_of()] = word_keys(words.hashes)
-    first = words.first + np.arange(texts + 1)
-    return keys, np.repeat(np.arange(texts), np.diff(first)), first
+    keys, counts = [], []
+    for part in pieces(batch, text_col):
+        words = split_words(part[text_col], lower=True)
+        own = np.full(len(words.hashes) + part.num_rows, END, np.uint64)
+        own[np.arange(len(words.hashes)) + words.text_of()] = word_keys(words.hashes)
+        keys.append(own)
+        counts.append(words.counts + 1)
+    counts = np.concatenate([np.zeros(1, np.int64), *counts])
+    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.repeat(np.arange(batch.num_rows, dtype=np.int32), counts[1:]), np.cumsum(counts)
 
 
 def pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -51,44 +55,36 @@ def sum_by_document(
     entries: DataFrame,
     size: int,
     local: dict[str, np.ndarray],
-    vocabulary: np.ndarray | None = None,
-    maybe: np.ndarray | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    read=tokens,
 ) -> DataFrame:
     """Sum the entries of every word and word pair of each document.
 
     entries: rows (key bigint, value double, base double, known double), one per
     word or pair. size: bytes of text in docs. local: sorted `key` and `sums`
     (n x 3) of frequent entries, answered without a lookup; their number must
-    have a fixed bound. vocabulary: sorted keys, if words outside count as one
-    unknown word. maybe: bit table of pair keys, if pairs that aren't set can be
-    skipped. Returns the id, n_tokens, value, base and known per row of docs.
+    have a fixed bound. read: turns a batch into tokens, as `tokens` does.
+    Returns the id, n_tokens, value, base and known per row of docs.
     """
     _, shards = B.layout(size)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((local["key"], local["sums"], vocabulary, maybe))
+    shared = context.broadcast((local["key"], local["sums"]))
     asked = pa.schema([("shard", pa.int32()), ("piece", pa.int64()), ("texts", pa.binary()), ("keys", pa.binary()), ("ids", pa.binary()), ("sums", pa.binary())])
 
     def ask(batches):
-        frequent, frequent_sums, known_words, bits = shared.value
+        frequent, frequent_sums = shared.value
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in pieces(batch, text_col, PIECE_BYTES):
                 number += 1
-                keys, text, first = tokens(split_words(part[text_col], lower=True))
-                if known_words is not None:
-                    keys = np.where(_position(known_words, keys) >= 0, keys, np.uint64(0))
+                keys, text, first = read(part, text_col)
                 follows = np.ones(len(keys), bool)
                 follows[first[:-1]] = False
                 at = np.flatnonzero(follows)
                 pairs, pair_text = pair_keys(keys[at - 1], keys[at]), text[at]
-                if bits is not None:
-                    slot = pairs % np.uint64(len(bits) * 8)
-                    there = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    pairs, pair_text = pairs[there], pair_text[there]
                 everything, owner = np.concatenate([pair_keys(NOTHING, keys), pairs]), np.concatenate([text, pair_text])
-                at = _position(frequent, everything)
+                at = position(frequent, everything)
                 found = at >= 0
                 sums = np.stack([np.bincount(owner[found], frequent_sums[at[found], i], part.num_rows) for i in range(_SUMS)], 1)
                 rows = [(number % shards, number, None, None, np.stack([B.id_values(part[id_col]), np.diff(first)]).tobytes(), sums.tobytes())]
@@ -111,7 +107,7 @@ def sum_by_document(
                 out.append(sums)
                 continue
             counts = np.frombuffer(texts, np.uint32)
-            owner, at = np.repeat(np.arange(len(counts)), counts), _position(keys, unpack(mine, _WIDTH))
+            owner, at = np.repeat(np.arange(len(counts)), counts), position(keys, unpack(mine, _WIDTH))
             found = at >= 0
             out.append(np.stack([np.bincount(owner[found], values[at[found], i], len(counts)) for i in range(_SUMS)], 1).tobytes())
         return pa.table({"piece": asking["piece"], "ids": asking["ids"], "sums": pa.array(out, pa.binary())})
@@ -142,7 +138,7 @@ def _by_text(owner: np.ndarray, a: int, b: int, keys: np.ndarray) -> np.ndarray:
     return owner[a:b][order]
 
 
-def _position(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def position(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key is in a sorted table, or -1."""
     if not len(table):
         return np.full(len(keys), -1)
