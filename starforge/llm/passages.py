@@ -139,3 +139,9 @@ def kept_words_digest(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_source(spark, folder, "documents").select("doc_id", "text")
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), WORD_GAP, " "), F.lit(" "))
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """`docs` without passages that an earlier document holds; documents with no other words go."""
+    cut = remove_repeated_passages(docs)
+    return cut.where("n_removed = 0 or n_removed < n_words").select(docs.columns)
