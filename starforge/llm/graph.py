@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,18 @@ def components(links: DataFrame) -> DataFrame:
         after = freeze(small.select("e.*").where("u < v").distinct(), "links")
         release(near)
         near, before = after, size
+
+
+def forest(linked: np.ndarray) -> np.ndarray:
+    """Index pairs that connect what a symmetric matrix of links connects, without cycles."""
+    apart, out = np.ones(len(linked), bool), [np.zeros((0, 2), np.int64)]
+    for root in range(len(linked)):
+        waiting = [root] if apart[root] else []
+        apart[root] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(linked[at] & apart)
+            apart[reached] = False
+            waiting += reached.tolist()
+            out.append(np.stack([np.full(len(reached), at), reached], 1))
+    return np.concatenate(out)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ def _without(block: pa.Table, text_col: str, words, gone: np.ndarray) -> pa.Tabl
     keep = np.cumsum(change[:-1], dtype=np.int8) == 0
     sizes = np.concatenate([[0], np.cumsum(keep)])[words.bounds]
     texts = pa.LargeStringArray.from_buffers(len(block), pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(words.data[keep].tobytes())).cast(pa.string())
-    texts = pa.compute.if_else(pa.compute.is_null(block[text_col]), pa.scalar(None, pa.string()), texts)
+    texts = pc.if_else(pc.is_null(block[text_col]), pa.scalar(None, pa.string()), texts)
 
     edge = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
     begin, end = edge[::2], edge[1::2]
