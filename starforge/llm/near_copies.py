@@ -8,9 +8,9 @@ compare. A pair at the threshold shares a token with that very probability, so i
 meets in nearly every tree, while unlike documents part at once. Within a node,
 short sketches rule out most pairs; the others are confirmed on the full sets.
 
-Only links between classes matter, so a node first offers the best link of each
-document to the ones before it. When those are confirmed, all remaining pairs
-between documents that are still apart are offered as well.
+Only links between classes matter, so a node first offers the strongest links that
+hold its documents together. When those are confirmed, the documents that still
+have a likely partner in another class are compared in their nodes, all with all.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.blocks import id_values
-from starforge.llm.graph import components
+from starforge.llm.graph import components, forest
 from starforge.llm.words import mix, pack, pieces, span_hashes, split_words, unpack
 from starforge.sources.storage import freeze, read_source
 
@@ -116,32 +116,75 @@ def small_nodes(sets: DataFrame) -> DataFrame:
     return out
 
 
-def _offers(nodes: DataFrame, least: int, best_only: bool) -> DataFrame:
-    """Pairs (a, b) of a node whose sketches agree in `least` places; nodes may carry `class`, and then only pairs between classes."""
+def _in_groups(nodes: DataFrame, run, schema: str) -> DataFrame:
+    """Apply `run` to groups of whole nodes, each sorted by node and id."""
     groups = max(1, math.ceil(nodes.count() / GROUP))
 
-    def run(group: pa.Table) -> pa.Table:
+    def sort_and_run(group: pa.Table) -> pa.Table:
         group = group.sort_by([("node", "ascending"), ("id", "ascending")])
-        node, ids, own = np.asarray(group["node"]), np.asarray(group["id"]), np.asarray(group["class"])
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        node = np.asarray(group["node"])
         begins = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-        sizes, found = np.diff(np.append(begins, len(node))), [np.zeros((0, 2), np.int64)]
-        few = sizes <= 8
-        small = np.repeat(few, sizes)
-        for step in range(1, 8):
-            at = np.flatnonzero(small[:-step] & (node[step:] == node[:-step]) & (own[step:] != own[:-step])) if len(node) > step else np.zeros(0, np.int64)
-            at = at[(sketch[at] == sketch[at + step]).sum(1) >= least]
-            found.append(np.stack([ids[at], ids[at + step]], 1))
-        for a, m in zip(begins[~few], sizes[~few], strict=True):
-            mine, names, kind = sketch[a : a + m], ids[a : a + m], own[a : a + m]
-            found.append(_best_links(mine, names, least) if best_only else _all_links(mine, names, kind, least))
-        pairs = np.unique(np.concatenate(found), axis=0)
+        return run(group, node, np.asarray(group["id"]), begins, np.diff(np.append(begins, len(node))))
+
+    return nodes.withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups))).groupBy("group").applyInArrow(sort_and_run, schema)
+
+
+def _sketches_of(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+
+
+def _best_pairs(nodes: DataFrame, least: int) -> DataFrame:
+    """Pairs (a, b) that link each node's documents by their strongest agreements, in `least` places or more."""
+
+    def run(group, node, ids, begins, sizes):
+        sketch = _sketches_of(group)
+        pairs = [_best_links(sketch[a : a + m], ids[a : a + m], least) for a, m in zip(begins, sizes, strict=True)]
+        pairs = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return _in_groups(nodes, run, "a bigint, b bigint").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _still_apart(nodes: DataFrame, least: int) -> DataFrame:
+    """Rows (node, id) of documents that agree in `least` places with one of another `class` in the node."""
+
+    def run(group, node, ids, begins, sizes):
+        sketch, own, marked = _sketches_of(group), np.asarray(group["class"]), np.zeros(len(ids), bool)
+        for a, m in zip(begins, sizes, strict=True):
+            part, kind = sketch[a : a + m], own[a : a + m]
+            if (kind != kind[0]).any():
+                for i in range(m):
+                    marked[a + i] = ((part[kind != kind[i]] == part[i]).sum(1) >= least).any()
+        return pa.table({"node": node[marked], "id": ids[marked]})
+
+    return _in_groups(nodes, run, "node bigint, id bigint")
+
+
+def _compared(nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that hold each node's overlapping documents together, from comparing all their sets."""
+
+    def run(group, node, ids, begins, sizes):
+        keys, found = group["keys"].to_pylist(), []
+        for a, m in zip(begins, sizes, strict=True):
+            sets = [unpack(x, _WIDTH) for x in keys[a : a + m]]
+            size = np.array([len(x) for x in sets])
+            _, column, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            row, use = np.repeat(np.arange(m), size), shared[column] > 1
+            row, column = row[use], np.unique(column[use], return_inverse=True)[1]
+            common = np.zeros((m, m), np.float32)
+            order = np.argsort(column, kind="stable")
+            row, column = row[order], column[order]
+            for low in range(0, int(column.max(initial=-1)) + 1, 2048):
+                x, y = np.searchsorted(column, (low, low + 2048))
+                there = np.zeros((m, 2048), np.float32)
+                there[row[x:y], column[x:y] - low] = 1
+                common += there @ there.T
+            linked = 100 * common >= percent * (size[:, None] + size - common)
+            found.append(ids[a + forest(linked)])
+        pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    if "class" not in nodes.columns:
-        nodes = nodes.withColumn("class", F.col("id"))
-    grouped = nodes.withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups)))
-    return grouped.groupBy("group").applyInArrow(run, "a bigint, b bigint").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _in_groups(nodes, run, "a bigint, b bigint")
 
 
 def _best_links(sketch: np.ndarray, ids: np.ndarray, least: int) -> np.ndarray:
@@ -159,17 +202,6 @@ def _best_links(sketch: np.ndarray, ids: np.ndarray, least: int) -> np.ndarray:
     return np.array(out, np.int64).reshape(-1, 2)
 
 
-def _all_links(sketch: np.ndarray, ids: np.ndarray, own: np.ndarray, least: int) -> np.ndarray:
-    out = [np.zeros((0, 2), np.int64)]
-    if (own == own[0]).all():
-        return out[0]
-    for i in range(len(ids) - 1):
-        other = i + 1 + np.flatnonzero(own[i + 1 :] != own[i])
-        other = other[(sketch[other] == sketch[i]).sum(1) >= least]
-        out.append(np.stack([np.full(len(other), ids[i]), ids[other]], 1))
-    return np.concatenate(out)
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets overlap enough."""
 
@@ -214,15 +246,15 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     nodes = freeze(small_nodes(same.select("s.*")), "leaves")
     share = percent / 100
     least = math.ceil(SKETCH * (share - MARGIN * math.sqrt(share * (1 - share) / SKETCH)))
-    first = freeze(_offers(nodes, least, True), "offers")
+    first = freeze(_best_pairs(nodes, least), "offers")
     # Every document that agrees with another one in some node is in one of the first pairs.
     met = freeze(first.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "met")
     sets = freeze(docs.select(id_col, text_col).join(met.withColumnRenamed("id", id_col), id_col, "left_semi").mapInArrow(full_sets, "id bigint, keys binary").dropDuplicates(["id"]), "sets")
     links = freeze(_confirmed(first, sets, percent), "confirmed")
     classes = components(links)
     apart = nodes.join(met, "id", "left_semi").join(classes, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
-    second = _offers(freeze(apart, "apart"), least, False).join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(freeze(_confirmed(second, sets, percent), "confirmed"))
+    crowd = _still_apart(freeze(apart, "apart"), least)
+    links = links.unionByName(freeze(_compared(freeze(crowd.join(sets, "id"), "crowd"), percent), "confirmed"))
     classes = freeze(components(links), "components")
 
     named = same.select("n", "digest", F.col("s.id").alias("id")).join(classes, "id", "left").select("n", "digest", F.coalesce("component", "id").alias("component"))
