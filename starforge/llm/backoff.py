@@ -15,13 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starforge.llm import blocks as B
-from starforge.llm.ngrams import NOTHING, PIECE_BYTES, pair_keys, sum_by_document, tokens
+from starforge.llm.ngrams import NOTHING, pair_keys, sum_by_document, tokens
 from starforge.llm.words import pack, pieces, unpack
 from starforge.sources.storage import freeze, read_source, scratch_path
 
 LEAST_PAIR = 2
+# Text that is counted together before the counts are sent on.
+COUNTED_BYTES = 8 << 20
 DISCOUNTED = 5
 # Words that make up at least this share of all tokens are sent to every task; there are at most 1 / share of them.
 FREQUENT = 1 / 20_000
@@ -73,13 +76,13 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
 
     def count_words(batches):
         for batch in batches:
-            for part in pieces(batch, text_col, PIECE_BYTES):
+            for part in pieces(batch, text_col, COUNTED_BYTES):
                 keys, n = np.unique(tokens(part, text_col)[0], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
     def send_pairs(batches):
         for batch in batches:
-            for part in pieces(batch, text_col, PIECE_BYTES):
+            for part in pieces(batch, text_col, COUNTED_BYTES):
                 keys, _, first = tokens(part, text_col)
                 follows = np.ones(len(keys), bool)
                 follows[first[:-1]] = False
@@ -147,7 +150,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
     return Backoff(path, total, distinct, float(np.log10(unknown)), float(np.log10(0.5 / base)))
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def _pair_key(history, word):
     import pandas as pd
 

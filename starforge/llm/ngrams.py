@@ -21,7 +21,7 @@ from starforge.llm.words import mix, pack, pieces, split_words, unpack
 END = np.uint64(1)
 # The history of a word looked up by itself.
 NOTHING = np.array([0x5851F42D4C957F2D], np.uint64)
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 3 << 20
 # Bytes of a hash sent to a shard, which holds few enough n-grams for 40 bits.
 _WIDTH = 5
 _SUMS = 3

@@ -31,7 +31,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
     have = _POWERS.get(base)
     if have is None or len(have) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
+        size = -(-n // (1 << 18)) << 18
         have = np.full(size, base, np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
@@ -115,7 +115,7 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Word
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), span_hashes(_CODES[data], starts, ends))
 
 
-def pieces(batch: pa.RecordBatch | pa.Table, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
+def pieces(batch: pa.RecordBatch | pa.Table, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
     """Cut a batch into runs of rows with about `most_bytes` of text each, whole texts only."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
     run = np.cumsum(sizes) // most_bytes
