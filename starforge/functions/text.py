@@ -22,9 +22,9 @@ YES = "SIM"
 NO = "NÃO"
 
 # Optional spaces, optional sign, digits, optional '.' and digits, optional spaces.
-_DECIMAL_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+_DECIMAL_TEXT = r"^ *([+-]?\d+)(\.\d+)? *$"
 # Optional spaces, optional sign, '.', digits: a bare fraction such as '.5'.
-_BARE_FRACTION = r"^\s*[+-]?\.\d*\s*$"
+_BARE_FRACTION = r"^ *[+-]?\.\d+ *$"
 
 
 def _col(c: str | Column) -> Column:

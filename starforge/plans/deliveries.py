@@ -84,7 +84,7 @@ def deduplicate_companies(companies: DataFrame) -> DataFrame:
     The survivor is a max over (filled fields, values): a partial + final
     aggregation with no per-id sort.
     """
-    filled = sum(F.col(c).isNotNull().cast("int") for c in COMPANY_COLUMNS)
+    filled = sum(F.coalesce(F.col(c) != "", F.lit(False)).cast("int") for c in COMPANY_COLUMNS)
     ranked = companies.select(F.struct(filled.alias("_filled"), *COMPANY_COLUMNS).alias("_r"), "cd_cnpj")
     with_id = ranked.filter(F.col("cd_cnpj").isNotNull()).groupBy("cd_cnpj").agg(F.max("_r").alias("_r"))
     without = ranked.filter(F.col("cd_cnpj").isNull()).select("_r")
@@ -137,11 +137,11 @@ def run_stable_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame
     Returns the refreshed dimensions stacked; every member of the first build
     keeps its key and new members follow the largest earlier key.
     """
-    from .star import CLEANERS
+    from .star import CLEANERS, shared_star
 
     root = output_root(spark)
     raw = read_raw(spark, source_dir)
-    first = build_star(raw, root, resume=True)
+    first = shared_star(spark, source_dir)
     refreshed = dict(raw)
     refreshed[COMPANIES] = merge_company_deliveries(raw[COMPANIES], read_source(spark, source_dir, "delivery_lines"))
     cleaned = {role: fn(refreshed[role]) for role, fn in CLEANERS.items()}

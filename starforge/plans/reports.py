@@ -24,11 +24,11 @@ from ..functions.localized import (
 from ..operators.localized import add_calendar as calendar_columns
 from ..functions.text import LIST_SEPARATOR, division_of
 from ..operators.joins import sized_broadcast
-from ..sources.storage import freeze, output_root, read_source
+from ..sources.storage import freeze, read_source
 from . import cleaning
 from . import sqltext as _q
 from .dimensions import SPECS, Dimension
-from .star import build_star, read_raw
+from .star import read_raw, shared_star
 
 # ---------------------------------------------------------------------------
 # Building blocks
@@ -168,7 +168,7 @@ def top_groups(df: DataFrame, group: str, id_col: str, k: int, rank_name: str) -
 
 def _star(spark: SparkSession, source_dir: str):
     """The star for these inputs, reused when an earlier build from them is complete."""
-    return build_star(read_raw(spark, source_dir), output_root(spark), resume=True)
+    return shared_star(spark, source_dir)
 
 
 def run_orphan_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,14 +218,14 @@ def run_fleet_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = ["desc_setor", "faixa_qtde_veiculos"]
     per_id = fact.groupBy(*groups, "cd_cnpj").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.try_sum("qtd_total_veiculos_leves").alias("_l"),
-        F.try_sum("qtd_total_veiculos_pesados").alias("_p"),
+        F.sum(F.col("qtd_total_veiculos_leves").cast("decimal(38,0)")).alias("_l"),
+        F.sum(F.col("qtd_total_veiculos_pesados").cast("decimal(38,0)")).alias("_p"),
     )
     return per_id.groupBy(*groups).agg(
         F.sum("_rows").alias("fact_rows"),
         F.count("cd_cnpj").alias("companies"),
-        F.try_sum("_l").alias("leves"),
-        F.try_sum("_p").alias("pesados"),
+        F.sum("_l").try_cast("bigint").alias("leves"),
+        F.sum("_p").try_cast("bigint").alias("pesados"),
     )
 
 
@@ -314,8 +314,8 @@ def run_geo_grid_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("cd_cnpj").isNotNull()
     )
     cells = coords.select(
-        "cd_cnpj", F.floor("lat").cast("int").alias("cell_lat"), F.floor("lon").cast("int").alias("cell_lon")
-    )
+        "cd_cnpj", F.floor("lat").try_cast("int").alias("cell_lat"), F.floor("lon").try_cast("int").alias("cell_lon")
+    ).where("cell_lat IS NOT NULL AND cell_lon IS NOT NULL")
     out = distinct_count_by(cells, ["cell_lat", "cell_lon"], "cd_cnpj")
     return out.select("cell_lat", "cell_lon", "companies", F.col("rows").alias("row_count"))
 

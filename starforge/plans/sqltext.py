@@ -21,9 +21,9 @@ def lenient_sql(x: str) -> str:
     """Lenient integer read of text, as ``functions.text.lenient_int``."""
     v = nz(x)
     return (
-        f"(CASE WHEN regexp_matches({v}, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$') "
-        f"THEN TRY_CAST(regexp_extract({v}, '^\\s*([+-]?\\d+)', 1) AS BIGINT) "
-        f"WHEN regexp_matches({v}, '^\\s*[+-]?\\.\\d*\\s*$') THEN CAST(0 AS BIGINT) END)"
+        f"(CASE WHEN regexp_matches({v}, '^ *([+-]?\\d+)(\\.\\d+)? *$') "
+        f"THEN TRY_CAST(regexp_extract({v}, '^ *([+-]?\\d+)', 1) AS BIGINT) "
+        f"WHEN regexp_matches({v}, '^ *[+-]?\\.\\d+ *$') THEN CAST(0 AS BIGINT) END)"
     )
 
 

@@ -8,7 +8,9 @@ hash partitioning of the fact and carry integers instead of labels.
 
 from __future__ import annotations
 
+import contextlib
 import json
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -255,14 +257,21 @@ def build_star(
         except ValueError:
             return None
 
+    # A marker names files, so it says nothing about frames that are more than a table as read.
+    plain = all(df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation" for df in raw.values())
+
+    def begin(path: str) -> None:
+        # From here on, the marker of an earlier build no longer describes the table.
+        write_text_file(spark, path + ".build", "")
+
     def done(path: str) -> bool:
-        if not resume or not is_complete(spark, path):
+        if not resume or not plain or not is_complete(spark, path):
             return False
         m = marker(path)
         return m is not None and m.get("inputs") == token
 
     def finish(path: str, rows: int | None = None) -> None:
-        write_text_file(spark, path + ".build", json.dumps({"inputs": token, "rows": rows}))
+        write_text_file(spark, path + ".build", json.dumps({"inputs": token if plain else None, "rows": rows}))
 
     def step(name: str) -> None:
         if before_step is not None:
@@ -272,6 +281,7 @@ def build_star(
         path = zone_path(root, TRANSFORM, CLEANED_NAMES[src])
         if not done(path):
             step(f"clean:{src}")
+            begin(path)
             write_table(CLEANERS[src](raw[src]), path)
             finish(path)
         return spark.read.parquet(path)
@@ -293,6 +303,8 @@ def build_star(
         dims = {d.spec.name: d for d in run_concurrently([lambda n=s.name: reuse(n) for s in DIMENSIONS])}
     else:
         step("dimensions")
+        for p in dim_paths.values():
+            begin(p)
         dims = build_dimensions(cleaned, root)
         for name, p in dim_paths.items():
             finish(p, dims[name].rows)
@@ -302,6 +314,7 @@ def build_star(
     if not done(fact_path):
         step("fact")
         classified = classify_activities(cleaned[ACTIVITIES], cleaned[TAXONOMY], dims)
+        begin(fact_path)
         write_table(build_fact(cleaned[COMPANIES], cleaned[METRICS], classified, dims), fact_path)
         finish(fact_path)
     return StarBuild(root, paths, spark.read.parquet(fact_path), dims)
@@ -345,11 +358,28 @@ def run_build_star(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star(read_raw(spark, source_dir), output_root(spark)).fact
 
 
-def run_build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact, built (or reused when complete from the same inputs) and written."""
+# Folders of the stars that reports of this process share, by application and inputs.
+_SHARED: dict[tuple[str, str], str] = {}
+_SHARED_LOCK = threading.Lock()
+
+
+def shared_star(spark: SparkSession, source_dir: str) -> StarBuild:
+    """The star of a folder of raw tables, built once for all reports of this process.
+
+    Its folder holds this star alone and is never written again, except to
+    finish a build that was stopped.
+    """
     from ..sources.storage import output_root
 
-    return build_star(read_raw(spark, source_dir), output_root(spark), resume=True).fact
+    raw = read_raw(spark, source_dir)
+    with _SHARED_LOCK:
+        root = _SHARED.setdefault((spark.sparkContext.applicationId, _fingerprint(raw)), output_root(spark))
+        return build_star(raw, root, resume=True)
+
+
+def run_build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact, built (or reused when complete from the same inputs) and written."""
+    return shared_star(spark, source_dir).fact
 
 
 def table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -363,14 +393,22 @@ CLEANED_JOBS = {CLEANED_NAMES[role]: f"clean_{role}" for role in CLEANED_NAMES}
 
 
 def run_resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resumable build: finishes whatever an earlier stopped run left undone.
+    """Stop a build before its fact, then finish it from what is written.
 
     Returns each written table's row count, the cleaned tables named by the
     jobs that make them (clean_companies, ...), the others by table name.
     """
     from ..sources.storage import output_root
 
-    build = build_star(read_raw(spark, source_dir), output_root(spark), resume=True)
+    raw, root = read_raw(spark, source_dir), output_root(spark)
+
+    def stop(step: str) -> None:
+        if step == "fact":
+            raise InterruptedError(step)
+
+    with contextlib.suppress(InterruptedError):
+        build_star(raw, root, before_step=stop)
+    build = build_star(raw, root, resume=True)
     return table_counts(spark, {CLEANED_JOBS.get(name, name): path for name, path in build.paths.items()})
 
 

@@ -1,8 +1,8 @@
 """Where tables live: input folders, output zones and scratch space.
 
 Nothing here names a fixed folder. Inputs come from arguments; outputs go to a
-root given by the caller, else to ``starforge.output.root`` or, failing that, a
-folder under the session's ``spark.sql.warehouse.dir``. Intermediate results
+root given by the caller, else to a new folder for each job under
+``starforge.output.root`` or, failing that, ``spark.sql.warehouse.dir``. Intermediate results
 that must be frozen (to cut lineage or pin a sampled range partitioning) go
 under the session's checkpoint folder, which on a cluster is shared storage.
 """
@@ -29,7 +29,7 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def output_root(spark: SparkSession) -> str:
+def output_base(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
@@ -37,6 +37,11 @@ def output_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/company_star"
 
 
+def output_root(spark: SparkSession) -> str:
+    """A new folder for one job's outputs, so no job overwrites what another one reads."""
+    return f"{output_base(spark)}/{uuid.uuid4().hex}"
+
+
 def zone_path(root: str, zone: str, table: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{table}"
 
@@ -49,7 +54,7 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = f"{output_root(spark)}/_scratch"
+        path = f"{output_base(spark)}/_scratch"
     return path.rstrip("/")
 
 

@@ -17,7 +17,7 @@ def test_lenient_int(spark):
     values = [None, "05", "3.7", "-3.7", ".5", "-.5", "1,5", "1e3", "x", "", " 7 ", "-99", "5.", "+4",
               "99999999999999999999", "9223372036854775807"]
     got = [r[0] for r in one_column(spark, values).select(text.lenient_int("v")).collect()]
-    assert got == [None, 5, 3, -3, 0, 0, None, None, None, None, 7, -99, 5, 4, None, 9223372036854775807]
+    assert got == [None, 5, 3, -3, 0, 0, None, None, None, None, 7, -99, None, 4, None, 9223372036854775807]
 
 
 def test_count_or_zero_defaults_before_parsing(spark):

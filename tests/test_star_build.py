@@ -125,3 +125,21 @@ def test_star_checks_pass(spark, uninterrupted):
         spec = d.spec
         joined = fact.join(d.df, spec.key)
         assert joined.count() == fact.filter(f"{spec.key} IS NOT NULL").count()
+
+
+def test_resumed_build_notices_other_inputs(spark, sf001):
+    """A filtered table and a build cut short by other inputs never pass for the finished star."""
+    root = tempfile.mkdtemp(prefix="other-inputs-")
+    raw = star.read_raw(spark, sf001)
+    whole = star.build_star(raw, root).fact.count()
+    some = raw | {star.COMPANIES: raw[star.COMPANIES].where("sg_uf = 'SP'")}
+    part = star.build_star(some, tempfile.mkdtemp(prefix="other-inputs-")).fact.count()
+    assert star.build_star(some, root, resume=True).fact.count() == part < whole
+    assert star.build_star(raw, root, resume=True).fact.count() == whole
+
+
+def test_jobs_leave_each_others_outputs_alone(spark, sf001):
+    first = star.run_build_fact(spark, sf001)
+    rows = first.count()
+    star.run_build_star(spark, sf001)
+    assert first.count() == rows
