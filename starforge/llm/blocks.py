@@ -11,12 +11,24 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK = "__block"
-BLOCK_BYTES = 4 << 20
-BLOCKS_PER_SHARD = 4
+BLOCK_BYTES = 2 << 20
+BLOCKS_PER_SHARD = 8
+BATCH_ROWS = 1_000
+
+
+def hold_batches_small(spark: SparkSession) -> None:
+    """Send whole texts to Python in batches of at most 1,000, where the session allows more.
+
+    Batches are counted in rows, and a task holds several copies of one while it
+    is handed over.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
 
 
 def text_size(docs: DataFrame, text_col: str) -> int:

@@ -144,5 +144,6 @@ def kept_words_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """`docs` without passages that an earlier document holds; documents with no other words go."""
+    B.hold_batches_small(spark)
     cut = remove_repeated_passages(docs)
     return cut.where("n_removed = 0 or n_removed < n_words").select(docs.columns)
