@@ -25,7 +25,7 @@ from starforge.llm.words import Words, pieces, split_words
 from starforge.sources.storage import read_source
 
 # Labelled documents of each kind to learn from, at most, and the longest text among them in bytes.
-FIT_DOCUMENTS = 2_000
+FIT_DOCUMENTS = 1_500
 FIT_BYTES = 100_000
 WINDOW = 48
 STRIDE = 36
@@ -83,12 +83,24 @@ def gather(words: Words, label: np.ndarray) -> Evidence:
     keys, at = np.unique(items, return_inverse=True)
     bad, good = np.bincount(at, kinds, len(keys)), np.bincount(at, 1 - kinds, len(keys))
     often = bad + good >= 2
-    owner = np.repeat(np.arange(len(label)), np.diff(words.bounds))
-    parts, kinds = by(_parts(words.data), owner)
-    part_odds = _log_odds(np.bincount(parts, kinds, _PARTS), np.bincount(parts, 1 - kinds, _PARTS), toxic, clean)
+    held = np.zeros((2, _PARTS))
+    for a, b, kind in zip(words.bounds, words.bounds[1:], label, strict=False):
+        held[kind, np.unique(_parts(words.data[a:b]))] += 1
+    part_odds = _log_odds(held[1], held[0], toxic, clean)
     return Evidence(keys[often], _log_odds(bad[often], good[often], toxic, clean), part_odds)
 
 
+def _read(texts: list[str]) -> Words:
+    """The words of all texts, split a piece at a time to keep the work space small."""
+    parts = [split_words(p["text"], lower=True) for p in pieces(pa.table({"text": pa.array(texts, pa.string())}), "text")]
+    byte = np.cumsum([0, *(len(p.data) for p in parts)])
+    word = np.cumsum([0, *(len(p.hashes) for p in parts)])
+    moved = [np.concatenate([getattr(p, name) + b for p, b in zip(parts, byte, strict=False)]) for name in ("starts", "ends")]
+    bounds = np.concatenate([*(p.bounds[:-1] + b for p, b in zip(parts, byte, strict=False)), byte[-1:]])
+    first = np.concatenate([*(p.first[:-1] + b for p, b in zip(parts, word, strict=False)), word[-1:]])
+    return Words(np.concatenate([p.data for p in parts]), bounds, *moved, first, np.concatenate([p.hashes for p in parts]))
+
+
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts that begin at the given words: start word, length, and text of each."""
     counts = np.diff(first)
@@ -123,11 +135,11 @@ class Model:
 
 def fit(texts: list[str], label: np.ndarray, toxic_share: float) -> Model:
     """Learn from texts labelled 1 (toxic) and 0; toxic_share is their share where the model will be used."""
-    words = split_words(pa.array(texts, pa.string()), lower=True)
+    words = _read(texts)
     half = np.arange(len(texts)) % 2
     inputs = np.zeros((len(words.hashes), 4), np.float32)
     for side in (0, 1):
-        other = gather(split_words(pa.array([t for t, h in zip(texts, half, strict=True) if h != side], pa.string()), lower=True), label[half != side])
+        other = gather(_read([t for t, h in zip(texts, half, strict=True) if h != side]), label[half != side])
         mine = half[words.text_of()] == side
         inputs[mine] = other.of(words)[mine]
     start, length, text = windows(words.first)
