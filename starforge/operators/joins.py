@@ -1,11 +1,9 @@
 """Left outer equi-joins of the star: key lookups, enrichment and code hierarchies.
 
-Broadcast is used only for a side whose size is known: a table that does not
-grow with the data (the division sheet and what is built from it), or a
-dimension whose member count was measured when it was written and is below
-``BROADCAST_MAX_ROWS``. Anything else is left to the planner, where adaptive
-execution turns a small shuffle side into a broadcast at run time and splits
-skewed partitions of the large side (a hot city or the address sentinel).
+Join strategies are left to the planner, which broadcasts a side only when its
+measured size is within ``spark.sql.autoBroadcastJoinThreshold`` and splits
+skewed partitions of a shuffled side at run time. A broadcast is asked for only
+where the side is bounded by construction: the hot values of a column.
 """
 
 from __future__ import annotations
@@ -17,16 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import division_of
 
-# Largest dimension (in rows) that is broadcast to every task of a lookup.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def sized_broadcast(df: DataFrame, rows: int | None, limit: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its measured row count is within ``limit`` (default ``BROADCAST_MAX_ROWS``)."""
-    bound = BROADCAST_MAX_ROWS if limit is None else limit
-    return F.broadcast(df) if rows is not None and rows <= bound else df
-
-
 # Share of the rows above which a value counts as hot in a shuffled lookup;
 # at most 1 / HOT_SHARE values can be hot, so the hot set is safe to broadcast.
 HOT_SHARE = 0.001
@@ -38,7 +26,6 @@ def lookup_key(
     on: Mapping[str, str],
     key: str,
     null_safe: Sequence[str] = (),
-    dim_rows: int | None = None,
     out: str | None = None,
     hot: DataFrame | None = None,
 ) -> DataFrame:
@@ -48,19 +35,19 @@ def lookup_key(
     gives a NULL key, except for left columns listed in ``null_safe``, where
     NULL matches NULL. Dimension members are distinct, so no row multiplies.
 
-    A dimension too large to broadcast is joined by shuffle. When ``hot``
-    lists the values that hold many rows (one column, a bounded set, as
-    ``hot_values`` gives), those rows take their keys from a broadcast of the
-    hot members instead, and only the other rows meet the shuffle, so no
-    single task receives a hot value's rows.
+    For a dimension that grows with the data, pass as ``hot`` the values that
+    hold many rows (one column, a bounded set, as ``hot_values`` gives). Those
+    rows take their keys from a broadcast of the hot members, and only the
+    other rows meet the shuffle, so no single task receives a hot value's
+    rows. This form takes one column, matched by plain equality.
     """
     out = out or key
-    broadcastable = dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS
-    if hot is not None and not broadcastable and len(on) == 1 and not null_safe:
+    if hot is not None:
+        if len(on) != 1 or null_safe:
+            raise ValueError("hot values need a lookup by one column without NULL matching")
         return _split_lookup(df, dim, next(iter(on.items())), key, out, hot)
     names = {lc: f"_lk{i}" for i, lc in enumerate(on)}
     right = dim.select(F.col(key).alias("_lk_key"), *[F.col(dc).alias(names[lc]) for lc, dc in on.items()])
-    right = sized_broadcast(right, dim_rows)
     cond = None
     for lc in on:
         c = df[lc].eqNullSafe(right[names[lc]]) if lc in null_safe else df[lc] == right[names[lc]]
@@ -73,16 +60,18 @@ def lookup_key(
 _NO_MATCH = "\u0000"
 
 
-def spread_null_key(c: str | Column) -> Column:
-    """A text join key whose NULLs become unique keys that match nothing.
+def spread_null_key(c: str | Column, row: Sequence[str]) -> Column:
+    """A text join key whose NULLs become stand-ins that match nothing.
 
     A NULL key never matches in an equi-join, but hashing sends every NULL to
     the same shuffle partition; when one third of a table has no id, that one
-    task gets a third of the rows. Unique stand-ins spread those rows evenly
-    and still find no partner, so the join's result is unchanged.
+    task gets a third of the rows. Stand-ins spread those rows and still find
+    no partner, so the join's result is unchanged. Each is a hash of the row's
+    own values (the columns ``row``), so a task that runs again after a lost
+    executor sends its rows where the first run sent them.
     """
     key = F.col(c) if isinstance(c, str) else c
-    stand_in = F.concat(F.lit(_NO_MATCH), F.monotonically_increasing_id().cast("string"))
+    stand_in = F.concat(F.lit(_NO_MATCH), F.xxhash64(*row).cast("string"))
     return F.coalesce(key.cast("string"), stand_in)
 
 
@@ -94,7 +83,7 @@ def enrich(df: DataFrame, other: DataFrame, left_on: str, right_on: str, cols: S
     partitions); left rows without an id are spread instead of piling up.
     """
     cols = list(cols) if cols is not None else [c for c in other.columns if c != right_on]
-    left = df.withColumn("_en_key", spread_null_key(left_on))
+    left = df.withColumn("_en_key", spread_null_key(left_on, df.columns))
     right = other.select(F.col(right_on).alias("_en_id"), *cols).filter(F.col("_en_id").isNotNull())
     joined = left.join(right, left["_en_key"] == right["_en_id"], "left")
     return joined.select(*[left[c] for c in df.columns], *[right[c] for c in cols])
@@ -130,8 +119,7 @@ def prefix_join(
         raise ValueError(f"unknown match mode {match!r}")
     left = df.withColumn("_pj_probe", probe)
     right = lookup.select(right_key.alias("_pj_key"), *cols)
-    # The parent level is a fixed code list (at most 10**n rows), so it is broadcast.
-    joined = left.join(F.broadcast(right), left["_pj_probe"] == right["_pj_key"], "left")
+    joined = left.join(right, left["_pj_probe"] == right["_pj_key"], "left")
     return joined.select(*[left[c] for c in df.columns], *[right[c] for c in cols])
 
 
@@ -160,8 +148,8 @@ def _split_lookup(df: DataFrame, dim: DataFrame, pair: tuple[str, str], key: str
         F.col(key).alias("_hk"), F.col(dim_col).alias("_hval")
     )
     first = df.join(F.broadcast(hot_members), df[left_col] == F.col("_hval"), "left")
-    # Hot rows (already keyed) and NULLs get unique stand-ins that match nothing and spread evenly.
-    probe = spread_null_key(F.when(F.col("_hk").isNull(), F.col(left_col)))
+    # Hot rows (already keyed) and NULLs get stand-ins that match nothing and spread by their other values.
+    probe = spread_null_key(F.when(F.col("_hk").isNull(), F.col(left_col)), df.columns)
     first = first.withColumn("_probe", probe)
     rest = dim.select(F.col(key).alias("_ck"), F.col(dim_col).cast("string").alias("_cval"))
     second = first.join(rest, first["_probe"] == rest["_cval"], "left")

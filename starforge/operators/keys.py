@@ -8,9 +8,9 @@ ascending binary (code-point) order with NULL first. Two ways to number them:
 * ``assign_keys_ranged`` - range-partition and sort the members, freeze the
   result, count each partition, prefix-sum those counts and add the offset to
   each row's position inside its partition (the way ``zipWithIndex`` numbers
-  rows). No task ever holds more than one range; the only thing that reaches
-  the driver is the per-partition count table, whose size is bounded by the
-  number of partitions (times the number of groups), not by the data.
+  rows). No task ever holds more than one range; the only thing broadcast is
+  the per-partition count table, whose size is bounded by the number of
+  partitions (times the number of groups), not by the data.
 
 Both give identical keys; the ranged one also numbers several dimensions at
 once (``group``), so a whole star's dimensions cost one shuffle.
@@ -38,26 +38,13 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in cols]
 
 
-# Largest member set numbered in a single task by ``assign_keys``.
-SINGLE_TASK_MAX_MEMBERS = 1_000_000
-
-
-def assign_keys(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    key: str,
-    large: bool = False,
-    max_members: int | None = SINGLE_TASK_MAX_MEMBERS,
-) -> DataFrame:
+def assign_keys(df: DataFrame, order_by: Sequence[str | Column], key: str, grows: bool = True) -> DataFrame:
     """Dense keys 1..N over distinct members, NULL first, binary order.
 
-    ``large`` picks the ranged assignment directly. Otherwise the members are
-    counted first; a set larger than ``max_members`` is numbered by
-    ``assign_keys_ranged`` too, which gives the same keys without gathering
-    the set in one task. ``max_members=None`` skips the check for sets known
-    to be small (a fixed code list).
+    Members go through ``assign_keys_ranged`` unless the caller declares, with
+    ``grows=False``, that they are a fixed code list; those are numbered in one task.
     """
-    if large or (max_members is not None and df.count() > max_members):
+    if grows:
         return assign_keys_ranged(df, order_by, key).select(key, *df.columns)
     w = Window.orderBy(*_order(order_by))
     return df.select(F.row_number().over(w).cast("bigint").alias(key), *df.columns)
@@ -78,9 +65,9 @@ def assign_keys_ranged(
     frozen copy, so the keys are the same however often the result is read.
 
     The per-partition counts (one row per range partition and group, however
-    many members there are) are brought to the driver, prefix-summed, and
-    applied as a literal map: each member's key is its position inside its
-    partition plus the offset of that partition within its group.
+    many members there are) are prefix-summed and joined back by broadcast:
+    each member's key is its position inside its partition plus the offset of
+    that partition within its group.
     """
     groups = [group] if group else []
     order = _order([*groups, *order_by])
@@ -92,28 +79,15 @@ def assign_keys_ranged(
     stats = frozen.groupBy(*[F.col(g) for g in groups], part.alias("_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_tag").alias("_first")
     )
-    running: dict[object, int] = {}
-    shifts = []
-    for r in sorted(stats.collect(), key=lambda r: r["_part"]):
-        g = r[group] if group else None
-        offset = running.get(g, 0)
-        running[g] = offset + r["_n"]
-        # key = _tag + shift, with shift = offset - first tag of the partition + 1
-        shifts.append((_slot(group, g, r["_part"]), offset - r["_first"] + 1))
-    if not shifts:
-        return frozen.select(F.lit(None).cast("bigint").alias(key), *df.columns)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # key = _tag + shift, with shift = members of the group before the partition - its first tag + 1
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    shifts = freeze(
+        stats.select(*[F.col(g).alias("_group") for g in groups], F.col("_part").alias("_in"), shift.alias("_shift")),
+        "key-offsets",
+    )
+    match = part == F.col("_in")
     if group:
-        label = F.when(F.col(group).isNull(), F.lit("\u0002")).otherwise(F.concat(F.lit("\u0003"), F.col(group)))
-        slot = F.concat(label, F.lit("\u0001"), part.cast("string"))
-    else:
-        slot = part.cast("string")
-    table = F.create_map(*[v for k, d in shifts for v in (F.lit(k), F.lit(d).cast("bigint"))])
-    return frozen.select((F.col("_tag") + F.element_at(table, slot)).cast("bigint").alias(key), *df.columns)
-
-
-def _slot(group: str | None, value, part: int) -> str:
-    """Text key of a (group value, partition) pair; ``group`` must be a text column."""
-    if not group:
-        return str(part)
-    label = "\u0002" if value is None else "\u0003" + value
-    return f"{label}\u0001{part}"
+        match = match & frozen[group].eqNullSafe(shifts["_group"])
+    joined = frozen.join(F.broadcast(shifts), match, "inner")
+    return joined.select((F.col("_tag") + F.col("_shift")).cast("bigint").alias(key), *[frozen[c] for c in df.columns])

@@ -71,7 +71,7 @@ def merge_company_deliveries(companies: DataFrame, lines: DataFrame) -> DataFram
     delivered = latest.select("_row.*")
     # Company rows without an id are kept; spread keys stop them from piling into one task.
     ids = latest.select(F.col("cd_cnpj").alias("_d_id"))
-    probe = companies.withColumn("_c_id", spread_null_key("cd_cnpj"))
+    probe = companies.withColumn("_c_id", spread_null_key("cd_cnpj", companies.columns))
     kept = probe.join(ids, probe["_c_id"] == ids["_d_id"], "left_anti")
     kept = kept.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in COMPANY_COLUMNS])
     return kept.unionByName(delivered)

@@ -31,6 +31,8 @@ class DimensionSpec:
 
     ``label`` is (output name, source column); ``code`` optionally a second
     member column (output name, source column, 'string' or 'bigint').
+    ``grows`` marks free text whose members grow with the data; the others
+    are code lists.
     """
 
     name: str
@@ -38,13 +40,14 @@ class DimensionSpec:
     key: str
     label: tuple[str, str]
     code: tuple[str, str, str] | None = None
+    grows: bool = False
 
 
 DIMENSIONS: list[DimensionSpec] = [
     DimensionSpec("dim_uf", COMPANIES, "id_uf", ("desc_uf", "sg_uf")),
-    DimensionSpec("dim_bairro", COMPANIES, "id_bairro", ("desc_bairro", "nm_bairro")),
-    DimensionSpec("dim_municipio", COMPANIES, "id_municipio", ("desc_municipio", "nm_municipio")),
-    DimensionSpec("dim_logradouro", COMPANIES, "id_logradouro", ("desc_logradouro", "nm_logradouro")),
+    DimensionSpec("dim_bairro", COMPANIES, "id_bairro", ("desc_bairro", "nm_bairro"), grows=True),
+    DimensionSpec("dim_municipio", COMPANIES, "id_municipio", ("desc_municipio", "nm_municipio"), grows=True),
+    DimensionSpec("dim_logradouro", COMPANIES, "id_logradouro", ("desc_logradouro", "nm_logradouro"), grows=True),
     DimensionSpec(
         "dim_natureza_juridica",
         COMPANIES,
@@ -398,9 +401,10 @@ def run_distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_assign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Status values keyed through the single-task window: a small, bounded member set."""
+    """Status values keyed through the single-task window: a fixed code list."""
     members = distinct_members(read_source(spark, source_dir, "companies"), ["de_situacao"])
-    return assign_keys(members.withColumnRenamed("de_situacao", "member_value"), ["member_value"], "member_key")
+    named = members.withColumnRenamed("de_situacao", "member_value")
+    return assign_keys(named, ["member_value"], "member_key", grows=False)
 
 
 def run_assign_keys_large(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 Distinct counts are computed in two steps, first per (group, company id) and
 then per group, so each shuffle carries pre-aggregated rows and a hot group
 (one city holds a tenth of all rows, one state a third) is reduced map-side
-before it reaches a single task. Labels are attached with broadcast lookups on
-dimensions whose member count was measured when they were written.
+before it reaches a single task.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from ..functions.localized import (
 )
 from ..operators.localized import add_calendar as calendar_columns
 from ..functions.text import LIST_SEPARATOR, division_of
-from ..operators.joins import sized_broadcast
 from ..sources.storage import freeze, read_source
 from . import cleaning
 from . import sqltext as _q
@@ -55,25 +53,25 @@ def with_label(fact: DataFrame, dim: Dimension, label_as: str | None = None) ->
     """Attach a dimension's label by key; a NULL or unknown key gives a NULL label."""
     spec = dim.spec
     right = dim.df.select(F.col(spec.key).alias("_wl_key"), F.col(spec.label[0]).alias(label_as or spec.label[0]))
-    right = sized_broadcast(right, dim.rows)
     out = fact.join(right, fact[spec.key] == right["_wl_key"], "left")
     return out.drop("_wl_key")
 
 
 def explode_activities(activities: DataFrame) -> DataFrame:
     """One row per listed activity: position, code, aligned description and division."""
+    codes = F.split("cd_ramo_atividade", LIST_SEPARATOR)
+    descriptions = F.coalesce(F.split("de_ramo_atividade", LIST_SEPARATOR), F.array().cast("array<string>"))
+    # Paired before exploding, so each list is split once a row; a short description list is filled with NULLs.
+    pairs = F.zip_with(codes, F.slice(descriptions, 1, F.size(codes)), lambda c, d: F.struct(c.alias("c"), d.alias("d")))
     rows = activities.filter(F.col("cd_ramo_atividade").isNotNull()).select(
-        "cd_cnpj",
-        F.posexplode(F.split("cd_ramo_atividade", LIST_SEPARATOR)).alias("_pos", "_item"),
-        F.split("de_ramo_atividade", LIST_SEPARATOR).alias("_descs"),
+        "cd_cnpj", F.posexplode(pairs).alias("_pos", "_item")
     )
-    position = (F.col("_pos") + 1).cast("int")
-    code = F.nullif(F.col("_item"), F.lit(""))
+    code = F.nullif(F.col("_item.c"), F.lit(""))
     return rows.select(
         "cd_cnpj",
-        position.alias("item_position"),
+        (F.col("_pos") + 1).cast("int").alias("item_position"),
         code.alias("code"),
-        F.nullif(F.try_element_at("_descs", position), F.lit("")).alias("description"),
+        F.nullif(F.col("_item.d"), F.lit("")).alias("description"),
         division_of(code).alias("division"),
     )
 
@@ -132,10 +130,15 @@ def orphan_ids(companies: DataFrame, other: DataFrame, source: str) -> DataFrame
 
 
 def duplicate_ids(df: DataFrame, source: str) -> DataFrame:
-    """Ids occurring two or more times, with the number of distinct full rows among them."""
-    exact = df.filter(F.col("cd_cnpj").isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Ids occurring two or more times, with the number of distinct full rows among them.
+
+    Ids are counted first, so only the rows of repeated ids are compared whole.
+    """
+    counts = df.filter(F.col("cd_cnpj").isNotNull()).groupBy("cd_cnpj").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = counts.filter(F.col("_rows") >= 2).select("cd_cnpj")
+    exact = df.join(repeated, "cd_cnpj", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = exact.groupBy("cd_cnpj").agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-    return per_id.filter(F.col("row_count") >= 2).select(
+    return per_id.select(
         F.lit(source).alias("source"), "cd_cnpj", "row_count", "distinct_rows"
     )
 

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import division_of
-from ..operators import joins
-from ..operators.joins import lookup_key, spread_null_key
+from ..operators.joins import hot_values, lookup_key, spread_null_key
 from ..sources.storage import (
     LOAD,
     file_system,
@@ -80,7 +79,7 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def _lookup(df: DataFrame, dims: Mapping[str, Dimension], name: str, on: Mapping[str, str], **kw) -> DataFrame:
     d = dims[name]
-    return lookup_key(df, d.df, on, d.spec.key, dim_rows=d.rows, **kw)
+    return lookup_key(df, d.df, on, d.spec.key, **kw)
 
 
 def division_table(taxonomy: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
@@ -106,8 +105,7 @@ def classify_activities(activities: DataFrame, taxonomy: DataFrame, dims: Mappin
         "de_ramo_atividade_principal",
         division_of("cod_ramo_atividade_principal").alias("_division"),
     )
-    hot = _hot_for(activities, dims, "dim_cnae_principal", "de_ramo_atividade_principal")
-    acts = _lookup(acts, dims, "dim_cnae_principal", {"de_ramo_atividade_principal": "desc_cnae_principal"}, hot=hot)
+    acts = _lookup(acts, dims, "dim_cnae_principal", {"de_ramo_atividade_principal": "desc_cnae_principal"})
     divisions = F.broadcast(division_table(taxonomy, dims))
     joined = acts.join(divisions, acts["_division"] == divisions["division"], "left")
     return joined.select(
@@ -123,18 +121,15 @@ def classify_activities(activities: DataFrame, taxonomy: DataFrame, dims: Mappin
 
 
 def _hot_for(table: DataFrame, dims: Mapping[str, Dimension], name: str, column: str) -> DataFrame | None:
-    """Hot values of a column whose dimension is too large to broadcast; None otherwise."""
-    d = dims[name]
-    if d.rows is not None and d.rows <= joins.BROADCAST_MAX_ROWS:
-        return None
-    return joins.hot_values(table.select(column), column)
+    """Hot values of a column whose dimension grows with the data; None for fixed code lists."""
+    return hot_values(table.select(column), column) if dims[name].spec.grows else None
 
 
 def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
     """Cleaned companies with their seven dimension keys.
 
-    Lookups against dimensions too large to broadcast (streets, districts)
-    split off their hot values first, measured on the cleaned companies.
+    Lookups against dimensions that grow with the data (streets, districts,
+    cities) split off their hot values first, measured on the cleaned companies.
     """
     df = _lookup(
         companies,
@@ -185,7 +180,7 @@ def build_fact(
     cls = classified.select(F.col("cd_cnpj").alias("_a_id"), "id_setor", "id_cnae_principal", "id_ramo")
     # Both joins use one key column, so the second reuses the first one's partitioning;
     # companies without an id get spread stand-in keys that match nothing.
-    comp = comp.withColumn("_c_id", spread_null_key("cd_cnpj"))
+    comp = comp.withColumn("_c_id", spread_null_key("cd_cnpj", comp.columns))
     fact = comp.join(met, comp["_c_id"] == met["_m_id"], "left")
     fact = fact.join(cls, fact["_c_id"] == cls["_a_id"], "left")
     return fact.select(*FACT_COLUMNS)
@@ -427,7 +422,8 @@ def run_company_state_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_lookup_key(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = _cleaned(spark, source_dir, [COMPANIES])
     dims = _dims_for(cleaned, ["dim_municipio"])
-    out = _lookup(cleaned[COMPANIES], dims, "dim_municipio", {"nm_municipio": "desc_municipio"})
+    hot = _hot_for(cleaned[COMPANIES], dims, "dim_municipio", "nm_municipio")
+    out = _lookup(cleaned[COMPANIES], dims, "dim_municipio", {"nm_municipio": "desc_municipio"}, hot=hot)
     return out.select("cd_cnpj", "nm_municipio", "id_municipio")
 
 

@@ -21,13 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import sized_broadcast
-
 BOM = "\ufeff"
 
-# Largest number of landed files whose header positions are broadcast.
-MAX_BROADCAST_FILES = 500_000
-
 # One field: a quoted run (doubled quotes inside; an unclosed quote runs to the
 # end of the line) or an unquoted run without ';'. A field starts at the line's
 # start or right after a ';' (a look-behind, so empty fields are never skipped).
@@ -120,7 +115,8 @@ def parse_landed_lines(
 
     Blank data lines are skipped. Each required column is taken from the
     position its name has in the file's own header; a file whose header lacks
-    a required name raises. ``keep`` carries columns of the line table along.
+    a required name, or is not among ``lines``, raises. ``keep`` carries
+    columns of the line table along.
     """
     text = clean_line(line_col)
     headers = lines.filter(F.col(line_no_col) == 1).select(
@@ -133,18 +129,14 @@ def parse_landed_lines(
     data = lines.filter((F.col(line_no_col) > 1) & (F.trim(text) != "")).select(
         *keep, F.col(file_col).alias("_d_file"), split_fields(text).alias("_fields")
     )
-    # One header row per file. The file count is measured and the header table
-    # broadcast when within bounds, so a file holding most lines never meets a
-    # hot shuffle partition; past the bound it is a shuffle join that adaptive
-    # execution splits by partition size.
-    positions = sized_broadcast(positions, positions.count(), MAX_BROADCAST_FILES)
-    joined = data.join(positions, data["_d_file"] == positions["_h_file"], "inner")
+    # One header row per file. A left join keeps the lines of a file without a header, so that they raise below.
+    joined = data.join(positions, data["_d_file"] == positions["_h_file"], "left")
     missing = F.greatest(*[(F.col(f"_p_{i}") == 0).cast("int") for i in range(len(required))])
     checked = joined.withColumn(
         "_ok",
-        F.when(missing == 1, F.raise_error(F.lit("a landed file lacks a required header name"))).otherwise(
-            F.lit(True)
-        ),
+        F.when(F.col("_h_file").isNull(), F.raise_error(F.lit("a landed file has lines but no header")))
+        .when(missing == 1, F.raise_error(F.lit("a landed file lacks a required header name")))
+        .otherwise(F.lit(True)),
     )
     values = [
         unquote(F.try_element_at(F.col("_fields"), F.col(f"_p_{i}").cast("int"))).alias(c)

@@ -109,3 +109,14 @@ def test_landed_file_without_a_required_name_fails(spark):
     files = {1: [header, ";".join(["00000000000191"] + ["x"] * 11)]}
     with pytest.raises(Exception, match="required header name"):
         parse_landed_lines(landed(spark, files), COMPANY_COLUMNS).collect()
+
+
+def test_landed_lines_without_their_header_fail(spark):
+    import pytest
+
+    # Made-up landed files: the header line of the second one is missing.
+    header = ";".join(COMPANY_COLUMNS)
+    row = ";".join(["00000000000191"] + ["x"] * 12)
+    lines = landed(spark, {1: [header, row], 2: [header, row]}).filter("delivery_id = 1 OR line_no > 1")
+    with pytest.raises(Exception, match="no header"):
+        parse_landed_lines(lines, COMPANY_COLUMNS).collect()

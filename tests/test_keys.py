@@ -35,7 +35,7 @@ def test_ranged_matches_window(spark, partitions):
     values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6))) for _ in range(3000)] + [None]
     df = distinct_members(members(spark, values).repartition(partitions), ["v"])
     ranged = {r.v: r.k for r in assign_keys_ranged(df, ["v"], "k", partitions=partitions).collect()}
-    window = {r.v: r.k for r in assign_keys(df, ["v"], "k").collect()}
+    window = {r.v: r.k for r in assign_keys(df, ["v"], "k", grows=False).collect()}
     assert ranged == window == expected_keys(values)
 
 
@@ -92,7 +92,8 @@ def test_collation_ties_fall_back_to_code_points(spark):
     assert got == sorted([composed, decomposed])
 
 
-def test_small_path_falls_back_beyond_its_bound(spark):
+def test_members_that_may_grow_are_keyed_by_ranges(spark):
     df = distinct_members(members(spark, [f"v{i:04d}" for i in range(300)] + [None]), ["v"])
-    guarded = {r.v: r.k for r in assign_keys(df, ["v"], "k", max_members=100).collect()}
-    assert guarded == expected_keys([f"v{i:04d}" for i in range(300)] + [None])
+    keyed = assign_keys(df, ["v"], "k")
+    assert "Window" not in keyed._jdf.queryExecution().executedPlan().toString()
+    assert {r.v: r.k for r in keyed.collect()} == expected_keys([f"v{i:04d}" for i in range(300)] + [None])

@@ -29,7 +29,7 @@ def test_fact_plan(spark, sf001):
     text = plan_text(fact)
     assert_no_slow_path(text)
     assert "SinglePartition" not in text
-    # Every measured dimension of this size is broadcast to the lookups.
+    # Dimensions of this size are broadcast to the lookups.
     assert text.count("BroadcastHashJoin") >= 13
 
 
@@ -53,10 +53,19 @@ def test_null_ids_are_spread_and_never_match(spark):
     right = spark.createDataFrame([("a", "x"), (None, "y")], "id string, w string")
     got = sorted(map(tuple, enrich(left, right, "id", "id", ["w"]).collect()), key=str)
     assert got == sorted([(None, 1, None), (None, 2, None), ("a", 3, "x")], key=str)
-    keys = [r.k for r in left.select(spread_null_key("id").alias("k")).collect()]
+    keys = [r.k for r in left.select(spread_null_key("id", left.columns).alias("k")).collect()]
     assert len(set(keys)) == 3 and all(k is not None for k in keys)
 
 
+def test_stand_in_keys_do_not_depend_on_row_order(spark):
+    df = spark.createDataFrame([(None, i) for i in range(200)], "id string, v int")
+
+    def keys(rows):
+        return {r.v: r.k for r in rows.select("v", spread_null_key("id", ["id", "v"]).alias("k")).collect()}
+
+    assert keys(df) == keys(df.repartition(7).orderBy(F.col("v").desc()))
+
+
 def test_split_lookup_equals_plain_lookup(spark):
     from starforge.operators.joins import hot_values, lookup_key
 
@@ -67,8 +76,8 @@ def test_split_lookup_equals_plain_lookup(spark):
                                 "id bigint, desc string")
     hot = hot_values(df, "street", 0.1)
     assert [r.street for r in hot.collect()] == ["HOT"]
-    split = lookup_key(df, dim, {"street": "desc"}, "id", dim_rows=None, hot=hot)
-    plain = lookup_key(df, dim, {"street": "desc"}, "id", dim_rows=None)
+    split = lookup_key(df, dim, {"street": "desc"}, "id", hot=hot)
+    plain = lookup_key(df, dim, {"street": "desc"}, "id")
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     text = plan_text(split)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" in text or "ShuffledHashJoin" in text

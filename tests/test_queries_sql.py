@@ -105,10 +105,9 @@ def test_odd_rows(spark, odd, name):
 
 
 def test_fact_with_shuffled_lookups(spark, monkeypatch):
-    """With a tiny broadcast bound every large lookup takes the shuffled, hot-split path."""
+    """Without automatic broadcasts, every lookup but those of hot values is shuffled."""
     from starforge.operators import joins
 
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 50)
     monkeypatch.setattr(joins, "HOT_SHARE", 0.05)
     folder = data_dir("sf0.001")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
