@@ -8,11 +8,13 @@
 
 The session comes from the environment (``PYSPARK_SUBMIT_ARGS`` or
 ``spark-defaults.conf``); set ``spark.checkpoint.dir`` to shared storage.
+The database password is read from the environment variable ``JDBC_PASSWORD``.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import SparkSession
 
@@ -34,7 +36,8 @@ def main(argv: list[str] | None = None) -> None:
         etl.add_argument(f"--{name}", required=True, help=f"delimited {name} file or folder")
     etl.add_argument("--jdbc-url", required=True)
     etl.add_argument("--jdbc-user")
-    etl.add_argument("--jdbc-password")
+    etl.add_argument("--jdbc-connections", type=int, default=staging.CONNECTIONS, help="connections open at a time")
+    etl.add_argument("--multiline", action="store_true", help="values of the files may hold line breaks")
     etl.add_argument("--out", required=True)
 
     export = sub.add_parser("export", help="build (or reuse) the star and store its tables elsewhere")
@@ -51,9 +54,12 @@ def main(argv: list[str] | None = None) -> None:
         result = star.build_star(star.read_raw(spark, args.source), args.out, resume=args.resume)
         print(f"fato_empresa: {result.fact.count()} rows; tables under {args.out}")
     elif args.command == "etl":
-        props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password)) if v}
+        props = {k: v for k, v in (("user", args.jdbc_user), ("password", os.environ.get("JDBC_PASSWORD"))) if v}
         files = staging.RawFiles(args.companies, args.metrics, args.activities, args.taxonomy)
-        fact = staging.run_company_etl(spark, files, Connection(args.jdbc_url, props), args.out)
+        conn = Connection(args.jdbc_url, props)
+        fact = staging.run_company_etl(
+            spark, files, conn, args.out, connections=args.jdbc_connections, multiline=args.multiline
+        )
         print(f"fato_empresa: {fact.count()} rows; tables under {args.out}")
     else:
         result = star.build_star(star.read_raw(spark, args.source), args.out, resume=True)

@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 from ..functions.localized import (
     format_br_decimal,
     format_br_integer,
+    format_br_money,
     parse_br_date,
     parse_br_decimal,
     parse_br_number,
 )
+from ..operators.joins import hot_values, lookup_key
 from ..operators.localized import add_calendar as calendar_columns
 from ..functions.text import LIST_SEPARATOR, division_of
-from ..sources.storage import freeze, read_source
+from ..sources.storage import output_root, read_source, write_table, zone_path
 from . import cleaning
 from . import sqltext as _q
 from .dimensions import SPECS, Dimension
-from .star import read_raw, shared_star
+from .star import FACT_COLUMNS, read_raw, shared_star
 
 # ---------------------------------------------------------------------------
 # Building blocks
@@ -323,6 +325,38 @@ def run_geo_grid_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("cell_lat", "cell_lon", "companies", F.col("rows").alias("row_count"))
 
 
+def flatten_star(fact: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
+    """One wide row per fact row: each key replaced by its member's label, and its code where it has one.
+
+    A NULL key gives NULL labels. Keys of streets, districts and cities that
+    hold many rows meet their labels by broadcast, not in one task.
+    """
+    by_key = {d.spec.key: d for d in dims.values()}
+    out, columns = fact, []
+    for column in fact.columns:
+        if column not in by_key:
+            columns.append(column)
+            continue
+        dim = by_key[column]
+        hot = hot_values(fact, column) if dim.spec.grows else None
+        for name in [dim.spec.label[0], *([dim.spec.code[0]] if dim.spec.code else [])]:
+            out = lookup_key(out, dim.df, {column: column}, name, hot=hot)
+            columns.append(name)
+    return out.select(*columns)
+
+
+def run_flatten_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    path = zone_path(output_root(spark), "load", "empresa_completa")
+    write_table(flatten_star(star.fact, star.dims), path)
+    return spark.read.parquet(path)
+
+
+def run_format_localized_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = read_source(spark, source_dir, "customer")
+    return customers.select("c_custkey", format_br_money("c_acctbal").alias("balance_txt"))
+
+
 # ---------------------------------------------------------------------------
 # Checks on the written star
 # ---------------------------------------------------------------------------
@@ -436,17 +470,26 @@ def run_approx_fleet_median_by_sector(spark: SparkSession, source_dir: str) -> D
     )
 
 
+# Values that a frequent-items sketch tracks: its counts are then off by 0.03% of the rows at most.
+TRACKED_VALUES = 10_000
+
+
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
-    """Values holding at least ``share`` of the rows, with their row counts.
+    """Values holding at least ``share`` of the rows, with their estimated row counts; NULL is a value.
 
-    One pass over the data: a partial + final hash aggregation (map-side
-    combine; spills when a task's distinct values outgrow memory) counts every
-    value, and the frozen per-value counts give the total. Counts are exact,
-    so the result is within any stated error bound.
+    One pass with bounded memory: each task keeps one sketch of frequent values.
+    Values are reported from 95% of ``share`` on, so none is missed by the sketch's error.
     """
-    counts = freeze(df.groupBy(column).agg(F.count(F.lit(1)).alias("records_estimate")), "value-counts")
-    total = counts.agg(F.sum("records_estimate")).first()[0] or 0
-    return counts.filter(F.col("records_estimate") >= F.lit(share * total))
+    # The prefix keeps NULL apart from every text.
+    value = F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
+    most = int(1 / (0.95 * share)) + 1
+    found = df.select(value.alias("value")).agg(
+        F.expr(f"approx_top_k(value, {most}, {TRACKED_VALUES})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    items = found.select("total", F.inline("top").alias("item", "records_estimate"))
+    frequent = items.filter(F.col("records_estimate") >= F.lit(0.95 * share) * F.col("total"))
+    text = F.when(F.col("item") != "", F.expr("substring(item, 2)"))
+    return frequent.select(text.alias(column), "records_estimate")
 
 
 def run_approx_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -594,6 +637,23 @@ def _validate_sql() -> str:
 
 VALIDATE_STAR_SQL = _validate_sql()
 
+
+def _flatten_sql() -> str:
+    by_key = {s.key: s for s in SPECS.values()}
+    columns, joins = [], []
+    for name in FACT_COLUMNS:
+        spec = by_key.get(name)
+        if spec is None:
+            columns.append(f"f.{name}")
+            continue
+        alias = _q.DIM_ALIASES[spec.name]
+        columns += [f"{alias}.{c}" for c in [spec.label[0], *([spec.code[0]] if spec.code else [])]]
+        joins.append(f"LEFT JOIN {alias} ON f.{name} = {alias}.{name}")
+    return f"{_q.star_with()} SELECT {', '.join(columns)} FROM fact f {' '.join(joins)}"
+
+
+FLATTEN_STAR_SQL = _flatten_sql()
+
 COMPANY_GROUPS_SQL = (
     f"WITH cc AS ({_q.clean_companies_sql()}) SELECT substr(cd_cnpj, 1, 8) AS cnpj_root, CAST(count(*) AS BIGINT) AS records, "
     "CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS companies, "

@@ -13,6 +13,7 @@ import json
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from ..functions.text import division_of
 from ..operators.joins import hot_values, lookup_key, spread_null_key
 from ..sources.storage import (
     LOAD,
-    file_system,
     TRANSFORM,
     is_complete,
     read_text_file,
@@ -209,22 +209,21 @@ class StarBuild:
     dims: dict[str, Dimension]
 
 
-def _fingerprint(raw: Mapping[str, DataFrame]) -> str:
-    """Identity of the inputs: their schemas and each source file's path, size and modification time.
+def _fingerprint(raw: Mapping[str, DataFrame]) -> str | None:
+    """Identity of the inputs: schemas, and one hash a table over its files' paths, sizes and modification times.
 
     Only stable facts go in, so a restarted process recognises the outputs
-    an earlier process committed from the same inputs.
+    an earlier process committed from the same inputs. None if a frame is more
+    than a table as read, since files say nothing about a filter. Tasks hash
+    the files they scan, so the cost to Spark's driver is one row a table.
     """
-    parts = {}
-    for name, df in sorted(raw.items()):
-        spark = df.sparkSession
-        files = []
-        for f in sorted(df.inputFiles()):
-            fs, hpath = file_system(spark, f)
-            status = fs.getFileStatus(hpath)
-            files.append([f, int(status.getLen()), int(status.getModificationTime())])
-        parts[name] = {"files": files, "schema": df.schema.json()}
-    return json.dumps(parts, sort_keys=True)
+    if any(df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation" for df in raw.values()):
+        return None
+    facts = [f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")]
+    files = reduce(DataFrame.union, [df.select(F.lit(name).alias("name"), *facts) for name, df in raw.items()])
+    hashes = files.distinct().groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("hash"))
+    found = {r["name"]: [r["n"], r["hash"]] for r in hashes.collect()}
+    return json.dumps({name: [found.get(name), df.schema.json()] for name, df in raw.items()}, sort_keys=True)
 
 
 def build_star(
@@ -252,21 +251,18 @@ def build_star(
         except ValueError:
             return None
 
-    # A marker names files, so it says nothing about frames that are more than a table as read.
-    plain = all(df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation" for df in raw.values())
-
     def begin(path: str) -> None:
         # From here on, the marker of an earlier build no longer describes the table.
         write_text_file(spark, path + ".build", "")
 
     def done(path: str) -> bool:
-        if not resume or not plain or not is_complete(spark, path):
+        if not resume or token is None or not is_complete(spark, path):
             return False
         m = marker(path)
         return m is not None and m.get("inputs") == token
 
     def finish(path: str, rows: int | None = None) -> None:
-        write_text_file(spark, path + ".build", json.dumps({"inputs": token if plain else None, "rows": rows}))
+        write_text_file(spark, path + ".build", json.dumps({"inputs": token, "rows": rows}))
 
     def step(name: str) -> None:
         if before_step is not None:

@@ -99,16 +99,19 @@ def state_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def file_summaries(lines: DataFrame, lateness_days: int) -> DataFrame:
-    """Per landed file: reference day, record count and whether it landed too late."""
+    """Per landed file: reference day, record count and whether it landed too late.
+
+    A file whose name holds no real date counts as late, so it is set aside.
+    """
     text = clean_line("line")
     is_record = (F.col("line_no") > 1) & (F.trim(text) != "")
     per_file = lines.groupBy("delivery_id", "file_name", "received_at").agg(
         F.sum(is_record.cast("int")).cast("bigint").alias("records")
     )
-    day = F.to_date(F.regexp_extract("file_name", _FILE_DAY, 1), "yyyy-MM-dd")
+    day = F.try_to_date(F.regexp_extract("file_name", _FILE_DAY, 1), "yyyy-MM-dd")
     cutoff = F.date_add(F.col("reference_day"), lateness_days + 1).cast("timestamp_ntz")
     return per_file.withColumn("reference_day", day).withColumn(
-        "late", F.coalesce(F.col("received_at") >= cutoff, F.lit(False))
+        "late", F.coalesce(F.col("received_at") >= cutoff, F.lit(True))
     )
 
 
