@@ -89,6 +89,27 @@ def test_repeated_lines(spark):
     assert got == {1: (rows[0][1], 0), 2: ("first", 2), 3: (None, 0), 4: ("", 0), 5: ("\n\n\n", 0), 6: ("\n\n\n", 0)}
 
 
+def test_repeated_runs_of_one_line_and_of_short_lines(spark):
+    # Texts made up for the test, from few lines so that runs of all kinds repeat.
+    r = random.Random(3)
+    kinds = ["", "", "a", "bc", "seven..", "eleven.....", "one line that is long enough", "another line of enough characters"]
+    texts = ["\n".join(r.choices(kinds, k=r.randint(1, 9))) for _ in range(150)] + ["x\n" * 30, "new\none line that is long enough\nend"]
+    seen, want = {}, {}
+    runs = lambda l: [(i, j) for i in range(len(l)) for j in range(i + 1, len(l) + 1) if sum(map(len, l[i:j])) >= 20]
+    for d, text in enumerate(texts):
+        lines = text.split("\n")
+        for i, j in runs(lines):
+            seen.setdefault(tuple(lines[i:j]), (d, i))
+        gone = set()
+        for i, j in runs(lines):
+            e, k = seen[tuple(lines[i:j])]
+            gone |= set(range(i if e < d else max(i, k + j - i), j))
+        want[d] = ("\n".join(x for p, x in enumerate(lines) if p not in gone), len(gone))
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {x["doc_id"]: (x["text"], x["n_removed"]) for x in got} == want
+    assert want[151] == ("new\nend", 1)
+
+
 def test_backoff_probabilities_add_up(spark):
     train = ["a b a b a c", "b a b a", "c a b d", "a b", None]
     model = fit(spark.createDataFrame([(t,) for t in train], "text string"))
