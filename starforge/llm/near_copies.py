@@ -2,11 +2,15 @@
 
 Each document is the set of its runs of `size` consecutive words. Several
 independent trees branch the documents by selected minwise tokens: documents that
-share a token under one random order go on together, and a node that holds too
-many is branched again by further tokens, until every node is small enough to
-compare. A pair at the threshold shares a token with that very probability, so it
-meets in nearly every tree, while unlike documents part at once. Within a node,
-short sketches rule out most pairs; the others are confirmed on the full sets.
+share a token under one random order go on together. A node that holds too many is
+branched again, by two further tokens side by side, so that a pair at the threshold
+is expected to go on in more than one branch and is not lost on the way down, while
+unlike documents part at once. Within a node, short sketches rule out most pairs;
+the others are confirmed on the full sets.
+
+A large node that hardly shrinks holds near copies of one text. It is compared as it
+is: in parts that share some of its documents, and then all documents outside its
+largest class with all others.
 
 Only links between classes matter, so a node first offers the strongest links that
 hold its documents together. When those are confirmed, the documents that still
@@ -19,7 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.blocks import id_values
@@ -30,7 +34,8 @@ from starforge.sources.storage import freeze, read_source
 TREES = 8
 SKETCH = 128
 NODE = 2_000
-LEVELS = 10
+# Documents that all parts of a large node share.
+SHARED = 8
 # Nodes are compared in groups of about this many documents.
 GROUP = 20_000
 # How far a sketch may understate the overlap: three standard errors.
@@ -86,36 +91,57 @@ def sketches(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFram
     return docs.select(id_col, text_col).mapInArrow(run, "id bigint, n bigint, digest bigint, sketch binary, first array<bigint>")
 
 
-def small_nodes(sets: DataFrame) -> DataFrame:
-    """Rows (node, id, sketch) of every tree's leaves that hold two or more documents."""
-    frontier, leaves = sets.select(F.explode("first").alias("node"), "id", "sketch"), []
-    for level in range(1, LEVELS + 1):
+def last_nodes(sets: DataFrame) -> DataFrame:
+    """Rows (node, id, sketch, size) of every tree's last nodes that hold two or more documents.
+
+    A pair at 0.8 misses a tree with a chance of a quarter at most, however deep
+    the tree is: x = 0.2 + 0.8 x ** 2 bounds it.
+    """
+    frontier, last = sets.select(F.explode("first").alias("node"), "id", "sketch", F.lit(None).cast("bigint").alias("above")), []
+    while True:
         sizes = frontier.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         sized = freeze(frontier.join(sizes, "node"), "nodes")
-        leaves.append(sized.where(F.col("size") <= NODE).drop("size"))
-        crowded = sized.where(F.col("size") > NODE)
+        # Sizes halve from level to level, so this ends.
+        crowded = (F.col("size") > NODE) & (F.col("above").isNull() | (2 * F.col("size") <= F.col("above")))
+        last.append(sized.where(~crowded).drop("above"))
+        crowded = sized.where(crowded)
         if crowded.isEmpty():
             break
-        if level == LEVELS:
-            # What still hangs together agrees on dozens of tokens: parts of such a node share its first document.
-            parts = F.ceil(F.col("size") / NODE).cast("int")
-            first = crowded.groupBy("node").agg(F.min(F.struct("id", "sketch")).alias("f"), F.first(parts).alias("parts"))
-            share = crowded.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), parts)).alias("node"), "id", "sketch")
-            again = first.select(F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "f").select(
-                F.xxhash64("node", F.col("part")).alias("node"), "f.id", "f.sketch"
-            )
-            leaves.append(share.unionByName(again).distinct())
-            break
-        # Later levels take more tokens at once, since only near copies get that far. One node in four branches twice.
-        taken = F.array(*(F.expr(f"substring(sketch, 1 + pmod(xxhash64(node, branch, {i}), {SKETCH}), 1)") for i in range(level)))
-        branches = F.explode(F.when(F.pmod("node", F.lit(4)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-        frontier = crowded.select("node", "id", "sketch", branches.alias("branch")).select(F.xxhash64("node", "branch", taken).alias("node"), "id", "sketch")
-    out = leaves[0]
-    for more in leaves[1:]:
+        token = F.expr(f"substring(sketch, 1 + pmod(xxhash64(node, branch), {SKETCH}), 1)")
+        branches = crowded.select("node", "id", "sketch", F.col("size").alias("above"), F.explode(F.array(F.lit(0), F.lit(1))).alias("branch"))
+        frontier = branches.select(F.xxhash64("node", "branch", token).alias("node"), "id", "sketch", "above")
+    out = last[0]
+    for more in last[1:]:
         out = out.unionByName(more)
     return out
 
 
+def _parts(size: Column) -> Column:
+    return F.ceil(2 * size / NODE).cast("int")
+
+
+def _in_parts(large: DataFrame) -> DataFrame:
+    """Rows (node, id, sketch): large nodes cut into parts that have a few documents in common."""
+    parts = _parts(F.col("size"))
+    own = large.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), parts)).alias("node"), "id", "sketch")
+    shared = large.groupBy("node", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SHARED)).alias("k")).agg(F.min(F.struct("id", "sketch")).alias("s"), F.first(parts).alias("parts"))
+    shared = shared.select("node", "s", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts").cast("bigint") - 1)).alias("part"))
+    return own.unionByName(shared.select(F.xxhash64("node", "part").alias("node"), "s.id", "s.sketch")).distinct()
+
+
+def _across_classes(large: DataFrame) -> DataFrame:
+    """Rows (node, id, sketch, class) in which every two documents of a large node meet, unless both are in its largest class."""
+    main = large.groupBy("node", "class").agg(F.count("*").alias("n")).groupBy("node").agg(F.max(F.struct("n", "class")).alias("m"), F.sum("n").alias("size"))
+    main = main.select("node", F.col("m.class").alias("main"), _parts(F.col("size")).alias("rows"), _parts(F.col("size") - F.col("m.n")).alias("columns")).where("columns > 0")
+    # A cell is one part of all documents with one part of those outside the largest class.
+    row, column = F.pmod(F.xxhash64("id"), F.col("rows")).cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), F.col("columns")).cast("int")
+    along = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda j: F.struct(row.alias("row"), j.alias("column")))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: F.struct(i.alias("row"), column.alias("column")))
+    cells = F.when(F.col("class") == F.col("main"), along).otherwise(F.array_union(along, down))
+    dealt = large.drop("size").join(main, "node").select("node", "id", "sketch", "class", F.explode(cells).alias("cell"))
+    return dealt.select(F.xxhash64("node", "cell.row", "cell.column").alias("node"), "id", "sketch", "class")
+
+
 def _in_groups(nodes: DataFrame, run, schema: str) -> DataFrame:
     """Apply `run` to groups of whole nodes, each sorted by node and id."""
     groups = max(1, math.ceil(nodes.count() / GROUP))
@@ -243,17 +269,19 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     no_id = F.lit(int(np.iinfo(np.int64).max))
     # Equal sets are one class from here on, however many documents share them.
     same = every.where((F.col("n") > 0) & (F.col("id") != no_id)).groupBy("n", "digest").agg(F.min(F.struct("id", "sketch", "first")).alias("s"))
-    nodes = freeze(small_nodes(same.select("s.*")), "leaves")
+    nodes = freeze(last_nodes(same.select("s.*")), "leaves")
+    small, large = nodes.where(F.col("size") <= NODE).drop("size"), nodes.where(F.col("size") > NODE)
     share = percent / 100
     least = math.ceil(SKETCH * (share - MARGIN * math.sqrt(share * (1 - share) / SKETCH)))
-    first = freeze(_best_pairs(nodes, least), "offers")
-    # Every document that agrees with another one in some node is in one of the first pairs.
-    met = freeze(first.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "met")
+    first = freeze(_best_pairs(freeze(small.unionByName(_in_parts(large)), "parts"), least), "offers")
+    # Every document that agrees with another one in a small node is in one of the first pairs.
+    met = freeze(first.select(F.explode(F.array("a", "b")).alias("id")).unionByName(large.select("id")).distinct(), "met")
     sets = freeze(docs.select(id_col, text_col).join(met.withColumnRenamed("id", id_col), id_col, "left_semi").mapInArrow(full_sets, "id bigint, keys binary").dropDuplicates(["id"]), "sets")
     links = freeze(_confirmed(first, sets, percent), "confirmed")
     classes = components(links)
-    apart = nodes.join(met, "id", "left_semi").join(classes, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
-    crowd = _still_apart(freeze(apart, "apart"), least)
+    apart = freeze(nodes.join(met, "id", "left_semi").join(classes, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component"), "apart")
+    across = _across_classes(apart.where(F.col("size") > NODE))
+    crowd = _still_apart(freeze(apart.where(F.col("size") <= NODE).drop("size").unionByName(across), "across"), least)
     links = links.unionByName(freeze(_compared(freeze(crowd.join(sets, "id"), "crowd"), percent), "confirmed"))
     classes = freeze(components(links), "components")
 

@@ -157,3 +157,16 @@ def test_toxicity_learns_from_labels(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id int, toxic int")
     got = {x["doc_id"]: x["score"] for x in toxicity(spark.createDataFrame(rows, "doc_id int, text string"), labels).collect()}
     assert len(got) == 402 and np.mean([(got[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)]) > 0.95
+
+
+def test_large_group_of_near_copies_stays_whole(spark):
+    r = np.random.default_rng(8)
+    # Texts made up for the test: copies of one text with 5 of 200 words changed, and 300 with 15 changed, at about 0.82 to the others.
+    same = np.ones((6_000, 200), bool)
+    for i in range(6_000):
+        same[i, r.choice(200, 15 if i % 20 == 7 else 5, replace=False)] = False
+    rows = [(i, " ".join(f"w{k}" if x else f"x{i}_{k}" for k, x in enumerate(kept))) for i, kept in enumerate(same)]
+    common = same.astype(np.float32) @ same.T.astype(np.float32)
+    assert (100 * common >= 80 * (400 - common)).sum(1).min() > 1_000
+    got = near_copies(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), size=1).collect()
+    assert len(got) == 6_000 and {x["component_id"] for x in got} == {0}
