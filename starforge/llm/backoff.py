@@ -4,7 +4,7 @@ The model counts words and word pairs. Counts up to five are discounted by
 Good-Turing estimates, and what the discounts free is given to unseen pairs in
 proportion to the word model. The weight of each history is set so that its
 probabilities add up to exactly one over all known words, the end of a text and
-one unknown word. Pairs seen once count as unseen, which keeps the tables small.
+one unknown word.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from starforge.llm.ngrams import NOTHING, pair_keys, sum_by_document, tokens
 from starforge.llm.words import pack, pieces, unpack
 from starforge.sources.storage import freeze, read_source, scratch_path
 
-LEAST_PAIR = 2
 # Text that is counted together before the counts are sent on.
 COUNTED_BYTES = 8 << 20
 DISCOUNTED = 5
@@ -104,29 +103,24 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
         keys = pair_keys(history, word)
         order = np.argsort(keys)
         begins = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-        n = np.add.reduceat(n[order].astype(np.int64), begins)
-        one, often = order[begins], n >= LEAST_PAIR
-        rare = int((~often).sum())
-        # The pairs seen too rarely for the table are one row, for the count of counts.
-        ids = [np.append(x[one[often]], np.uint64(0)).view(np.int64) for x in (history, word)]
-        return pa.table({"history": ids[0], "word": ids[1], "n": np.append(n[often], 1), "pairs": np.append(np.ones(often.sum(), np.int64), rare)})
+        one = order[begins]
+        return pa.table({"history": history[one].view(np.int64), "word": word[one].view(np.int64), "n": np.add.reduceat(n[order].astype(np.int64), begins)})
 
     words = freeze(texts.mapInArrow(count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words")
     pairs = freeze(
-        texts.mapInArrow(send_pairs, "shard int, history binary, word binary, n binary").groupBy("shard").applyInArrow(add_pairs, "history bigint, word bigint, n bigint, pairs bigint"),
+        texts.mapInArrow(send_pairs, "shard int, history binary, word binary, n binary").groupBy("shard").applyInArrow(add_pairs, "history bigint, word bigint, n bigint"),
         "pairs",
     )
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     few = F.col("n") <= DISCOUNTED + 1
     word_ratios = discounts({r["n"]: r["c"] for r in words.where(few).groupBy("n").agg(F.count("*").alias("c")).collect()})
-    pair_ratios = discounts({r["n"]: r["c"] for r in pairs.where(few).groupBy("n").agg(F.sum("pairs").alias("c")).collect()})
+    pair_ratios = discounts({r["n"]: r["c"] for r in pairs.where(few).groupBy("n").agg(F.count("*").alias("c")).collect()})
 
     counted = words.select("key", "n", (_discounted(F.col("n"), word_ratios) / total).alias("p"))
     # The unknown word gets what the discounts free, and never nothing.
     seen = counted.agg(F.sum("p")).first()[0] or 0.0
     unknown = max(1 - seen, 1 / (total + 1))
     counted = counted.withColumn("p", F.col("p") * ((1 - unknown) / seen if seen else 1.0))
-    pairs = pairs.where(F.col("n") >= LEAST_PAIR)
     lower = counted.select(F.col("key").alias("word"), F.col("p").alias("lower"))
     upper = counted.select(F.col("key").alias("history"), F.col("n").alias("total"))
     given = freeze(

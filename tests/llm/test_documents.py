@@ -6,11 +6,12 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from starforge.llm.backoff import fit, score
+from starforge.llm.backoff import discounts, fit, score
 from starforge.llm.lines import remove_repeated_lines
 from starforge.llm.near_copies import near_copies
 from starforge.llm.packing import pack_documents, plan
@@ -122,6 +123,27 @@ def test_backoff_probabilities_add_up(spark):
     assert 0 < single < 1 and all(x < 0 for x in got.values()) and got[2] > got[5]
 
 
+def test_backoff_keeps_pairs_seen_once(spark):
+    train = ["a b a b a c", "b a b a", "c a b d", "a b"]
+    words = [t.split() + ["end"] for t in train]
+    pairs = Counter(p for t in words for p in zip(t, t[1:], strict=False))
+    singles = Counter(w for t in words for w in t)
+    keep, keep_word = discounts(Counter(pairs.values())), discounts(Counter(singles.values()))
+
+    def after(history, word):
+        """The probability of a pair that was seen."""
+        total = singles[history]
+        share = {p: n * keep.get(n, 1) / total for p, n in pairs.items() if p[0] == history}
+        seen = sum(share.values())
+        return share[history, word] * (1 - max(1 - seen, 1 / (total + 1))) / seen
+
+    first = singles["b"] * keep_word.get(singles["b"], 1) / sum(singles.values())
+    model = fit(spark.createDataFrame([(t,) for t in train], "text string"))
+    got = score(spark.createDataFrame([(1, "b d")], "doc_id int, text string"), model).first()["score"]
+    assert pairs["b", "d"] == pairs["d", "end"] == 1
+    assert got == pytest.approx(np.log10(first * after("b", "d") * after("d", "end")))
+
+
 def test_packing(spark, docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = pack_documents(docs, path, length=64, keep_ids=True).collect()
