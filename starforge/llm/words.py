@@ -99,11 +99,12 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
+def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, gap: np.ndarray = _SPACE) -> Words:
+    """The words of a text column. gap: for each of the 256 bytes, whether it separates words."""
     data, bounds = text_buffers(column)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~gap[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     after = np.zeros(len(data) + 1, bool)
