@@ -22,9 +22,9 @@ YES = "SIM"
 NO = "NÃO"
 
 # Optional spaces, optional sign, digits, optional '.' and digits, optional spaces.
-_DECIMAL_TEXT = r"^ *([+-]?\d+)(\.\d+)? *$"
+_DECIMAL_TEXT = r"^ *([+-]?\d+)(\.\d+)? *\z"
 # Optional spaces, optional sign, '.', digits: a bare fraction such as '.5'.
-_BARE_FRACTION = r"^ *[+-]?\.\d+ *$"
+_BARE_FRACTION = r"^ *[+-]?\.\d+ *\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -86,7 +86,7 @@ def code_prefix(c: str | Column, n: int = 2) -> Column:
 def division_of(code: str | Column, n: int = 2) -> Column:
     """The code's first ``n`` characters read as an integer; NULL unless they are ``n`` ASCII digits."""
     prefix = code_prefix(code, n)
-    return F.when(prefix.rlike(rf"^[0-9]{{{n}}}$"), prefix.try_cast("bigint"))
+    return F.when(prefix.rlike(rf"^[0-9]{{{n}}}\z"), prefix.try_cast("bigint"))
 
 
 def row_total(*cols: str | Column) -> Column:

@@ -123,21 +123,24 @@ def prefix_join(
     return joined.select(*[left[c] for c in df.columns], *[right[c] for c in cols])
 
 
-def hot_values(df: DataFrame, column: str, share: float | None = None) -> DataFrame:
-    """Non-NULL values of ``column`` holding at least ``share`` of the rows (default ``HOT_SHARE``).
+def hot_values(df: DataFrame, columns: Sequence[str], share: float | None = None) -> dict[str, DataFrame]:
+    """Per column, the non-NULL values holding at least ``share`` of the rows (default ``HOT_SHARE``).
 
-    At most 1 / share values qualify, so the result is safe to broadcast.
+    At most 1 / share values of a column qualify, so each result is safe to broadcast.
 
-    One aggregation with map-side combine over a single column, frozen so the
-    set is computed once. NULLs need no entry: they never match and are
-    spread by ``spread_null_key``.
+    One aggregation with map-side combine counts the values of all columns,
+    frozen so the sets are computed once. NULLs need no entry: they never match
+    and are spread by ``spread_null_key``.
     """
     from ..sources.storage import freeze
 
+    if not columns:
+        return {}
     share = HOT_SHARE if share is None else share
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    return freeze(counts.filter(F.col("_n") >= F.lit(share * total)).select(column), "hot-values")
+    each = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v")) for c in columns])).alias("_s")).select("_s.*")
+    counts = each.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    hot = freeze(counts.filter(F.col("_v").isNotNull() & (F.col("_n") >= F.lit(share * df.count()))), "hot-values")
+    return {c: hot.filter(F.col("_c") == c).select(F.col("_v").cast(df.schema[c].dataType).alias(c)) for c in columns}
 
 
 def _split_lookup(df: DataFrame, dim: DataFrame, pair: tuple[str, str], key: str, out: str, hot: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from ..sources.delimited import clean_line, field_count, parse_landed_lines, spl
 from ..sources.storage import EXTRACT, output_root, read_source, write_table, zone_path
 from . import sqltext as _q
 from .cleaning import COMPANY_COLUMNS
-from .dimensions import extend_dimensions, stack_dimensions
 from .star import COMPANIES, build_star, read_raw
 
 LINE_COLUMNS = ["delivery_id", "file_name", "received_at", "line_no"]
@@ -80,14 +79,15 @@ def merge_company_deliveries(companies: DataFrame, lines: DataFrame) -> DataFram
 def deduplicate_companies(companies: DataFrame) -> DataFrame:
     """One row per company id: the most complete record, ties broken by the greatest values.
 
-    Rows without an id are kept as they are (they name no company to merge).
+    Rows without an id, or with an empty one, are kept as they are (they name no company to merge).
     The survivor is a max over (filled fields, values): a partial + final
     aggregation with no per-id sort.
     """
     filled = sum(F.coalesce(F.col(c) != "", F.lit(False)).cast("int") for c in COMPANY_COLUMNS)
     ranked = companies.select(F.struct(filled.alias("_filled"), *COMPANY_COLUMNS).alias("_r"), "cd_cnpj")
-    with_id = ranked.filter(F.col("cd_cnpj").isNotNull()).groupBy("cd_cnpj").agg(F.max("_r").alias("_r"))
-    without = ranked.filter(F.col("cd_cnpj").isNull()).select("_r")
+    named = F.coalesce(F.col("cd_cnpj") != "", F.lit(False))
+    with_id = ranked.filter(named).groupBy("cd_cnpj").agg(F.max("_r").alias("_r"))
+    without = ranked.filter(~named).select("_r")
     return with_id.select("_r").unionByName(without).select(*[F.col(f"_r.{c}").alias(c) for c in COMPANY_COLUMNS])
 
 
@@ -131,23 +131,6 @@ def run_deduplicate_companies(spark: SparkSession, source_dir: str) -> DataFrame
     return deduplicate_companies(read_source(spark, source_dir, "companies"))
 
 
-def run_stable_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dimensions of the registry, then refreshed from the merged deliveries with stable keys.
-
-    Returns the refreshed dimensions stacked; every member of the first build
-    keeps its key and new members follow the largest earlier key.
-    """
-    from .star import CLEANERS, shared_star
-
-    root = output_root(spark)
-    raw = read_raw(spark, source_dir)
-    first = shared_star(spark, source_dir)
-    refreshed = dict(raw)
-    refreshed[COMPANIES] = merge_company_deliveries(raw[COMPANIES], read_source(spark, source_dir, "delivery_lines"))
-    cleaned = {role: fn(refreshed[role]) for role, fn in CLEANERS.items()}
-    return stack_dimensions(extend_dimensions(first.dims, cleaned, f"{root}/stable"))
-
-
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables (DuckDB dialect).
 # ---------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import assign_keys, assign_keys_ranged, distinct_members
-from ..sources.storage import LOAD, output_root, read_source, release, run_concurrently, write_table, zone_path
+from ..sources.storage import LOAD, output_root, read_back, read_source, release, run_concurrently, write_table, zone_path
 
 COMPANIES = "companies"
 METRICS = "metrics"
@@ -165,14 +165,14 @@ def members_of(dims: Mapping[str, Dimension]) -> DataFrame:
 
 def write_dimensions(keyed: DataFrame, root: str, specs: Sequence[DimensionSpec]) -> dict[str, Dimension]:
     """Write each dimension of frozen stacked members to ``root/load/<name>`` as concurrent jobs."""
-    spark = keyed.sparkSession
     # Member counts of every dimension in one small aggregation.
     sizes = {r.dimension: r.n for r in keyed.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def write(spec: DimensionSpec) -> Dimension:
         path = zone_path(root, LOAD, spec.name)
-        write_table(shape(spec, keyed), path)
-        return Dimension(spec, spark.read.parquet(path), sizes.get(spec.name, 0), path)
+        members = shape(spec, keyed)
+        write_table(members, path)
+        return Dimension(spec, read_back(members, path), sizes.get(spec.name, 0), path)
 
     built = run_concurrently([lambda s=s: write(s) for s in specs])
     return {d.spec.name: d for d in built}
@@ -189,10 +189,11 @@ def extend_dimensions(
     Members not seen before are numbered in each dimension's own order and
     placed after that dimension's largest earlier key; members that vanished
     keep their keys too, so no key is ever reused. All dimensions go through
-    one anti join and one ranged key assignment.
+    one anti join and one ranged key assignment. Dimensions of a source that is
+    not among ``tables`` are written as they were.
     """
     before = members_of({s.name: previous[s.name] for s in specs})
-    current = stacked_members(tables, specs)
+    current = stacked_members(tables, [s for s in specs if s.source in tables])
     cols = ["dimension", "_label", "_code_text", "_code_num"]
     cond = None
     for c in cols:

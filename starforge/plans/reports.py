@@ -18,13 +18,14 @@ from ..functions.localized import (
     format_br_integer,
     format_br_money,
     parse_br_date,
-    parse_br_decimal,
+    round_br_number,
     parse_br_number,
 )
 from ..operators.joins import hot_values, lookup_key
 from ..operators.localized import add_calendar as calendar_columns
 from ..functions.text import LIST_SEPARATOR, division_of
-from ..sources.storage import output_root, read_source, write_table, zone_path
+from ..sources.storage import output_base, read_source, write_table
+from ..sources.versions import new_folder, publish
 from . import cleaning
 from . import sqltext as _q
 from .dimensions import SPECS, Dimension
@@ -300,7 +301,7 @@ def run_format_localized(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.select(
         "cod_cnpj",
         format_br_integer("qtd_total_veiculos_leves").alias("leves_txt"),
-        format_br_decimal(parse_br_decimal("latitude")).alias("lat_txt"),
+        format_br_decimal(round_br_number("latitude")).alias("lat_txt"),
     )
 
 
@@ -333,22 +334,25 @@ def flatten_star(fact: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
     """
     by_key = {d.spec.key: d for d in dims.values()}
     out, columns = fact, []
+    hot = hot_values(fact, [key for key, d in by_key.items() if d.spec.grows and key in fact.columns])
     for column in fact.columns:
         if column not in by_key:
             columns.append(column)
             continue
         dim = by_key[column]
-        hot = hot_values(fact, column) if dim.spec.grows else None
         for name in [dim.spec.label[0], *([dim.spec.code[0]] if dim.spec.code else [])]:
-            out = lookup_key(out, dim.df, {column: column}, name, hot=hot)
+            out = lookup_key(out, dim.df, {column: column}, name, hot=hot.get(column))
             columns.append(name)
     return out.select(*columns)
 
 
 def run_flatten_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table, published as the newest version at `empresa_completa` under the output folder."""
     star = _star(spark, source_dir)
-    path = zone_path(output_root(spark), "load", "empresa_completa")
+    place = f"{output_base(spark)}/empresa_completa"
+    path = new_folder(place)
     write_table(flatten_star(star.fact, star.dims), path)
+    publish(spark, place, path, [path])
     return spark.read.parquet(path)
 
 
@@ -564,7 +568,7 @@ TOP_CITIES_SQL = (
     "nm_municipio ASC) AS INTEGER) AS city_rank, nm_municipio, companies FROM (SELECT nm_municipio, "
     "CAST(count(DISTINCT cd_cnpj) AS BIGINT) AS companies FROM cc GROUP BY nm_municipio) QUALIFY city_rank <= 10"
 )
-_BR = r"^\s*([+-]?)(?:R\$ )?(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))?\s*$"
+_BR = r"^ *([+-]?)(?:R\$ )?(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))? *$"
 
 
 def _br_number_sql(x: str) -> str:

@@ -120,11 +120,6 @@ def classify_activities(activities: DataFrame, taxonomy: DataFrame, dims: Mappin
     )
 
 
-def _hot_for(table: DataFrame, dims: Mapping[str, Dimension], name: str, column: str) -> DataFrame | None:
-    """Hot values of a column whose dimension grows with the data; None for fixed code lists."""
-    return hot_values(table.select(column), column) if dims[name].spec.grows else None
-
-
 def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
     """Cleaned companies with their seven dimension keys.
 
@@ -141,15 +136,16 @@ def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFra
     df = _lookup(
         df, dims, "dim_natureza_classificacao_juridica", {"de_classif_natureza_juridica": "desc_classificacao_natureza_juridica"}
     )
-    for name, column in [
-        ("dim_uf", "sg_uf"),
-        ("dim_bairro", "nm_bairro"),
-        ("dim_municipio", "nm_municipio"),
-        ("dim_logradouro", "nm_logradouro"),
-        ("dim_situacao", "de_situacao"),
-    ]:
-        label = dims[name].spec.label[0]
-        df = _lookup(df, dims, name, {column: label}, hot=_hot_for(companies, dims, name, column))
+    single = {
+        "dim_uf": "sg_uf",
+        "dim_bairro": "nm_bairro",
+        "dim_municipio": "nm_municipio",
+        "dim_logradouro": "nm_logradouro",
+        "dim_situacao": "de_situacao",
+    }
+    hot = hot_values(companies, [column for name, column in single.items() if dims[name].spec.grows])
+    for name, column in single.items():
+        df = _lookup(df, dims, name, {column: dims[name].spec.label[0]}, hot=hot.get(column))
     return df
 
 
@@ -343,10 +339,14 @@ def _cleaned(spark: SparkSession, source_dir: str, roles: list[str]) -> dict[str
 
 
 def run_build_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole build, every table replaced; returns the fact as written."""
-    from ..sources.storage import output_root
-
-    return build_star(read_raw(spark, source_dir), output_root(spark)).fact
+    """Whole build, published as the newest version at `star` under the output folder; returns the fact as written."""
+    from ..sources.storage import output_base
+    from ..sources.versions import new_folder, publish
+
+    place = f"{output_base(spark)}/star"
+    build = build_star(read_raw(spark, source_dir), new_folder(place))
+    publish(spark, place, build.root, build.paths.values())
+    return build.fact
 
 
 # Folders of the stars that reports of this process share, by application and inputs.

@@ -79,7 +79,12 @@ def freeze(df: DataFrame, label: str) -> DataFrame:
     with _MADE_LOCK:
         _MADE.add(path.rsplit("/", 1)[-1])
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return read_back(df, path)
+
+
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The rows of ``df`` as written to ``path``; its columns are known, so no file is opened to find them."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def release(df: DataFrame) -> None:

@@ -73,9 +73,9 @@ def test_bands(spark):
 
 
 def test_brazilian_numbers(spark):
-    values = ["-23,550520", "1.234,56", "0", "-R$ 1.234,56", "-23.550520", "-", "", None, "0,0", "12.34", " +5 "]
+    values = ["-23,550520", "1.234,56", "0", "-R$ 1.234,56", "-23.550520", "-", "", None, "0,0", "12.34", " +5 ", "\t5", "5\n", " 5\n"]
     got = [r[0] for r in one_column(spark, values).select(localized.parse_br_number("v")).collect()]
-    assert got == [-23.55052, 1234.56, 0.0, -1234.56, None, None, None, None, 0.0, None, 5.0]
+    assert got == [-23.55052, 1234.56, 0.0, -1234.56, None, None, None, None, 0.0, None, 5.0, None, None, None]
 
 
 def test_brazilian_dates(spark):
@@ -101,6 +101,17 @@ def test_brazilian_formatting(spark):
     assert [tuple(r) for r in rows] == [("1.234.567", "-23,56"), ("-99", "0,00"), (None, None), ("0", "1.234,57")]
 
 
+def test_values_end_where_the_text_ends(spark):
+    assert [r[0] for r in one_column(spark, ["5\n", ".5\n", "5 ", "5\r\n"]).select(text.lenient_int("v")).collect()] == [None, None, 5, None]
+    assert [r[0] for r in one_column(spark, ["2020-01-05\n"]).select(localized.parse_br_date("v")).collect()] == [None]
+
+
+def test_decimals_are_rounded_once(spark):
+    values = ["0,00499999999999999", "0,005", "-0,00500000000000000001", "123456789012345678901234567890,125", "7", "-0,004", "x"]
+    got = [r[0] for r in one_column(spark, values).select(localized.format_br_decimal(localized.round_br_number("v"))).collect()]
+    assert got == ["0,00", "0,01", "-0,01", "123.456.789.012.345.678.901.234.567.890,13", "7,00", "0,00", None]
+
+
 def test_expressions_stay_on_the_jvm(spark):
     df = one_column(spark, ["1"]).select(text.lenient_int("v"), localized.parse_br_date("v"), classify.sector_of(F.lit(1)))
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -80,27 +80,7 @@ def test_deduplicate_keeps_one_row_per_id(spark, odd):
     assert out.select(*COMPANY_COLUMNS).subtract(companies.select(*COMPANY_COLUMNS)).count() == 0
 
 
-def test_stable_keys_survive_a_refresh(spark, sf001):
-    from starforge.plans.dimensions import members_of
-
-    root = tempfile.mkdtemp(prefix="stable-")
-    before_root = spark.conf.get("starforge.output.root", None)
-    spark.conf.set("starforge.output.root", root)
-    try:
-        stacked = deliveries.run_stable_surrogate_keys(spark, sf001)
-        first = star.build_star(star.read_raw(spark, sf001), root, resume=True)
-        before = {(r.dimension, r._label, r._code_text, r._code_num): r.member_key for r in members_of(first.dims).collect()}
-        after = {}
-        for r in stacked.collect():
-            after.setdefault(r.dimension, []).append(r)
-        for name, members in after.items():
-            keys = sorted(r.member_key for r in members)
-            assert keys == list(range(1, len(keys) + 1)), name
-        kept = {(r.dimension, r.label, r.member_key) for r in stacked.collect()}
-        for (dim, label, _, _), key in before.items():
-            assert (dim, label, key) in kept
-    finally:
-        if before_root is None:
-            spark.conf.unset("starforge.output.root")
-        else:
-            spark.conf.set("starforge.output.root", before_root)
+def test_records_with_an_empty_id_are_kept(spark):
+    rows = [tuple([i, *[str(n)] * (len(COMPANY_COLUMNS) - 1)]) for n, i in enumerate(["", "", None, "1", "1"])]
+    out = deliveries.deduplicate_companies(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COMPANY_COLUMNS)))
+    assert sorted(str(r.cd_cnpj) for r in out.collect()) == ["", "", "1", "None"]

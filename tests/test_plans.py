@@ -74,7 +74,7 @@ def test_split_lookup_equals_plain_lookup(spark):
     df = spark.createDataFrame(rows, "street string").withColumn("i", F.monotonically_increasing_id())
     dim = spark.createDataFrame([(i + 1, v) for i, v in enumerate(["HOT"] + [f"S{i}" for i in range(50)])],
                                 "id bigint, desc string")
-    hot = hot_values(df, "street", 0.1)
+    hot = hot_values(df, ["street"], 0.1)["street"]
     assert [r.street for r in hot.collect()] == ["HOT"]
     split = lookup_key(df, dim, {"street": "desc"}, "id", hot=hot)
     plain = lookup_key(df, dim, {"street": "desc"}, "id")
