@@ -111,13 +111,18 @@ def _members(spec: DimensionSpec, source: DataFrame) -> DataFrame:
     )
 
 
-def stacked_members(tables: Mapping[str, DataFrame], specs: Sequence[DimensionSpec] = DIMENSIONS) -> DataFrame:
-    """Distinct members of every dimension, stacked with the dimension's name."""
+def stacked_rows(tables: Mapping[str, DataFrame], specs: Sequence[DimensionSpec] = DIMENSIONS) -> DataFrame:
+    """The member of each dimension that each row of its source holds, stacked with the dimension's name."""
     parts = [_members(s, tables[s.source]) for s in specs]
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    return stacked.distinct()
+    return stacked
+
+
+def stacked_members(tables: Mapping[str, DataFrame], specs: Sequence[DimensionSpec] = DIMENSIONS) -> DataFrame:
+    """Distinct members of every dimension, stacked with the dimension's name."""
+    return stacked_rows(tables, specs).distinct()
 
 
 def keyed_members(tables: Mapping[str, DataFrame], specs: Sequence[DimensionSpec] = DIMENSIONS) -> DataFrame:

@@ -105,3 +105,10 @@ steps AS (SELECT cd_cnpj, valid_from, de_situacao AS to_status,
 SELECT CAST(date_trunc('month', valid_from) AS DATE) AS month, from_status, to_status, count(*) AS changes,
   count(DISTINCT cd_cnpj) AS companies FROM steps
 WHERE version > 1 AND from_status IS DISTINCT FROM to_status GROUP BY ALL"""
+# The latest record of each id by reference day, and registry records of all other ids or without one.
+CURRENT_COMPANIES_SQL = f"""WITH {_VERSIONS},
+latest AS (SELECT {_COLS}, valid_from AS reported_on FROM landed WHERE valid_from IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cd_cnpj ORDER BY valid_from DESC, received_at DESC, delivery_id DESC, line_no DESC) = 1)
+SELECT * FROM latest
+UNION ALL SELECT {", ".join(f"NULLIF({c}, '') AS {c}" for c in COMPANY_COLUMNS)}, NULL FROM registry WHERE cd_cnpj NOT IN (SELECT cd_cnpj FROM latest)
+UNION ALL SELECT {", ".join(f"NULLIF({c}, '') AS {c}" for c in COMPANY_COLUMNS)}, NULL FROM companies WHERE COALESCE(cd_cnpj, '') = ''"""

@@ -10,19 +10,27 @@ Each batch writes its own folder (``batch_id=N``) with ``overwrite``. After a
 stop, Spark replays an unfinished batch with the same id and the same files,
 so the replay replaces exactly what the interrupted attempt may have left, and
 nothing is lost or counted twice. Progress lives in the checkpoint folder.
+
+Streams that keep one row a key merge their batches now and then: a snapshot holds all
+batches up to its number, so a read covers one snapshot and the few batches after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import fill_missing
+from ..operators.joins import spread_null_key
 from ..plans import sqltext as _q
 from ..plans.cleaning import COMPANY_COLUMNS
-from ..plans.deliveries import read_deliveries
+from ..plans.deliveries import deduplicate_companies, good_lines, read_deliveries
+from ..plans.history import CURRENT_COMPANIES_SQL, reference_day, undated_files
 from ..sources.delimited import clean_line
+from ..sources.storage import file_system, is_complete, path_exists
 
 LINES_SCHEMA = "delivery_id bigint, file_name string, received_at timestamp_ntz, line_no bigint, line string"
 
@@ -50,6 +58,47 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+# Batches that are merged into the next snapshot.
+MERGE_EVERY = 10
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _numbered(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Numbers of the complete folders `name=N` under `root`, in order."""
+    if not path_exists(spark, root):
+        return []
+    fs, path = file_system(spark, root)
+    names = [str(f.getPath().getName()) for f in fs.listStatus(path)]
+    numbers = sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{name}="))
+    return [n for n in numbers if is_complete(spark, f"{root}/{name}={n}")]
+
+
+def _state_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
+    """The newest snapshot and all batches after it; with `upto`, as of that batch."""
+    snapshots = [n for n in _numbered(spark, f"{root}/snapshots", "upto") if upto is None or n < upto]
+    last = snapshots[-1:]
+    batches = [n for n in _numbered(spark, f"{root}/batches", "batch_id") if (not last or n > last[0]) and (upto is None or n <= upto)]
+    return [f"{root}/snapshots/upto={n}" for n in last] + [_batch_path(f"{root}/batches", n) for n in batches]
+
+
+def _add_batch(rows: DataFrame, root: str, batch_id: int, merge: Merge) -> None:
+    """Store a batch's merged rows; every MERGE_EVERY batches, merge all so far into a snapshot.
+
+    A replayed batch writes the same folders again. Merged batches are left in
+    place, since readers may still use them.
+    """
+    spark = rows.sparkSession
+    merge(rows).write.mode("overwrite").parquet(_batch_path(f"{root}/batches", batch_id))
+    if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+        state = spark.read.parquet(*_state_paths(spark, root, upto=batch_id))
+        merge(state).write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id}")
+
+
+def _read_state(spark: SparkSession, root: str, merge: Merge) -> DataFrame:
+    return merge(spark.read.parquet(*_state_paths(spark, root)))
+
+
 def stage_deliveries(
     spark: SparkSession,
     landing_dir: str,
@@ -72,6 +121,10 @@ def staged_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop("batch_id")
 
 
+def _add_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sg_uf", "cd_cnpj").agg(F.sum("records").alias("records"))
+
+
 def count_by_state(
     spark: SparkSession,
     landing_dir: str,
@@ -83,21 +136,59 @@ def count_by_state(
     """Keep per-(state, company id) record counts of every landed file."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = read_deliveries(batch)
-        counts = rows.groupBy(fill_missing("sg_uf").alias("sg_uf"), "cd_cnpj").agg(F.count(F.lit(1)).alias("records"))
-        counts.write.mode("overwrite").parquet(_batch_path(state_dir, batch_id))
+        rows = read_deliveries(batch).select(fill_missing("sg_uf").alias("sg_uf"), "cd_cnpj", F.lit(1).cast("bigint").alias("records"))
+        _add_batch(rows, state_dir, batch_id, _add_counts)
 
     return _start(landed_lines(spark, landing_dir, files_per_trigger), handle, checkpoint_dir, "count_by_state", available_now)
 
 
 def state_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Running totals per state: records, and distinct non-NULL company ids."""
-    per_id = spark.read.parquet(state_dir).groupBy("sg_uf", "cd_cnpj").agg(F.sum("records").alias("records"))
-    return per_id.groupBy("sg_uf").agg(
+    return _read_state(spark, state_dir, _add_counts).groupBy("sg_uf").agg(
         F.sum("records").cast("bigint").alias("records"), F.count("cd_cnpj").alias("companies")
     )
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """Per company id, the record of the latest reference day; of one day, the last received."""
+    order = F.struct("reported_on", "received_at", "delivery_id", "line_no")
+    return rows.groupBy("cd_cnpj").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "cd_cnpj"]), order).alias("_r")).select("cd_cnpj", "_r.*")
+
+
+def keep_current_companies(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    checkpoint_dir: str,
+    files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the latest known record of every company that a landed file names.
+
+    Records are ordered by the day that their file describes, not by arrival,
+    so late files replace nothing newer. Files whose name tells no day are
+    listed in ``undated`` under the state folder and not read.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        undated_files(batch).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/undated", batch_id))
+        rows = read_deliveries(good_lines(batch), keep=["file_name", "received_at", "delivery_id", "line_no"])
+        rows = rows.withColumn("reported_on", reference_day()).where(F.col("reported_on").isNotNull()).drop("file_name")
+        _add_batch(rows, state_dir, batch_id, _newest)
+
+    return _start(landed_lines(spark, landing_dir, files_per_trigger), handle, checkpoint_dir, "keep_current_companies", available_now)
+
+
+def current_companies(spark: SparkSession, companies: DataFrame, state_dir: str) -> DataFrame:
+    """One record per company: the stream's where it has one, else the registry's, with reported_on NULL."""
+    landed = _read_state(spark, state_dir, _newest).select(*COMPANY_COLUMNS, "reported_on")
+    registry = deduplicate_companies(companies).select(*[F.nullif(c, F.lit("")).alias(c) for c in COMPANY_COLUMNS])
+    ids = landed.select(F.col("cd_cnpj").alias("_landed"))
+    own = registry.withColumn("_id", spread_null_key("cd_cnpj", COMPANY_COLUMNS))
+    rest = own.join(ids, F.col("_id") == F.col("_landed"), "left_anti").select(*COMPANY_COLUMNS, F.lit(None).cast("date").alias("reported_on"))
+    return landed.unionByName(rest)
+
+
 def file_summaries(lines: DataFrame, lateness_days: int) -> DataFrame:
     """Per landed file: reference day, record count and whether it landed too late.
 
@@ -166,3 +257,4 @@ DAILY_DELIVERY_COUNTS_STREAM_SQL = (
     "AS records FROM delivery_lines GROUP BY delivery_id, file_name, received_at) "
     "WHERE received_at < CAST(reference_day + INTERVAL 8 DAY AS TIMESTAMP) GROUP BY reference_day"
 )
+STREAM_CURRENT_COMPANIES_SQL = CURRENT_COMPANIES_SQL

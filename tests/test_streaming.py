@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+from starforge.plans.cleaning import COMPANY_COLUMNS
 from starforge.plans.deliveries import read_deliveries
+from starforge.plans.history import company_history
 from starforge.streaming import deliveries as streams
 
+from .compare import assert_same
+from .conftest import duck_for
 
-def landing(spark, sf001):
-    """delivery_lines laid out as landed files: each delivery wholly inside one Parquet file."""
+
+def landing(spark, sf001, table="delivery_lines"):
+    """Landed lines laid out as files: each delivery wholly inside one Parquet file."""
     folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "lines")
-    lines = spark.read.parquet(os.path.join(sf001, "delivery_lines.parquet"))
-    lines.repartition("delivery_id").write.parquet(folder)
+    lines = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+    lines.repartition(6, "delivery_id").write.parquet(folder)
     return folder, lines
 
 
 def run_in_two_parts(start, spark, folder, out):
-    """Process one file, stop, then restart from the same checkpoint and finish."""
-    checkpoint = out + "-checkpoint"
-    first = start(spark, folder, out, checkpoint, files_per_trigger=1)
-    first.awaitTermination()
-    again = start(spark, folder, out, checkpoint, files_per_trigger=1)
-    again.awaitTermination()
+    """Process what has landed, stop, let the other half land, then restart from the same checkpoint and finish."""
+    checkpoint, held = out + "-checkpoint", tempfile.mkdtemp(prefix="held-")
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    for name in files[1::2]:
+        shutil.move(os.path.join(folder, name), held)
+    start(spark, folder, out, checkpoint, files_per_trigger=1).awaitTermination()
+    for name in files[1::2]:
+        shutil.move(os.path.join(held, name), folder)
+    start(spark, folder, out, checkpoint, files_per_trigger=1).awaitTermination()
 
 
 def test_stage_deliveries_once_each(spark, sf001):
@@ -66,3 +75,20 @@ def test_daily_counts_and_late_files(spark, sf001):
         want[f.reference_day] = (n + 1, rec + f.records)
     assert got == want
     assert {r.delivery_id for r in streams.late_files(spark, out).collect()} == {f.delivery_id for f in files if f.late}
+
+
+def test_current_companies_in_any_order(spark, sf001, monkeypatch):
+    """The files' names decide their order of arrival here, which has nothing to do with their days."""
+    monkeypatch.setattr(streams, "MERGE_EVERY", 2)
+    folder, _ = landing(spark, sf001, "update_lines")
+    out = os.path.join(tempfile.mkdtemp(prefix="current-"), "state")
+    run_in_two_parts(streams.keep_current_companies, spark, folder, out)
+    assert len(streams._state_paths(spark, out)) <= 2 < len(os.listdir(f"{out}/batches"))
+    con = duck_for(sf001)
+    con.execute(f"CREATE VIEW update_lines AS SELECT * FROM read_parquet('{sf001}/update_lines.parquet')")
+    companies = spark.read.parquet(f"{sf001}/companies.parquet")
+    assert_same(streams.current_companies(spark, companies, out), con, streams.STREAM_CURRENT_COMPANIES_SQL)
+    # The current version of each company's history says the same.
+    current = company_history(companies, spark.read.parquet(f"{sf001}/update_lines.parquet")).where("is_current").select(*COMPANY_COLUMNS)
+    kept = streams.current_companies(spark, companies, out).where("cd_cnpj is not null").select(*COMPANY_COLUMNS)
+    assert current.exceptAll(kept).count() == 0 == kept.exceptAll(current).count()
