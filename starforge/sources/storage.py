@@ -9,6 +9,7 @@ under the session's checkpoint folder, which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import gc
 import threading
 import uuid
 from collections.abc import Callable, Sequence
@@ -104,6 +105,16 @@ def release(df: DataFrame) -> None:
             fs.delete(hpath, True)
 
 
+def drop_old_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished steps before a large one begins.
+
+    Spark deletes a shuffle's files once its driver has collected the plan
+    that made them, which can take long while the driver has memory to spare.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.java.lang.System.gc()
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Replace the table at ``path`` with the rows of ``df``."""
     df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
