@@ -2,9 +2,9 @@
 
 Iterative quantisation learns a rotation after which the signs of the components
 make balanced codes: similar vectors agree in most bits. Each table files the
-vectors of a label under a few bits of their code, chosen at random; a pair at the
-threshold agrees on one table's bits with a known chance, which sets how many
-tables are needed. More vectors get longer keys and more tables, so buckets stay
+vectors of a label under a few bits of their code, chosen at random; how many bits a
+pair at the threshold differs in has a known distribution, which sets how many tables
+are needed. More vectors get longer keys and more tables, so buckets stay
 small. Vectors that meet in a bucket are compared by their original components.
 """
 
@@ -24,7 +24,7 @@ from starforge.sources.storage import freeze, read_source
 SAMPLE = 10_000
 ROUNDS = 30
 # Share of pairs at the threshold that no table may bring together.
-MISSED = 0.005
+MISSED = 0.04
 BUCKET = 2_048
 # Buckets are compared in groups of about this many rows.
 GROUP = 10_000
@@ -43,11 +43,27 @@ def learn_rotation(sample: np.ndarray) -> np.ndarray:
     return axes @ turn
 
 
+def missed(tables: int, size: int, bits: int, similarity: float) -> float:
+    """Expected share of pairs at the threshold that meet in none of so many tables of `size` bits.
+
+    A pair's differing bits are the same in all tables, so the chance is worked
+    out for each number of them and averaged.
+    """
+    differs = math.acos(similarity) / math.pi
+    share = 0.0
+    for d in range(bits + 1):
+        meet = math.comb(bits - d, size) / math.comb(bits, size)
+        share += math.comb(bits, d) * differs**d * (1 - differs) ** (bits - d) * (1 - meet) ** tables
+    return share
+
+
 def tables_for(count: int, bits: int, similarity: float) -> list[np.ndarray]:
     """The code bits that each table files by, for so many vectors."""
     size = min(bits, max(4, round(math.log2(count + 1)) - 8))
-    agree = (1 - math.acos(similarity) / math.pi) ** size
-    number = math.ceil(math.log(MISSED) / math.log(1 - agree))
+    # With few bits, some pairs differ so much that no number of tables brings them together; then fewer bits are filed.
+    while size > 1 and missed(1 << 10, size, bits, similarity) > MISSED:
+        size -= 1
+    number = next(n for n in range(1, (1 << 10) + 1) if n == 1 << 10 or missed(n, size, bits, similarity) <= MISSED)
     random = np.random.default_rng(5)
     return [np.sort(random.choice(bits, size, replace=False)) for _ in range(number)]
 
@@ -66,8 +82,14 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str = "ve
     valid = F.coalesce(finite & F.col("label").isNotNull() & F.col("id").isNotNull(), F.lit(False))
     # Equal vectors of a label are one class with a count, however many they are.
     classes = freeze(every.where(valid).groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    sizes = [r[0] for r in classes.select(F.size("v")).distinct().limit(1_000).collect()]
-    found = [_linked(classes.where(F.size("v") == n), n, similarity) for n in sizes]
+    # Vectors of similar lengths are compared together, the shorter ones filled up with zeros and their length made part of the label.
+    step = F.ceil(F.log2(F.size("v")))
+    widths = {r[0]: r[1] for r in classes.groupBy(step).agg(F.max(F.size("v"))).collect()}
+    own = F.concat_ws(" ", F.size("v"), "label").alias("label")
+    found = [
+        _linked(classes.where(step == n).select(own, "id", "copies", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v"))).alias("v")), width, similarity)
+        for n, width in widths.items()
+    ]
     if not found:
         return every.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     links = found[0]

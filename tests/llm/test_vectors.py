@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm import recurrent
-from starforge.llm.near_vectors import near_vectors
+from starforge.llm.near_vectors import near_vectors, tables_for
 from starforge.llm.top_scores import top_scores
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -36,6 +38,38 @@ def test_near_vectors(spark, rows):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (33, 200, 201, 202, 203))
 
 
+def test_components_and_lengths(spark):
+    """Every length is compared with its own only; components follow links over several steps."""
+    r = np.random.default_rng(6)
+    rows = []
+    for n in (1, 2, 3, 5, 8, 13, 16):
+        v = r.normal(size=n)
+        # The first two vectors are equal, the third is far off.
+        rows += [(len(rows) + i, (x * (1 + i)).tolist(), 1) for i, x in enumerate((v, v, -v))]
+    chain = np.zeros((5, 16))
+    for i in range(5):
+        chain[i, :2] = math.cos(0.35 * i), math.sin(0.35 * i)
+    rows += [(100 + i, x.tolist(), 1) for i, x in enumerate(chain)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for first in range(0, 21, 3):
+        assert [got[first + i] for i in range(3)] == [(1, first), (1, first), (0, first + 2)]
+    assert [got[100 + i] for i in range(5)] == [(1, 100), (2, 100), (2, 100), (2, 100), (1, 100)]
+    assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("count", [1_000, 10_000_000, 1_000_000_000])
+def test_few_pairs_are_missed(count):
+    """Pairs with random differing bits meet in some table, however many vectors there are."""
+    tables = tables_for(count, 64, 0.93)
+    differ = np.random.default_rng(1).random((5_000, 64)) < math.acos(0.93) / math.pi
+    assert np.mean([~differ[:, t].any(axis=1) for t in tables], axis=0).astype(bool).mean() >= 0.95
+
+
+def test_empty_vectors_have_no_score(spark):
+    empty = spark.createDataFrame([(i, [], 1) for i in range(3)], SCHEMA)
+    assert {r["score"] for r in top_scores(empty, F.col("vec_id") == 0).collect()} == {0}
+
+
 def test_top_scores(spark, rows):
     got = top_scores(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect()
     good = [(i, np.floor(64 * np.array(v, float)).astype(int)) for i, v, _ in rows if v and all(c is not None and c == c for c in v)]
