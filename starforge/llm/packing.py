@@ -40,7 +40,8 @@ class Encoder:
     """Token ids of a byte-level BPE file for `tokenizers`.
 
     Texts of ASCII and accented Latin letters go through a faster library with the
-    same vocabulary; all others through `tokenizers` itself.
+    same vocabulary; all others, and those that spell out a special token, through
+    `tokenizers` itself.
     """
 
     def __init__(self, path: str):
@@ -48,18 +49,19 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._any = Tokenizer.from_file(path)
-        self._any.encode_special_tokens = True
         # Such files write bytes that don't print as characters from U+0100 on.
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         byte = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        special = set(self._any.get_added_tokens_decoder())
+        added = self._any.get_added_tokens_decoder()
+        special = set(added)
+        self._slow = re.compile("|".join([_SETTLED.pattern, *(re.escape(t.content) for t in added.values())]))
         ranks = {bytes(byte[c] for c in word): i for word, i in model["vocab"].items() if i not in special}
         self._fast = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        if _SETTLED.search(text):
+        if self._slow.search(text):
             return np.array(self._any.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.asarray(self._fast.encode_to_numpy(text), np.uint32)
 

@@ -192,3 +192,14 @@ def test_large_group_of_near_copies_stays_whole(spark):
     assert (100 * common >= 80 * (400 - common)).sum(1).min() > 1_000
     got = near_copies(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), size=1).collect()
     assert len(got) == 6_000 and {x["component_id"] for x in got} == {0}
+
+
+def test_token_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    from starforge.llm.packing import Encoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, plain = Encoder(path), Tokenizer.from_file(path)
+    for text in ["a <|endoftext|> b", "", "It's 42,  a   test\n\n", "naïve Ünïcode", "日本語 text", "<|endoftext", "x" * 5_000]:
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
