@@ -85,7 +85,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 6
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out = [np.zeros((0, 3), np.int64)]
         if rows.num_rows and asked.num_rows:
-            width = max(max(map(len, t["v"].to_pylist())) for t in (rows, asked))
+            width = max(1, *(max(map(len, t["v"].to_pylist())) for t in (rows, asked)))
             both, ids = _matrix(rows, width), np.asarray(rows["id"])
             low = int(both.min(initial=0))
             index = slices(both - low)
