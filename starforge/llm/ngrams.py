@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starforge.llm import blocks as B
 from starforge.llm.words import mix, pack, pieces, split_words, unpack
@@ -25,6 +26,8 @@ PIECE_BYTES = 3 << 20
 # Bytes of a hash sent to a shard, which holds few enough n-grams for 40 bits.
 _WIDTH = 5
 _SUMS = 3
+# 8 MB; with 5 million keys, one unknown key in fourteen is still asked for.
+_FILTER_BITS = 26
 
 
 def word_keys(hashes: np.ndarray) -> np.ndarray:
@@ -50,6 +53,16 @@ def pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(history * np.uint64(0xC2B2AE3D27D4EB4F) + word)
 
 
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every `key` sets one bit: a key whose bit is not set is not in the table."""
+    place = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    words = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    out = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
+    out[words["word"]] = words["bits"]
+    return out.view(np.uint64)
+
+
 def sum_by_document(
     docs: DataFrame,
     entries: DataFrame,
@@ -58,22 +71,24 @@ def sum_by_document(
     id_col: str = "doc_id",
     text_col: str = "text",
     read=tokens,
+    known: np.ndarray | None = None,
 ) -> DataFrame:
     """Sum the entries of every word and word pair of each document.
 
     entries: rows (key bigint, value double, base double, known double), one per
     word or pair. size: bytes of text in docs. local: sorted `key` and `sums`
     (n x 3) of frequent entries, answered without a lookup; their number must
-    have a fixed bound. read: turns a batch into tokens, as `tokens` does.
+    have a fixed bound. read: turns a batch into tokens, as `tokens` does. known: the
+    `key_filter` of all other entries; without it, each n-gram is asked for.
     Returns the id, n_tokens, value, base and known per row of docs.
     """
     _, shards = B.layout(size)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((local["key"], local["sums"]))
+    shared = context.broadcast((local["key"], local["sums"], known))
     asked = pa.schema([("shard", pa.int32()), ("piece", pa.int64()), ("texts", pa.binary()), ("keys", pa.binary()), ("ids", pa.binary()), ("sums", pa.binary())])
 
     def ask(batches):
-        frequent, frequent_sums = shared.value
+        frequent, frequent_sums, filter_bits = shared.value
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in pieces(batch, text_col, PIECE_BYTES):
@@ -88,7 +103,11 @@ def sum_by_document(
                 found = at >= 0
                 sums = np.stack([np.bincount(owner[found], frequent_sums[at[found], i], part.num_rows) for i in range(_SUMS)], 1)
                 rows = [(number % shards, number, None, None, np.stack([B.id_values(part[id_col]), np.diff(first)]).tobytes(), sums.tobytes())]
-                everything, owner = everything[~found], owner[~found]
+                rest = ~found
+                if filter_bits is not None:
+                    place = everything & np.uint64((1 << _FILTER_BITS) - 1)
+                    rest &= (filter_bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                everything, owner = everything[rest], owner[rest]
                 order, cuts = B.shard_order(everything, shards)
                 everything, owner = everything[order], owner[order]
                 for shard in np.flatnonzero(np.diff(cuts)):
