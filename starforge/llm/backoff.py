@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType
 from starforge.llm import blocks as B
 from starforge.llm.ngrams import NOTHING, pair_keys, sum_by_document, tokens
 from starforge.llm.words import pack, pieces, unpack
-from starforge.sources.storage import freeze, read_source, scratch_path
+from starforge.sources.storage import drop_old_shuffles, freeze, read_source, release, scratch_path
 
 # Text that is counted together before the counts are sent on.
 COUNTED_BYTES = 8 << 20
@@ -28,6 +28,7 @@ DISCOUNTED = 5
 # Words that make up at least this share of all tokens are sent to every task; there are at most 1 / share of them.
 FREQUENT = 1 / 20_000
 _WIDTH = 6
+ENTRIES = "key bigint, value double, base double, known double, n bigint, length int"
 
 
 @dataclass
@@ -121,29 +122,42 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
     seen = counted.agg(F.sum("p")).first()[0] or 0.0
     unknown = max(1 - seen, 1 / (total + 1))
     counted = counted.withColumn("p", F.col("p") * ((1 - unknown) / seen if seen else 1.0))
-    lower = counted.select(F.col("key").alias("word"), F.col("p").alias("lower"))
-    upper = counted.select(F.col("key").alias("history"), F.col("n").alias("total"))
-    given = freeze(
-        pairs.join(lower, "word").join(upper, "history").select("history", "word", "lower", "total", (_discounted(F.col("n"), pair_ratios) / F.col("total")).alias("p")), "given"
-    )
-    free = F.greatest(1 - F.col("seen"), 1 / (F.col("total") + 1))
-    weights = given.groupBy("history").agg(F.sum("p").alias("seen"), F.sum("lower").alias("below"), F.first("total").alias("total"))
-    weights = weights.select("history", F.log10(free / F.greatest(1 - F.col("below"), F.lit(1e-15))).alias("weight"), ((1 - free) / F.col("seen")).alias("scale"))
+
+    # Pairs are the bulk of the model, so each is shuffled as rarely as can be, and what a step leaves behind goes before the next.
+    often = F.col("n") >= FREQUENT * total
+    lower = counted.select(F.col("key").alias("word"), F.col("p").alias("lower"), often.alias("often"))
+    given = freeze(_attach(pairs, lower, "word").select("history", _pair_key(F.col("history"), F.col("word")).alias("key"), "n", "lower"), "given")
+    release(pairs)
+    drop_old_shuffles(spark)
+    weights = given.groupBy("history").agg(F.sum(_discounted(F.col("n"), pair_ratios)).alias("kept"), F.sum("lower").alias("below"))
+    weights = counted.select(F.col("key").alias("history"), F.col("n").alias("total"), often.alias("often")).join(weights, "history")
+    free = F.greatest(1 - F.col("kept") / F.col("total"), 1 / (F.col("total") + 1))
+    weights = weights.select("history", "often", F.log10(free / F.greatest(1 - F.col("below"), F.lit(1e-15))).alias("weight"), ((1 - free) / F.col("kept")).alias("scale"))
+    weights = freeze(weights, "history-weights")
+    drop_old_shuffles(spark)
 
     base = total + 0.5 * (distinct + 1)
-    of_words = counted.join(weights.withColumnRenamed("history", "key"), "key", "left").select(
+    of_words = counted.join(weights.select(F.col("history").alias("key"), "weight"), "key", "left").select(
         _pair_key(F.lit(int(NOTHING[0])), F.col("key")).alias("key"), (F.log10("p") + F.coalesce("weight", F.lit(0.0))).alias("value"), F.log10((F.col("n") + 0.5) / base).alias("base"), F.lit(1.0).alias("known"), "n", F.lit(1).alias("length")
     )
-    of_pairs = given.join(weights, "history").select(
-        _pair_key(F.col("history"), F.col("word")).alias("key"),
-        (F.log10(F.col("p") * F.col("scale")) - F.col("weight") - F.log10("lower")).alias("value"),
+    of_pairs = _attach(given, weights, "history").select(
+        "key", (F.log10(_discounted(F.col("n"), pair_ratios) * F.col("scale")) - F.col("weight") - F.log10("lower")).alias("value"),
         F.lit(0.0).alias("base"), F.lit(0.0).alias("known"), F.lit(0).cast("bigint").alias("n"), F.lit(2).alias("length"),
     )
     path = scratch_path(spark, "backoff")
     of_words.unionByName(of_pairs).write.partitionBy("length").parquet(path)
+    for table in (given, weights, words):
+        release(table)
+    drop_old_shuffles(spark)
     return Backoff(path, total, distinct, float(np.log10(unknown)), float(np.log10(0.5 / base)))
 
 
+def _attach(pairs: DataFrame, words: DataFrame, column: str) -> DataFrame:
+    """Join what is known of a pair's word: frequent words are sent to every task, so only pairs of rare ones are shuffled."""
+    frequent = F.broadcast(words.where("often"))
+    return pairs.join(frequent, column).unionByName(pairs.join(frequent, column, "left_anti").join(words.where("not often"), column))
+
+
 @F.pandas_udf(LongType())
 def _pair_key(history, word):
     import pandas as pd
@@ -156,7 +170,7 @@ def score(docs: DataFrame, model: Backoff, id_col: str = "doc_id", text_col: str
 
     A null or empty text is its end alone. Rows are neither dropped nor merged.
     """
-    entries = docs.sparkSession.read.parquet(model.path)
+    entries = docs.sparkSession.read.schema(ENTRIES).parquet(model.path)
     often = entries.where((F.col("length") == 1) & (F.col("n") >= FREQUENT * model.tokens)).toPandas()
     keys = often["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
