@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gc
 import threading
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -110,9 +111,12 @@ def drop_old_shuffles(spark: SparkSession) -> None:
 
     Spark deletes a shuffle's files once its driver has collected the plan
     that made them, which can take long while the driver has memory to spare.
+    Plans that the first collection makes unreachable go with the second.
     """
     gc.collect()
-    spark.sparkContext._jvm.java.lang.System.gc()
+    for _ in range(2):
+        spark.sparkContext._jvm.java.lang.System.gc()
+        time.sleep(0.5)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
