@@ -26,8 +26,8 @@ PIECE_BYTES = 3 << 20
 # Bytes of a hash sent to a shard, which holds few enough n-grams for 40 bits.
 _WIDTH = 5
 _SUMS = 3
-# 8 MB; with 5 million keys, one unknown key in fourteen is still asked for.
-_FILTER_BITS = 26
+# 2 MB; with 2 million keys, one unknown key in eight is still asked for.
+_FILTER_BITS = 24
 
 
 def word_keys(hashes: np.ndarray) -> np.ndarray:
@@ -57,7 +57,7 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     """A bitmap of fixed size in which every `key` sets one bit: a key whose bit is not set is not in the table."""
     place = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    words = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
     out[words["word"]] = words["bits"]
     return out.view(np.uint64)
