@@ -36,8 +36,8 @@ SKETCH = 128
 NODE = 2_000
 # Documents that all parts of a large node share.
 SHARED = 8
-# Nodes are compared in groups of about this many documents.
-GROUP = 20_000
+# Nodes are compared in groups of about this many documents, and about this many bytes of their sets.
+GROUP, GROUP_BYTES = 20_000, 32 << 20
 # How far a sketch may understate the overlap: three standard errors.
 MARGIN = 3
 _WIDTH = 5
@@ -144,7 +144,9 @@ def _across_classes(large: DataFrame) -> DataFrame:
 
 def _in_groups(nodes: DataFrame, run, schema: str) -> DataFrame:
     """Apply `run` to groups of whole nodes, each sorted by node and id."""
-    groups = max(1, math.ceil(nodes.count() / GROUP))
+    sets = F.sum(F.octet_length("keys")) if "keys" in nodes.columns else F.lit(0)
+    count, size = nodes.agg(F.count("*"), F.coalesce(sets, F.lit(0))).first()
+    groups = max(1, math.ceil(count / GROUP), math.ceil(size / GROUP_BYTES))
 
     def sort_and_run(group: pa.Table) -> pa.Table:
         group = group.sort_by([("node", "ascending"), ("id", "ascending")])

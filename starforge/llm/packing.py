@@ -27,8 +27,8 @@ from starforge.sources.storage import freeze, read_source
 
 LENGTH = 1024
 END_ID = 0
-# Rows of a length that are ranked in one task, on average.
-RANKED_TOGETHER = 50_000
+# Rows of a length that are ranked in one task, on average; fewer if they carry their token ids.
+RANKED_TOGETHER, RANKED_WITH_IDS = 50_000, 5_000
 
 # The split pattern of byte-level BPE vocabularies of this family.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_i
             at = np.searchsorted(keys, size * most + np.minimum(rank, most - 1), side="right") - 1
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(table[at, 2] + rank - table[at, 1]), pa.array(table[at, 3])], [*batch.schema.names, "sequence_id", "offset"])
 
-    parts = max(1, -(-sum(histogram.values()) // RANKED_TOGETHER))
+    parts = max(1, -(-sum(histogram.values()) // (RANKED_WITH_IDS if keep_ids else RANKED_TOGETHER)))
     dealt = cuts.withColumn("part", F.pmod(F.xxhash64("id", "start"), F.lit(parts)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("length", "part").count().select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
