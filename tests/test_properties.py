@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from starforge.functions import localized, text
 
 # ASCII classes, as in Java's regular expressions.
-DECIMAL = re.compile(r"\s*([+-]?\d+)(\.\d*)?\s*", re.ASCII)
-BARE = re.compile(r"\s*[+-]?\.\d*\s*", re.ASCII)
-BR = re.compile(r"\s*([+-]?)(?:R\$ )?(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))?\s*", re.ASCII)
+DECIMAL = re.compile(r" *([+-]?\d+)(\.\d+)? *", re.ASCII)
+BARE = re.compile(r" *[+-]?\.\d+ *", re.ASCII)
+BR = re.compile(r" *([+-]?)(?:R\$ )?(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))? *", re.ASCII)
 
 number_text = st.text(alphabet=list("0123456789+-., R$ex"), max_size=12) | st.none()
 
