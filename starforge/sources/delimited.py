@@ -2,7 +2,8 @@
 
 Two readers with the same rules:
 
-* ``read_delimited`` reads files with Spark's CSV source (splittable, parallel).
+* ``read_delimited`` reads files with Spark's CSV source (splittable, parallel),
+  each by its own header.
 * ``parse_landed_lines`` reads files that arrive as a table of lines (one row
   per line, tagged with the file they belong to). Each file's own header names
   its columns, so files with a byte-order mark or another column order are
@@ -17,12 +18,20 @@ spaces and case are kept, and a short line gets NULL trailing fields.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote as decode_url
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .storage import first_line
+
 BOM = "\ufeff"
 
+# Files whose headers are looked at at the same time.
+HEADER_READERS = 32
+
 # One field: a quoted run (doubled quotes inside; an unclosed quote runs to the
 # end of the line) or an unquoted run without ';'. A field starts at the line's
 # start or right after a ';' (a look-behind, so empty fields are never skipped).
@@ -37,9 +46,11 @@ def read_delimited(
 ) -> DataFrame:
     """Read headered ';' text as all-string columns, selected by header name.
 
-    A leading byte-order mark is dropped from the first header name. With
-    ``required``, a missing header name is an error and the result holds
-    exactly those columns in that order.
+    A leading byte-order mark is dropped from the first header name. Files whose
+    headers differ are read apart and put together by name; a column that a
+    file lacks is NULL in its rows. With ``required``, a header name missing
+    from any file is an error and the result holds exactly those columns in
+    that order. Before the read, the first line of every file is looked at.
     """
     reader = (
         spark.read.option("header", True)
@@ -51,17 +62,35 @@ def read_delimited(
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
     )
-    df = reader.csv(path)
-    renamed = [F.col(f"`{c}`").alias(c.lstrip(BOM)) for c in df.columns]
-    df = df.select(*renamed)
-    if required is not None:
-        missing = [c for c in required if c not in df.columns]
-        if missing:
-            raise ValueError(f"required header names missing: {missing}")
-        df = df.select(*required)
+    whole = reader.csv(path)
+    groups = _files_by_header(spark, whole)
+    parts = [_named(df, required) for df in ([whole] if len(groups) < 2 else map(reader.csv, groups))]
+    df = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
+def _files_by_header(spark: SparkSession, df: DataFrame) -> list[list[str]]:
+    """The files behind ``df``, those with equal headers together; files without any line are left out."""
+    files = sorted(decode_url(f) for f in df.inputFiles())
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(partial(first_line, spark), files))
+    groups: dict[str, list[str]] = {}
+    for file, header in zip(files, headers):
+        if header is not None:
+            groups.setdefault(header.lstrip(BOM).rstrip("\r"), []).append(file)
+    return list(groups.values())
+
+
+def _named(df: DataFrame, required: Sequence[str] | None) -> DataFrame:
+    df = df.select(*[F.col(f"`{c}`").alias(c.lstrip(BOM)) for c in df.columns])
+    if required is None:
+        return df
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"required header names missing: {missing}")
+    return df.select(*required)
+
+
 def write_delimited(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace ``path`` with headered ';' text that reads back to the same rows.
 

@@ -163,6 +163,23 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 text file that is not blank, unpacked if the file is compressed; None without one."""
+    fs, hpath = file_system(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(hpath)
+    stream = fs.open(hpath)
+    try:
+        unpacked = stream if codec is None else codec.createInputStream(stream)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(unpacked, "UTF-8"))
+        line = reader.readLine()
+        while line is not None and not line.strip():
+            line = reader.readLine()
+        return line
+    finally:
+        stream.close()
+
+
 def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
     """Run independent Spark actions (such as table writes) as concurrent jobs.
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+import tempfile
+
+import pytest
 
 from starforge.plans.cleaning import COMPANY_COLUMNS
 from starforge.plans.deliveries import quarantine_lines, read_deliveries
@@ -120,3 +124,19 @@ def test_landed_lines_without_their_header_fail(spark):
     lines = landed(spark, {1: [header, row], 2: [header, row]}).filter("delivery_id = 1 OR line_no > 1")
     with pytest.raises(Exception, match="no header"):
         parse_landed_lines(lines, COMPANY_COLUMNS).collect()
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="headers-")
+    texts = {"a b.csv": "\ufeffid;name\n1;x\n", "b.csv": "name;id\r\ny;2\r\n", "c.csv": "id;name\n3;z\n", "d.csv": ""}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    with gzip.open(os.path.join(folder, "e.csv.gz"), "wt", encoding="utf-8") as f:
+        f.write("more;name;id\n!;w;4\n")
+    got = read_delimited(spark, folder, ["id", "name"]).collect()
+    assert sorted(map(tuple, got)) == [("1", "x"), ("2", "y"), ("3", "z"), ("4", "w")]
+    every = {r["id"]: r["more"] for r in read_delimited(spark, folder).collect()}
+    assert every == {"1": None, "2": None, "3": None, "4": "!"}
+    with pytest.raises(ValueError, match="more"):
+        read_delimited(spark, folder, ["id", "more"])
