@@ -6,11 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.plans import deliveries, staging, star
 from starforge.plans.cleaning import COMPANY_COLUMNS, METRIC_COLUMNS
 from starforge.sources.delimited import write_delimited
-from starforge.sources.jdbc import Connection, RangePartitioning, read_jdbc, write_jdbc
+from starforge.sources.jdbc import Connection, RangePartitioning, balanced_ranges, read_jdbc, write_jdbc
 
 # An in-process Derby database: visible to this JVM only, enough for a single-machine test.
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -42,6 +43,31 @@ def test_jdbc_replace_and_partitioned_read(spark, sf001):
     assert by_text.rdd.getNumPartitions() == 2 and rows(by_text) == rows(numbered)
 
 
+def test_failed_write_leaves_the_old_table(spark):
+    conn = derby()
+    old = spark.createDataFrame([(1,), (2,)], "v int")
+    write_jdbc(old, conn, "t")
+    broken = spark.range(100).selectExpr("if(id = 99, raise_error('stop'), int(id)) AS v")
+    with pytest.raises(Exception, match="stop"):
+        write_jdbc(broken, conn, "t")
+    assert rows(read_jdbc(spark, conn, "t")) == [(1,), (2,)]
+    tables = read_jdbc(spark, conn, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') q")
+    assert rows(tables) == [("T",)]
+
+
+def test_ranges_follow_skewed_ids(spark):
+    # Made-up ids: most begin alike, a third is missing, some are not numbers.
+    ids = [f"00000{i:05d}" for i in range(600)] + [str(10**9 + i * 7919) for i in range(60)] + ["", "x", "é", "0"]
+    data = [(i, f"{n:08d}") for n, i in enumerate(ids)] + [(None, f"{n:08d}") for n in range(330)] + [(None, None)] * 6
+    df = spark.createDataFrame(data, "cd_cnpj string, cd_cep string")
+    conn = derby()
+    write_jdbc(df, conn, "skewed")
+    got = read_jdbc(spark, conn, "skewed", predicates=balanced_ranges(spark, conn, "skewed", ["cd_cnpj", "cd_cep"], 8))
+    assert rows(got) == rows(df)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * len(data) / 8
+
+
 def test_upload_and_stage_companies(spark, sf001):
     folder = tempfile.mkdtemp(prefix="upload-")
     companies = spark.read.parquet(os.path.join(sf001, "companies.parquet"))
