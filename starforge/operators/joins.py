@@ -89,6 +89,77 @@ def enrich(df: DataFrame, other: DataFrame, left_on: str, right_on: str, cols: S
     return joined.select(*[left[c] for c in df.columns], *[right[c] for c in cols])
 
 
+# An id with fewer rows than this is no burden to one task.
+CROWDED_ROWS = 100_000
+# Parts into which each table's rows of a crowded id are dealt.
+PARTS = 8
+# Ids that a table's sketch keeps count of; any id with more than about 1 / 1,000 of the rows is among them.
+_TRACKED = 16_384
+
+
+def crowded_ids(df: DataFrame, id_col: str, rows: int = CROWDED_ROWS) -> list[str]:
+    """The ids with at least ``rows`` rows each that also hold a notable share of the table; 1,000 at most.
+
+    One pass with a sketch of fixed size, so no id is shuffled. Estimated counts
+    suffice: which ids are listed decides how work is dealt out, not its result.
+    """
+    sketch = F.expr(f"approx_top_k(cast(`{id_col}` as string), 1000, {_TRACKED})")
+    found = df.where(F.col(id_col).isNotNull()).agg(sketch.alias("top")).first()["top"] or []
+    return [r["item"] for r in found if r["item"] is not None and r["count"] >= rows]
+
+
+def _cells_along(cells: Column, steps: Column, size: Column) -> Column:
+    """The cells of a grid with one more side, at the given steps of that side."""
+    return F.flatten(F.transform(cells, lambda c: F.transform(steps, lambda s: c * size + s)))
+
+
+def join_by_id(
+    df: DataFrame, others: Sequence[tuple[DataFrame, str]], id_col: str, crowded: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Left join several large tables on one id, with one shuffle of ``df`` and crowded ids dealt to many tasks.
+
+    ``crowded`` holds the crowded ids of ``df`` and of each other table, as
+    ``crowded_ids`` gives them; each must have rows in its table.
+
+    The rows of a crowded id form a grid with one side for each table that
+    crowds it: a row of that table has a fixed place on its own side and is
+    copied along the other sides, so every combination of rows meets in one
+    cell only. Equal rows share a place. All other ids have a single cell. Returns the columns of ``df``
+    and of every other table, which must differ, but for the ids of ``others``.
+    """
+    tables = [(df, id_col), *others]
+    crowds = [set(ids) for ids in crowded]
+    every = sorted(set().union(*crowds))
+    sides = [f"_n{t}" for t in range(len(tables))]
+
+    def placed(t: int, key: Column) -> DataFrame:
+        """Table ``t`` with its join key and one row for each cell that the row belongs to."""
+        table = tables[t][0].withColumn("_id", key)
+        if not every:
+            return table.withColumn("_cell", F.lit(0))
+        grid = df.sparkSession.createDataFrame(
+            [(i, *[PARTS if i in c else 1 for c in crowds]) for i in every], ", ".join(["_crowded string", *[f"{n} int" for n in sides]])
+        )
+        wide = table.join(F.broadcast(grid), F.col("_id") == F.col("_crowded"), "left")
+        cells = F.array(F.lit(0))
+        for u, side in enumerate(sides):
+            size = F.coalesce(side, F.lit(1))
+            own = F.pmod(F.xxhash64(*tables[t][0].columns), size).cast("int")
+            steps = F.array(own) if u == t else F.sequence(F.lit(0), size - 1)
+            cells = _cells_along(cells, steps, size)
+        return wide.select(*table.columns, F.explode(cells).alias("_cell"), *([F.col(n) for n in sides[1:]] if t == 0 else []))
+
+    joined = placed(0, spread_null_key(id_col, df.columns))
+    for t, (other, column) in enumerate(others, 1):
+        right = placed(t, F.col(column).cast("string")).where(F.col("_id").isNotNull())
+        right = right.select(F.col("_id").alias(f"_id{t}"), F.col("_cell").alias(f"_cell{t}"), *[c for c in other.columns if c != column])
+        joined = joined.join(right, (F.col("_id") == F.col(f"_id{t}")) & (F.col("_cell") == F.col(f"_cell{t}")), "left")
+        if every:
+            # A crowded id has rows in this table, so a cell without any only repeats what other cells hold.
+            joined = joined.where(F.col(f"_id{t}").isNotNull() | F.col(f"_n{t}").isNull() | (F.col(f"_n{t}") == 1))
+    return joined.select(*df.columns, *[c for other, column in others for c in other.columns if c != column])
+
+
 def prefix_join(
     df: DataFrame,
     lookup: DataFrame,

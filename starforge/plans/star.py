@@ -13,13 +13,13 @@ import json
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import division_of
-from ..operators.joins import hot_values, lookup_key, spread_null_key
+from ..operators.joins import crowded_ids, hot_values, join_by_id, lookup_key
 from ..sources.storage import (
     LOAD,
     TRANSFORM,
@@ -174,12 +174,9 @@ def build_fact(
         "id_nivel_atividade",
     )
     cls = classified.select(F.col("cd_cnpj").alias("_a_id"), "id_setor", "id_cnae_principal", "id_ramo")
-    # Both joins use one key column, so the second reuses the first one's partitioning;
-    # companies without an id get spread stand-in keys that match nothing.
-    comp = comp.withColumn("_c_id", spread_null_key("cd_cnpj", comp.columns))
-    fact = comp.join(met, comp["_c_id"] == met["_m_id"], "left")
-    fact = fact.join(cls, fact["_c_id"] == cls["_a_id"], "left")
-    return fact.select(*FACT_COLUMNS)
+    ids = [(companies, "cd_cnpj"), (metrics, "cod_cnpj"), (classified, "cd_cnpj")]
+    crowded = run_concurrently([partial(crowded_ids, *pair) for pair in ids])
+    return join_by_id(comp, [(met, "_m_id"), (cls, "_a_id")], "cd_cnpj", crowded).select(*FACT_COLUMNS)
 
 
 def clean_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import enrich, spread_null_key
+from starforge.operators.joins import crowded_ids, enrich, join_by_id, spread_null_key
 from starforge.plans import reports, star
 
 
@@ -81,3 +81,17 @@ def test_split_lookup_equals_plain_lookup(spark):
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     text = plan_text(split)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" in text or "ShuffledHashJoin" in text
+
+
+def test_crowded_ids_are_dealt_to_many_tasks_and_keep_all_rows(spark):
+    # Made-up tables: id a crowds the second one, b the third, c the first and the second, d stands nowhere else.
+    left = spark.createDataFrame([(i, n) for i, k in [("a", 2), ("b", 1), ("c", 30), ("d", 2), (None, 3)] for n in range(k)], "id string, x int")
+    second = spark.createDataFrame([(i, n) for i, k in [("a", 90), ("b", 2), ("c", 25), ("z", 40), (None, 4)] for n in range(k)], "k string, y int")
+    third = spark.createDataFrame([(i, n) for i, k in [("b", 50), ("c", 2), ("e", 1)] for n in range(k)], "k string, z int")
+    crowded = [crowded_ids(left, "id", 20), crowded_ids(second, "k", 20), crowded_ids(third, "k", 20)]
+    assert [sorted(c) for c in crowded] == [["c"], ["a", "c", "z"], ["b"]]
+    plain = left.join(second.withColumnRenamed("k", "k2"), F.expr("id = k2"), "left").join(third.withColumnRenamed("k", "k3"), F.expr("id = k3"), "left")
+    want = sorted(map(tuple, plain.select("id", "x", "y", "z").collect()), key=str)
+    for ids in (crowded, [[], [], []]):
+        got = join_by_id(left, [(second, "k"), (third, "k")], "id", ids)
+        assert sorted(map(tuple, got.collect()), key=str) == want
