@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.storage import output_root, read_source, write_table, zone_path
+from ..sources.storage import freeze, output_root, read_source, write_table, zone_path
 from . import sqltext as _q
 from .cleaning import COMPANY_COLUMNS
 from .deliveries import QUARANTINE, deduplicate_companies, good_lines, read_deliveries
@@ -66,6 +66,35 @@ def monthly_status_changes(history: DataFrame) -> DataFrame:
     return per_id.groupBy(*pair).agg(F.sum("changes").alias("changes"), F.count(F.lit(1)).alias("companies"))
 
 
+def companies_by_month_end(history: DataFrame) -> DataFrame:
+    """Per month end, state and status: the companies whose version valid on that day has them.
+
+    Each version adds one company at its first month end and takes it away at
+    the first month end after it; the running sum of these changes is the count.
+    So the work after one aggregation depends on months, states and statuses only.
+    """
+    kind = ["sg_uf", "de_situacao"]
+    begins = F.struct(F.last_day("valid_from").alias("month_end"), F.lit(1).alias("change"))
+    ends = F.struct(F.last_day("valid_to").alias("month_end"), F.lit(-1).alias("change"))
+    steps = history.select(*kind, F.explode(F.when(F.col("valid_to").isNull(), F.array(begins)).otherwise(F.array(begins, ends))).alias("s"))
+    steps = freeze(steps.groupBy(*kind, "s.month_end").agg(F.sum("s.change").alias("change")), "monthly-changes")
+    first, last = steps.agg(F.min("month_end"), F.max("month_end")).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    # Records without a first day count from the first month on.
+    steps = steps.groupBy(*kind, F.coalesce("month_end", first).alias("month_end")).agg(F.sum("change").alias("change"))
+    by_month = Window.partitionBy(*kind).orderBy("month_end")
+    counts = steps.select(*kind, "month_end", F.sum("change").over(by_month).alias("companies"), F.lead("month_end").over(by_month).alias("next"))
+    until = F.coalesce(F.add_months("next", -1), last)
+    months = F.sequence(F.trunc("month_end", "month"), F.trunc(until, "month"), F.expr("interval 1 month"))
+    filled = counts.where((F.col("companies") > 0) & F.col("month_end").isNotNull()).select(F.explode(months).alias("month"), *kind, "companies")
+    return filled.select(F.last_day("month").alias("month_end"), *kind, "companies")
+
+
+def run_companies_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = company_history(read_source(spark, source_dir, "companies"), read_source(spark, source_dir, "update_lines"))
+    return companies_by_month_end(history)
+
+
 def run_company_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of all companies; files without a reference day are listed in the quarantine."""
     lines = read_source(spark, source_dir, "update_lines")
@@ -105,6 +134,11 @@ steps AS (SELECT cd_cnpj, valid_from, de_situacao AS to_status,
 SELECT CAST(date_trunc('month', valid_from) AS DATE) AS month, from_status, to_status, count(*) AS changes,
   count(DISTINCT cd_cnpj) AS companies FROM steps
 WHERE version > 1 AND from_status IS DISTINCT FROM to_status GROUP BY ALL"""
+COMPANIES_BY_MONTH_END_SQL = f"""WITH {_VERSIONS},
+months AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(valid_from)), date_trunc('month', max(valid_from)),
+  INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM history)
+SELECT month_end, sg_uf, de_situacao, count(*) AS companies FROM months JOIN history
+ON (valid_from IS NULL OR valid_from <= month_end) AND (valid_to IS NULL OR valid_to > month_end) GROUP BY ALL"""
 # The latest record of each id by reference day, and registry records of all other ids or without one.
 CURRENT_COMPANIES_SQL = f"""WITH {_VERSIONS},
 latest AS (SELECT {_COLS}, valid_from AS reported_on FROM landed WHERE valid_from IS NOT NULL

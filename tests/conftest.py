@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["companies", "company_metrics", "company_activities", "activity_taxonomy", "delivery_lines"]
+TABLES = ["companies", "company_metrics", "company_activities", "activity_taxonomy", "delivery_lines", "partner_list"]
 
 
 def data_dir(scale: str) -> str:

@@ -17,6 +17,7 @@ from .conftest import data_dir, duck_for
 CASES = {
     "company_history": (history.run_company_history, history.COMPANY_HISTORY_SQL),
     "monthly_status_changes": (history.run_monthly_status_changes, history.MONTHLY_STATUS_CHANGES_SQL),
+    "companies_by_month_end": (history.run_companies_by_month_end, history.COMPANIES_BY_MONTH_END_SQL),
     "flatten_star": (reports.run_flatten_star, reports.FLATTEN_STAR_SQL),
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starforge.plans import cleaning, deliveries, dimensions, reports, staging, star
+from starforge.plans import cleaning, combinations, company_ids, deliveries, dimensions, partners, reports, staging, star
 
 from .compare import assert_same
 from .conftest import data_dir, duck_for
@@ -67,6 +67,9 @@ CASES = {
         deliveries.run_refresh_star_from_deliveries,
         deliveries.REFRESH_STAR_FROM_DELIVERIES_SQL,
     ),
+    "match_partner_list": (partners.run_match_partner_list, partners.MATCH_PARTNER_LIST_SQL),
+    "activity_pairs": (combinations.run_activity_pairs, combinations.ACTIVITY_PAIRS_SQL),
+    "repair_company_ids": (company_ids.run_repair_company_ids, company_ids.REPAIR_COMPANY_IDS_SQL),
     "write_delimited": (staging.run_write_delimited, staging.WRITE_DELIMITED_SQL),
     "export_tables": (staging.run_export_tables, staging.EXPORT_TABLES_SQL),
 }
@@ -88,6 +91,9 @@ ODD_CASES = [
     "read_delimited",
     "quarantine_delivery_lines",
     "merge_company_deliveries",
+    "match_partner_list",
+    "activity_pairs",
+    "repair_company_ids",
 ]
 
 
