@@ -415,8 +415,8 @@ def run_company_state_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_lookup_key(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = _cleaned(spark, source_dir, [COMPANIES])
     dims = _dims_for(cleaned, ["dim_municipio"])
-    hot = _hot_for(cleaned[COMPANIES], dims, "dim_municipio", "nm_municipio")
-    out = _lookup(cleaned[COMPANIES], dims, "dim_municipio", {"nm_municipio": "desc_municipio"}, hot=hot)
+    hot = hot_values(cleaned[COMPANIES], ["nm_municipio"])
+    out = _lookup(cleaned[COMPANIES], dims, "dim_municipio", {"nm_municipio": "desc_municipio"}, hot=hot["nm_municipio"])
     return out.select("cd_cnpj", "nm_municipio", "id_municipio")
 
 

@@ -143,3 +143,13 @@ def test_jobs_leave_each_others_outputs_alone(spark, sf001):
     rows = first.count()
     star.run_build_star(spark, sf001)
     assert first.count() == rows
+
+
+def test_companies_find_the_keys_of_their_cities(spark, tmp_path):
+    # Made-up companies: one city holds most of them, one company has no city.
+    companies = [company(f"{i:014d}", city=city) for i, city in enumerate(["SÃO X"] * 5 + ["B", "A", None])]
+    for role, df in raw_tables(spark, companies).items():
+        df.write.parquet(f"{tmp_path}/{star.RAW_TABLES[role]}.parquet")
+    keys = {"A": 1, "B": 2, "SEM INFORMACAO": 3, "SÃO X": 4}
+    want = [(c[0], c[9] or "SEM INFORMACAO", keys[c[9] or "SEM INFORMACAO"]) for c in companies]
+    assert rows(star.run_lookup_key(spark, str(tmp_path))) == want
