@@ -25,22 +25,26 @@ WEIGHTS = [[5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2], [6, 5, 4, 3, 2, 9, 8, 7, 6, 5,
 ID = "cd_cnpj"
 
 
-def _digit(number: str, place: int) -> Column:
+def _digit(number: Column, place: int) -> Column:
     return F.substring(number, place, 1).cast("int")
 
 
-def _is_checked(number: str, weights: list[int]) -> Column:
-    """Whether the digit after the weighted ones is the check digit that they ask for."""
+def _is_checked(number: Column, weights: list[int]) -> Column:
+    """Whether the digit after the weighted ones is the check digit that they ask for: 11 less the rest, 0 for 10 and 11."""
     rest = reduce(add, [_digit(number, i) * w for i, w in enumerate(weights, 1)]) % 11
-    return _digit(number, len(weights) + 1) == F.when(rest < 2, 0).otherwise(11 - rest)
+    return _digit(number, len(weights) + 1) == (11 - rest) % 11 % 10
 
 
 def with_repaired_id(df: DataFrame) -> DataFrame:
     """The table with a further column `repaired`: the id's 14 digits, or NULL where it can't be repaired."""
-    bare = df.withColumn("_bare", F.translate(ID, " ./-", ""))
-    padded = bare.withColumn("_number", F.when(F.col("_bare").rlike(r"^[0-9]{1,14}\z"), F.lpad("_bare", 14, "0")))
-    right = reduce(Column.__and__, [_is_checked("_number", w) for w in WEIGHTS])
-    return padded.select(*df.columns, F.when(right, F.col("_number")).alias("repaired"))
+    bare = F.translate(ID, " ./-", "")
+    padded = F.when(bare.rlike(r"^[0-9]{1,14}\z"), F.lpad(bare, 14, "0"))
+
+    def checked(number: Column) -> Column:
+        return F.when(reduce(Column.__and__, [_is_checked(number, w) for w in WEIGHTS]), number)
+
+    # A function of the padded id reads it once; else a filter by the result would pad the id anew for each of its digits.
+    return df.select("*", F.transform(F.array(padded), checked)[0].alias("repaired"))
 
 
 def repair_ids(df: DataFrame) -> DataFrame:

@@ -31,3 +31,10 @@ def test_spellings_of_one_id_become_equal(spark):
     changed = {old: new for old, new in IDS.items() if old != new}
     lost = ["11222333000182", "11222333000171", "011222333000181", "191\n", "A191", "./-"]
     assert found == changed | dict.fromkeys(lost)
+
+
+def test_listing_ids_reads_each_one_a_few_times_only(spark, tmp_path):
+    path = str(tmp_path / "ids")
+    spark.createDataFrame([("191",)], "cd_cnpj string").write.parquet(path)
+    found = id_findings({"companies": spark.read.parquet(path)}).where("repaired IS NOT NULL")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("translate(") < 20
