@@ -26,6 +26,9 @@ PIECE_BYTES = 3 << 20
 # Bytes of a hash sent to a shard, which holds few enough n-grams for 40 bits.
 _WIDTH = 5
 _SUMS = 3
+_ENTRY = ("key", "value", "base", "known")
+# Entries of the table that are packed together before they are sent to their shards.
+PACKED_ENTRIES = 1 << 19
 # 2 MB; with 2 million keys, one unknown key in eight is still asked for.
 _FILTER_BITS = 24
 
@@ -116,10 +119,21 @@ def sum_by_document(
                     rows.append((int(shard), number, counts.astype(np.uint32).tobytes(), pack(everything[a:b], _WIDTH), None, None))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), asked.types, strict=True)], schema=asked)
 
+    def send(batches):
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= PACKED_ENTRIES:
+                yield _packed(held, shards)
+                held, n = [], 0
+        if n:
+            yield _packed(held, shards)
+
     def answer(asking: pa.Table, table: pa.Table) -> pa.Table:
-        keys = np.asarray(table["key"]).view(np.uint64) & np.uint64((1 << 8 * _WIDTH) - 1)
+        keys = unpack(b"".join(table["key"].to_pylist()), _WIDTH)
         order = np.argsort(keys)
-        keys, values = keys[order], np.stack([np.asarray(table[c])[order] for c in ("value", "base", "known")], 1) if len(keys) else np.zeros((0, _SUMS))
+        keys, values = keys[order], np.stack([np.frombuffer(b"".join(table[c].to_pylist()))[order] for c in _ENTRY[1:]], 1)
         out = []
         for texts, mine, sums in zip(asking["texts"].to_pylist(), asking["keys"].to_pylist(), asking["sums"].to_pylist(), strict=True):
             if mine is None:
@@ -139,7 +153,7 @@ def sum_by_document(
         return pa.table({"id": pa.array(ids, mask=ids == np.iinfo(np.int64).max), "n_tokens": counts, "value": sums[:, 0], "base": sums[:, 1], "known": sums[:, 2]})
 
     requests = docs.select(id_col, text_col).mapInArrow(ask, "shard int, piece bigint, texts binary, keys binary, ids binary, sums binary")
-    table = entries.selectExpr(f"cast(pmod(shiftrightunsigned(key, 40), {shards}) as int) shard", "key", "value", "base", "known")
+    table = entries.select(*_ENTRY).mapInArrow(send, "shard int, key binary, value binary, base binary, known binary")
     return (
         requests.groupBy("shard")
         .cogroup(table.groupBy("shard"))
@@ -150,6 +164,18 @@ def sum_by_document(
     )
 
 
+def _packed(batches: list[pa.RecordBatch], shards: int) -> pa.RecordBatch:
+    """Entries as one row per shard, which takes about half the space of a row per entry."""
+    table = pa.Table.from_batches(batches)
+    keys = np.asarray(table["key"]).view(np.uint64)
+    order, cuts = B.shard_order(keys, shards)
+    keys, sums = keys[order], [np.asarray(table[c])[order] for c in _ENTRY[1:]]
+    filled = np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[i], cuts[i + 1]) for i in filled]
+    columns = [[pack(keys[x], _WIDTH) for x in spans], *([c[x].tobytes() for x in spans] for c in sums)]
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["shard", *_ENTRY])
+
+
 def _by_text(owner: np.ndarray, a: int, b: int, keys: np.ndarray) -> np.ndarray:
     """Put the keys a..b in the order of their texts; returns those texts."""
     order = np.argsort(owner[a:b], kind="stable")

@@ -19,15 +19,15 @@ from starforge.llm import blocks as B
 from starforge.llm.backoff import _pair_key
 from starforge.llm.ngrams import END, NOTHING, key_filter, pair_keys, position, sum_by_document, word_keys
 from starforge.llm.words import pieces, split_words
-from starforge.sources.storage import freeze, read_source
+from starforge.sources.storage import drop_old_shuffles, freeze, read_source, release
 
-# Trusted documents to learn from at most; the rest of them, and at least a quarter, set the thresholds.
-FIT_DOCUMENTS = 10_000
+# Share of the trusted documents that teach the model. All others set the thresholds, since a text that taught the model never surprises it.
+TEACHING = 0.75
 VOCABULARY = 100_000
 # Share of trusted documents of a language that its threshold lets pass.
 QUANTILE = 0.995
 # Word pairs of at least this share of all pairs are sent to every task; there are at most 1 / share of them.
-FREQUENT = 1 / 20_000
+FREQUENT = 1 / 1_000_000
 # Tokens at the language's typical surprise that are added to each text, so that a text of a few words isn't judged by them alone.
 PRIOR_TOKENS = 10
 
@@ -106,9 +106,10 @@ def fit(texts: DataFrame, text_col: str = "text"):
     pairs = texts.select(text_col).mapInArrow(count(read, True), "history bigint, word bigint, n bigint")
     pairs = pairs.where(~F.lit(int(STUTTER)).isin(F.col("history"), F.col("word")))
     pairs = freeze(pairs.groupBy("history", "word").agg(F.sum("n").alias("n")), "trusted-pairs")
+    drop_old_shuffles(spark)
 
     # The lower level counts the different histories of a word; what is unseen is one more word.
-    below = pairs.groupBy("word").agg(F.count("*").alias("kinds"))
+    below = freeze(pairs.groupBy("word").agg(F.count("*").alias("kinds")), "trusted-words")
     kinds, distinct = below.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.count("*")).first()
     share, _ = _discount("kinds", _counts(below, "kinds"))
     cut = below.agg(F.sum(F.least(share, F.col("kinds")))).first()[0] or 0.0
@@ -118,7 +119,9 @@ def fit(texts: DataFrame, text_col: str = "text"):
     share, d = _discount("n", _counts(pairs, "n"))
     kept = sum((F.sum((F.col("n") == i + 1).cast("int") if i < 2 else (F.col("n") > 2).cast("int")) * x for i, x in enumerate(d)), F.lit(0.0))
     weights = pairs.groupBy("history").agg(F.sum("n").alias("total"), kept.alias("kept")).select("history", "total", (F.col("kept") / F.col("total")).alias("weight"))
-    given = pairs.join(below, "word").join(weights, "history")
+    weights = freeze(weights, "trusted-histories")
+    # Both hold little more than the vocabulary, so the pairs stay where they are.
+    given = pairs.join(F.broadcast(below), "word").join(F.broadcast(weights), "history")
     of_pairs = given.select(
         _pair_key("history", "word").alias("key"),
         (F.log10((F.col("n") - share) / F.col("total") + F.col("weight") * F.col("lower")) - F.log10("weight") - F.log10("lower")).alias("value"),
@@ -139,20 +142,24 @@ def fit(texts: DataFrame, text_col: str = "text"):
 def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per row of `docs`: its id, language, n_tokens, surprise (log10 of its perplexity), threshold, and kept.
 
-    trusted: the ids of documents to learn from. A null or empty text is its end
+    trusted: the ids of documents to learn from; each of them either teaches the
+    model or sets the thresholds. A null or empty text is its end
     alone and is kept. A null language is a language of its own; one without
     trusted documents is held against the thresholds' highest. Without trusted
     documents at all, everything is kept.
     """
     trusted = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     among = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20)
-    share = min(0.75, FIT_DOCUMENTS / max(1, trusted.count()))
-    entries, local, read, unseen, known = fit(docs.join(trusted.where(among < share), id_col, "left_semi"), text_col)
+    texts = freeze(docs.join(trusted.where(among < TEACHING), id_col, "left_semi").select(text_col), "trusted-texts")
+    drop_old_shuffles(docs.sparkSession)
+    entries, local, read, unseen, known = fit(texts, text_col)
+    release(texts)
+    drop_old_shuffles(docs.sparkSession)
     sums = sum_by_document(docs, entries, B.text_size(docs, text_col), local, id_col, text_col, read, known)
     scored = sums.select(id_col, "n_tokens", (-F.col("value") - (F.col("n_tokens") - F.col("known")) * unseen).alias("bits"))
     # Rows that share an id are equally long or not the same text; each keeps its own language's threshold.
     langs = docs.groupBy(id_col).agg(F.min(lang_col).alias("lang"))
-    held = trusted.where(among >= share).withColumn("trusted", F.lit(True))
+    held = trusted.where(among >= TEACHING).withColumn("trusted", F.lit(True))
     scored = freeze(scored.join(langs, id_col, "left").join(held, id_col, "left").withColumn("lang", F.coalesce("lang", F.lit(""))), "quality")
     level = scored.where("trusted").groupBy("lang").agg((F.sum("bits") / F.sum("n_tokens")).alias("typical"))
     surprise = (F.col("bits") + PRIOR_TOKENS * F.col("typical")) / (F.col("n_tokens") + PRIOR_TOKENS)

@@ -8,7 +8,9 @@ from collections import Counter
 
 import pytest
 
-from starforge.llm import backoff
+from pyspark.sql import functions as F
+
+from starforge.llm import backoff, quality
 
 END = "</s>"
 
@@ -69,3 +71,12 @@ def test_no_training_texts(spark):
     got = {r.doc_id: (r.n_tokens, r.n_known) for r in backoff.score(docs, backoff.fit(none)).collect()}
     assert got == {1: (3, 0), 2: (1, 0)}
     assert backoff.score(docs.limit(0), backoff.fit(none)).count() == 0
+
+
+def test_quality_learns_from_all_trusted_documents(spark, monkeypatch):
+    taught, fit = [], quality.fit
+    monkeypatch.setattr(quality, "fit", lambda texts, text_col: taught.append(texts.count()) or fit(texts, text_col))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.col("id") % 7).alias("text"), F.lit("en").alias("lang"))
+    # Three quarters teach the model, and the others set the thresholds.
+    assert quality.judge(docs, docs.select("doc_id")).where("kept").count() > 19_000
+    assert taught[0] == pytest.approx(15_000, rel=0.03)
