@@ -27,6 +27,8 @@ COUNTED_BYTES = 8 << 20
 DISCOUNTED = 5
 # Words that make up at least this share of all tokens are sent to every task; there are at most 1 / share of them.
 FREQUENT = 1 / 20_000
+# Words and pairs of at least this share of all tokens are scored without a lookup; there are at most 2 / share of them.
+SCORED_LOCALLY = 1 / 1_000_000
 _WIDTH = 6
 ENTRIES = "key bigint, value double, base double, known double, n bigint, length int"
 
@@ -142,7 +144,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
     )
     of_pairs = _attach(given, weights, "history").select(
         "key", (F.log10(_discounted(F.col("n"), pair_ratios) * F.col("scale")) - F.col("weight") - F.log10("lower")).alias("value"),
-        F.lit(0.0).alias("base"), F.lit(0.0).alias("known"), F.lit(0).cast("bigint").alias("n"), F.lit(2).alias("length"),
+        F.lit(0.0).alias("base"), F.lit(0.0).alias("known"), "n", F.lit(2).alias("length"),
     )
     path = scratch_path(spark, "backoff")
     of_words.unionByName(of_pairs).write.partitionBy("length").parquet(path)
@@ -171,7 +173,7 @@ def score(docs: DataFrame, model: Backoff, id_col: str = "doc_id", text_col: str
     A null or empty text is its end alone. Rows are neither dropped nor merged.
     """
     entries = docs.sparkSession.read.schema(ENTRIES).parquet(model.path)
-    often = entries.where((F.col("length") == 1) & (F.col("n") >= FREQUENT * model.tokens)).toPandas()
+    often = entries.where(F.col("n") >= SCORED_LOCALLY * model.tokens).toPandas()
     keys = often["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     local = {"key": keys[order], "sums": often[["value", "base", "known"]].to_numpy(float)[order]}
@@ -184,6 +186,7 @@ def score(docs: DataFrame, model: Backoff, id_col: str = "doc_id", text_col: str
 
 def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model learned from four fifths of them."""
+    B.hold_batches_small(spark)
     docs = read_source(spark, folder, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
     model = fit(docs.where(~held_out))

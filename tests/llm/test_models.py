@@ -54,6 +54,7 @@ def katz(texts):
 @pytest.mark.parametrize("frequent", [1 / 20_000, 0.05])
 def test_backoff_scores_match_a_plain_model(spark, monkeypatch, frequent):
     monkeypatch.setattr(backoff, "FREQUENT", frequent)
+    monkeypatch.setattr(backoff, "SCORED_LOCALLY", frequent)
     texts = corpus()
     asked = [texts[3], "w0 w39 w38 unseen w1", "", "never seen", "W1 w2\tw3", None]
     model = backoff.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
