@@ -3,7 +3,7 @@
 Join strategies are left to the planner, which broadcasts a side only when its
 measured size is within ``spark.sql.autoBroadcastJoinThreshold`` and splits
 skewed partitions of a shuffled side at run time. A broadcast is asked for only
-where the side is bounded by construction: the hot values of a column.
+where the side is bounded: the hot values of a column, and ids or members that were counted.
 """
 
 from __future__ import annotations
@@ -89,6 +89,15 @@ def enrich(df: DataFrame, other: DataFrame, left_on: str, right_on: str, cols: S
     return joined.select(*[left[c] for c in df.columns], *[right[c] for c in cols])
 
 
+# Ids that a task can hold beside its other work: about 100 MB of them.
+FEW_IDS = 1_000_000
+
+
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """Ids that a large table is searched for, broadcast when they are few, so that the large table isn't shuffled."""
+    return F.broadcast(ids) if ids.limit(FEW_IDS + 1).count() <= FEW_IDS else ids
+
+
 # An id with fewer rows than this is no burden to one task.
 CROWDED_ROWS = 100_000
 # Parts into which each table's rows of a crowded id are dealt.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import spread_null_key
+from ..operators.joins import sent_if_few, spread_null_key
 from ..sources.delimited import clean_line, field_count, parse_landed_lines, split_fields, unquote
 from ..sources.storage import EXTRACT, output_root, read_source, write_table, zone_path
 from . import sqltext as _q
@@ -57,9 +57,10 @@ def good_lines(lines: DataFrame) -> DataFrame:
     return headers.select(*LINE_COLUMNS, "line").unionByName(ok)
 
 
-def merge_company_deliveries(companies: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_company_deliveries(companies: DataFrame, lines: DataFrame, delivered_ids: DataFrame | None = None) -> DataFrame:
     """Upsert: per id in any delivery, its latest received version; other companies kept as they are.
 
+    delivered_ids: the distinct ids (cd_cnpj) of the lines, if they are stored already.
     The latest version is chosen with a max over (received_at, delivery_id,
     line_no) per id, a partial + final aggregation, so a hot id is reduced
     map-side instead of gathered in one task.
@@ -70,6 +71,8 @@ def merge_company_deliveries(companies: DataFrame, lines: DataFrame) -> DataFram
     delivered = latest.select("_row.*")
     # Company rows without an id are kept; spread keys stop them from piling into one task.
     ids = latest.select(F.col("cd_cnpj").alias("_d_id"))
+    if delivered_ids is not None:
+        ids = sent_if_few(delivered_ids.select(F.col("cd_cnpj").alias("_d_id")))
     probe = companies.withColumn("_c_id", spread_null_key("cd_cnpj", companies.columns))
     kept = probe.join(ids, probe["_c_id"] == ids["_d_id"], "left_anti")
     kept = kept.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in COMPANY_COLUMNS])

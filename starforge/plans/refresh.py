@@ -9,12 +9,13 @@ companies anew and takes all others over. Dimensions and fact are published toge
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import spread_null_key
-from ..sources.storage import EXTRACT, LOAD, freeze, output_root, read_back, read_source, release, write_table, zone_path
+from ..operators.joins import sent_if_few, spread_null_key
+from ..sources.storage import EXTRACT, LOAD, freeze, output_root, read_back, read_source, release, run_concurrently, write_table, zone_path
 from ..sources.versions import new_folder, newest_version, publish
 from .deliveries import MERGED_COMPANIES, good_lines, merge_company_deliveries, read_deliveries
 from .dimensions import ACTIVITIES, COMPANIES, METRICS, SPECS, TAXONOMY, Dimension, build_dimensions, extend_dimensions, stack_dimensions
@@ -39,6 +40,7 @@ def refresh_star(raw: Mapping[str, DataFrame], place: str, changed: DataFrame |
     spark = next(iter(raw.values())).sparkSession
     before = newest_version(spark, place)
     folder = new_folder(place)
+    found: list[DataFrame] = []
     cleaned = {role: clean(raw[role]) for role, clean in CLEANERS.items()}
     if before is None:
         dims, kept = build_dimensions(cleaned, folder), None
@@ -47,10 +49,15 @@ def refresh_star(raw: Mapping[str, DataFrame], place: str, changed: DataFrame |
         if changed is None:
             dims, kept = extend_dimensions(last.dims, cleaned, folder), None
         else:
-            ids = changed.select(F.col("cd_cnpj").alias("_changed")).where(F.col("_changed").isNotNull()).distinct()
-            cleaned[COMPANIES] = cleaned[COMPANIES].join(ids, F.col("cd_cnpj") == F.col("_changed"), "left_semi")
-            cleaned[METRICS] = cleaned[METRICS].join(ids, F.col("cod_cnpj") == F.col("_changed"), "left_semi")
-            cleaned[ACTIVITIES] = cleaned[ACTIVITIES].join(ids, F.col("cd_cnpj") == F.col("_changed"), "left_semi")
+            ids = sent_if_few(changed.select(F.col("cd_cnpj").alias("_changed")).where(F.col("_changed").isNotNull()).distinct())
+
+            def of_changed(role: str, column: str) -> DataFrame:
+                return freeze(cleaned[role].join(ids, F.col(column) == F.col("_changed"), "left_semi"), f"changed-{role}")
+
+            # Many steps read these rows, so each whole table is searched for them once.
+            small = {COMPANIES: "cd_cnpj", METRICS: "cod_cnpj", ACTIVITIES: "cd_cnpj"}
+            found = run_concurrently([partial(of_changed, *pair) for pair in small.items()])
+            cleaned.update(zip(small, found, strict=True))
             # Only changed companies can have brought new members.
             dims = extend_dimensions(last.dims, {COMPANIES: cleaned[COMPANIES]}, folder)
             own = last.fact.withColumn("_id", spread_null_key("cd_cnpj", last.fact.columns))
@@ -61,6 +68,8 @@ def refresh_star(raw: Mapping[str, DataFrame], place: str, changed: DataFrame |
     paths = {name: zone_path(folder, LOAD, name) for name in [*SPECS, FACT_NAME]}
     write_table(fact, paths[FACT_NAME])
     star = StarBuild(folder, paths, read_back(fact, paths[FACT_NAME]), dims)
+    for table in found:
+        release(table)
     publish(spark, place, folder, star.paths.values(), after=before and before[0])
     return star
 
@@ -72,10 +81,10 @@ def merge_and_refresh(raw: Mapping[str, DataFrame], lines: DataFrame, place: str
     versions, so the next refresh starts from storage.
     """
     path = zone_path(new_folder(place), EXTRACT, MERGED_COMPANIES)
-    companies = merge_company_deliveries(raw[COMPANIES], lines)
+    changed = freeze(read_deliveries(good_lines(lines)).select("cd_cnpj").distinct(), "changed-companies")
+    companies = merge_company_deliveries(raw[COMPANIES], lines, changed)
     write_table(companies, path)
     merged = {**raw, COMPANIES: read_back(companies, path)}
-    changed = freeze(read_deliveries(good_lines(lines)).select("cd_cnpj").distinct(), "changed-companies")
     star = refresh_star(merged, place, changed)
     release(changed)
     return merged, star

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans import refresh
 from starforge.plans.cleaning import COMPANY_COLUMNS
+from starforge.plans.deliveries import good_lines, merge_company_deliveries, read_deliveries
 from starforge.plans.dimensions import COMPANIES, stack_dimensions
 from starforge.plans.reports import flatten_star
 from starforge.plans.star import read_raw, star_in_memory
@@ -74,6 +75,19 @@ def test_keys_last_over_refreshes(spark, raw):
     assert members(whole) == last and Counter(whole.fact.collect()) == Counter(star.fact.collect())
 
 
+def test_few_delivered_ids_do_not_shuffle_the_companies(spark, raw):
+    companies, lines = raw[COMPANIES], landed(spark, [(1, [{"cd_cnpj": "99999999000191"}])])
+    ids = read_deliveries(good_lines(lines)).select("cd_cnpj").distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_company_deliveries(companies, lines, ids)
+        assert "LeftAnti, BuildRight" in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.exceptAll(merge_company_deliveries(companies, lines)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_only_complete_versions_are_published(spark):
     place = tempfile.mkdtemp(prefix="versions-")
     assert newest_version(spark, place) is None
