@@ -77,9 +77,18 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Members of a dimension that every task can hold: some 50 MB of them.
+FEW_MEMBERS = 500_000
+
+
+def _is_small(d: Dimension) -> bool:
+    """Whether the dimension was counted and can be sent to every task, which spares its lookups a shuffle of the large table."""
+    return d.rows is not None and d.rows <= FEW_MEMBERS
+
+
 def _lookup(df: DataFrame, dims: Mapping[str, Dimension], name: str, on: Mapping[str, str], **kw) -> DataFrame:
     d = dims[name]
-    return lookup_key(df, d.df, on, d.spec.key, **kw)
+    return lookup_key(df, F.broadcast(d.df) if _is_small(d) else d.df, on, d.spec.key, **kw)
 
 
 def division_table(taxonomy: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
@@ -121,10 +130,11 @@ def classify_activities(activities: DataFrame, taxonomy: DataFrame, dims: Mappin
 
 
 def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
-    """Cleaned companies with their seven dimension keys.
+    """The fact's columns of cleaned companies: their own values and seven dimension keys.
 
-    Lookups against dimensions that grow with the data (streets, districts,
-    cities) split off their hot values first, measured on the cleaned companies.
+    A label goes as soon as its key is found, so that later lookups don't shuffle it.
+    Lookups against dimensions that have grown too large to broadcast (streets,
+    districts, cities) split off their hot values first, measured on the cleaned companies.
     """
     df = _lookup(
         companies,
@@ -132,20 +142,20 @@ def company_keys(companies: DataFrame, dims: Mapping[str, Dimension]) -> DataFra
         "dim_natureza_juridica",
         {"de_natureza_juridica": "desc_natureza_juridica", "cd_natureza_juridica": "cod_natureza_juridica"},
         null_safe=("cd_natureza_juridica",),
-    )
+    ).drop("de_natureza_juridica", "cd_natureza_juridica", "cd_cep")
     df = _lookup(
         df, dims, "dim_natureza_classificacao_juridica", {"de_classif_natureza_juridica": "desc_classificacao_natureza_juridica"}
-    )
+    ).drop("de_classif_natureza_juridica")
     single = {
         "dim_uf": "sg_uf",
+        "dim_situacao": "de_situacao",
+        "dim_logradouro": "nm_logradouro",
         "dim_bairro": "nm_bairro",
         "dim_municipio": "nm_municipio",
-        "dim_logradouro": "nm_logradouro",
-        "dim_situacao": "de_situacao",
     }
-    hot = hot_values(companies, [column for name, column in single.items() if dims[name].spec.grows])
+    hot = hot_values(companies, [column for name, column in single.items() if dims[name].spec.grows and not _is_small(dims[name])])
     for name, column in single.items():
-        df = _lookup(df, dims, name, {column: dims[name].spec.label[0]}, hot=hot.get(column))
+        df = _lookup(df, dims, name, {column: dims[name].spec.label[0]}, hot=hot.get(column)).drop(column)
     return df
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import crowded_ids, enrich, join_by_id, spread_null_key
 from starforge.plans import reports, star
+from starforge.plans.dimensions import DIMENSIONS, build_dimensions
 
 
 def plan_text(df):
@@ -33,6 +34,28 @@ def test_fact_plan(spark, sf001):
     assert text.count("BroadcastHashJoin") >= 13
 
 
+def test_companies_carry_no_label_whose_key_is_known(spark, sf001, monkeypatch):
+    cleaned = star.clean_all(star.read_raw(spark, sf001))
+    dims = build_dimensions({star.COMPANIES: cleaned[star.COMPANIES]}, None, [s for s in DIMENSIONS if s.source == star.COMPANIES])
+    companies = cleaned[star.COMPANIES]
+    keyed = star.company_keys(companies, dims)
+    assert set(keyed.columns) <= set(star.FACT_COLUMNS)
+    # Dimensions too large to broadcast are looked up by a shuffle, with the same keys.
+    monkeypatch.setattr(star, "FEW_MEMBERS", 50)
+    assert Counter(map(tuple, star.company_keys(companies, dims).collect())) == Counter(map(tuple, keyed.collect()))
+
+
+def test_lookups_in_counted_dimensions_shuffle_no_company(spark, sf001):
+    companies = star.clean_all(star.read_raw(spark, sf001))[star.COMPANIES]
+    dims = build_dimensions({star.COMPANIES: companies}, None, [s for s in DIMENSIONS if s.source == star.COMPANIES])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange hashpartitioning" not in plan_text(star.company_keys(companies, dims))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_reports_pre_aggregate(spark, sf001):
     df = reports.run_companies_per_sector_state(spark, sf001)
     text = plan_text(df)
