@@ -23,6 +23,8 @@ END = np.uint64(1)
 # The history of a word looked up by itself.
 NOTHING = np.array([0x5851F42D4C957F2D], np.uint64)
 PIECE_BYTES = 3 << 20
+# Text whose words are hashed at once, which takes about 40 times its size.
+READ_BYTES = 1 << 18
 # Bytes of a hash sent to a shard, which holds few enough n-grams for 40 bits.
 _WIDTH = 5
 _SUMS = 3
@@ -41,7 +43,7 @@ def word_keys(hashes: np.ndarray) -> np.ndarray:
 def tokens(batch: pa.RecordBatch | pa.Table, text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the texts' tokens, an end after each text; each token's text; each text's first token."""
     keys, counts = [], []
-    for part in pieces(batch, text_col):
+    for part in pieces(batch, text_col, READ_BYTES):
         words = split_words(part[text_col], lower=True)
         own = np.full(len(words.hashes) + part.num_rows, END, np.uint64)
         own[np.arange(len(words.hashes)) + words.text_of()] = word_keys(words.hashes)
@@ -79,7 +81,7 @@ def sum_by_document(
     """Sum the entries of every word and word pair of each document.
 
     entries: rows (key bigint, value double, base double, known double), one per
-    word or pair. size: bytes of text in docs. local: sorted `key` and `sums`
+    word or pair; `history` and `word` may stand for the key. size: bytes of text in docs. local: sorted `key` and `sums`
     (n x 3) of frequent entries, answered without a lookup; their number must
     have a fixed bound. read: turns a batch into tokens, as `tokens` does. known: the
     `key_filter` of all other entries; without it, each n-gram is asked for.
@@ -133,9 +135,13 @@ def sum_by_document(
     def answer(asking: pa.Table, table: pa.Table) -> pa.Table:
         keys = unpack(b"".join(table["key"].to_pylist()), _WIDTH)
         order = np.argsort(keys)
-        keys, values = keys[order], np.stack([np.frombuffer(b"".join(table[c].to_pylist()))[order] for c in _ENTRY[1:]], 1)
+        keys, values = keys[order], np.empty((len(keys), _SUMS))
+        for i, c in enumerate(_ENTRY[1:]):
+            values[:, i] = np.frombuffer(b"".join(table[c].to_pylist()))[order]
         out = []
-        for texts, mine, sums in zip(asking["texts"].to_pylist(), asking["keys"].to_pylist(), asking["sums"].to_pylist(), strict=True):
+        # One message at a time is copied out of the table.
+        for message in zip(asking["texts"], asking["keys"], asking["sums"], strict=True):
+            texts, mine, sums = (x.as_py() for x in message)
             if mine is None:
                 out.append(sums)
                 continue
@@ -153,7 +159,8 @@ def sum_by_document(
         return pa.table({"id": pa.array(ids, mask=ids == np.iinfo(np.int64).max), "n_tokens": counts, "value": sums[:, 0], "base": sums[:, 1], "known": sums[:, 2]})
 
     requests = docs.select(id_col, text_col).mapInArrow(ask, "shard int, piece bigint, texts binary, keys binary, ids binary, sums binary")
-    table = entries.select(*_ENTRY).mapInArrow(send, "shard int, key binary, value binary, base binary, known binary")
+    named = _ENTRY[:1] if "key" in entries.columns else ("history", "word")
+    table = entries.select(*named, *_ENTRY[1:]).mapInArrow(send, "shard int, key binary, value binary, base binary, known binary")
     return (
         requests.groupBy("shard")
         .cogroup(table.groupBy("shard"))
@@ -167,7 +174,8 @@ def sum_by_document(
 def _packed(batches: list[pa.RecordBatch], shards: int) -> pa.RecordBatch:
     """Entries as one row per shard, which takes about half the space of a row per entry."""
     table = pa.Table.from_batches(batches)
-    keys = np.asarray(table["key"]).view(np.uint64)
+    named = [np.asarray(table[c]).view(np.uint64) for c in table.column_names if c not in _ENTRY[1:]]
+    keys = named[0] if len(named) == 1 else pair_keys(*named)
     order, cuts = B.shard_order(keys, shards)
     keys, sums = keys[order], [np.asarray(table[c])[order] for c in _ENTRY[1:]]
     filled = np.flatnonzero(np.diff(cuts))

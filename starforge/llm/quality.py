@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm import blocks as B
 from starforge.llm.backoff import _pair_key
-from starforge.llm.ngrams import END, NOTHING, key_filter, pair_keys, position, sum_by_document, word_keys
+from starforge.llm.ngrams import END, NOTHING, READ_BYTES, key_filter, pair_keys, position, sum_by_document, word_keys
 from starforge.llm.words import pieces, split_words
 from starforge.sources.storage import drop_old_shuffles, freeze, read_source, release
 
@@ -44,7 +44,7 @@ def reader(vocabulary):
 
     def read(batch, text_col: str):
         keys, counts = [], []
-        for part in pieces(batch, text_col):
+        for part in pieces(batch, text_col, READ_BYTES):
             words = split_words(part[text_col])
             own = word_keys(words.hashes)
             again = np.zeros(len(own), bool)
@@ -123,17 +123,17 @@ def fit(texts: DataFrame, text_col: str = "text"):
     # Both hold little more than the vocabulary, so the pairs stay where they are.
     given = pairs.join(F.broadcast(below), "word").join(F.broadcast(weights), "history")
     of_pairs = given.select(
-        _pair_key("history", "word").alias("key"),
+        "history", "word",
         (F.log10((F.col("n") - share) / F.col("total") + F.col("weight") * F.col("lower")) - F.log10("weight") - F.log10("lower")).alias("value"),
         F.lit(0.0).alias("base"), F.lit(0.0).alias("known"), "n",
     )
     of_words = below.join(weights.withColumnRenamed("history", "word"), "word", "full").select(
-        _pair_key(F.lit(int(NOTHING[0])), "word").alias("key"),
+        F.lit(int(NOTHING[0])).alias("history"), "word",
         (F.log10(F.coalesce("lower", F.lit(even))) + F.log10(F.coalesce("weight", F.lit(1.0)))).alias("value"),
         F.lit(0.0).alias("base"), F.lit(1.0).alias("known"), F.lit(None).cast("bigint").alias("n"),
     )
     often = of_words.unionByName(of_pairs.where(F.col("n") >= FREQUENT * (pairs.agg(F.sum("n")).first()[0] or 0))).toPandas()
-    keys = often["key"].to_numpy(np.int64).view(np.uint64)
+    keys = pair_keys(*(often[c].to_numpy(np.int64).view(np.uint64) for c in ("history", "word")))
     order = np.argsort(keys)
     local = {"key": keys[order], "sums": often[["value", "base", "known"]].to_numpy(float)[order]}
     return of_pairs, local, read, float(np.log10(even)), key_filter(pairs.select(_pair_key("history", "word").alias("key")))

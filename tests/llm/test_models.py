@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
-from starforge.llm import backoff, quality
+from starforge.llm import backoff, ngrams, quality
 
 END = "</s>"
 
@@ -81,3 +83,14 @@ def test_quality_learns_from_all_trusted_documents(spark, monkeypatch):
     # Three quarters teach the model, and the others set the thresholds.
     assert quality.judge(docs, docs.select("doc_id")).where("kept").count() > 19_000
     assert taught[0] == pytest.approx(15_000, rel=0.03)
+
+
+@pytest.mark.parametrize("read", [lambda b: ngrams.tokens(b, "text"), lambda b: quality.reader(None)(b, "text")])
+def test_reading_a_batch_takes_a_bounded_multiple_of_its_size(read):
+    batch = pa.record_batch({"text": [" ".join(f"w{i * j % 99_991}" for j in range(300)) for i in range(1_000)]})
+    tracemalloc.start()
+    try:
+        read(batch)
+        assert tracemalloc.get_traced_memory()[1] < 16 * batch.nbytes
+    finally:
+        tracemalloc.stop()
