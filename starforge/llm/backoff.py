@@ -177,7 +177,7 @@ def score(docs: DataFrame, model: Backoff, id_col: str = "doc_id", text_col: str
     keys = often["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     local = {"key": keys[order], "sums": often[["value", "base", "known"]].to_numpy(float)[order]}
-    sums = sum_by_document(docs, entries, B.text_size(docs, text_col), local, id_col=id_col, text_col=text_col)
+    sums = sum_by_document(docs, [entries], B.text_size(docs, text_col), local, id_col=id_col, text_col=text_col)
     strange = F.col("n_tokens") - F.col("known")
     return sums.select(
         id_col, "n_tokens", F.col("known").cast("bigint").alias("n_known"), (F.col("base") + strange * model.base_unknown).alias("base_score"), (F.col("value") + strange * model.unknown).alias("score")

@@ -5,11 +5,15 @@ longest n-gram it knows, or else the weight of the history times the probability
 one level down. In logarithms that recursion is a sum, so each n-gram can carry
 one number: what it adds to a text's score wherever it occurs. A document's score
 is the sum over its n-grams of all lengths. Documents send their n-gram hashes to
-the table's shards and get back one partial sum per document and shard.
+the table's shards and get back one partial sum per document and shard asked.
+Large corpora do so in several runs, so that the hashes of all documents never
+lie on disk at once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm import blocks as B
 from starforge.llm.words import mix, pack, pieces, split_words, unpack
+from starforge.sources.storage import drop_old_shuffles, freeze
 
 END = np.uint64(1)
 # The history of a word looked up by itself.
@@ -31,8 +36,8 @@ _SUMS = 3
 _ENTRY = ("key", "value", "base", "known")
 # Entries of the table that are packed together before they are sent to their shards.
 PACKED_ENTRIES = 1 << 19
-# 2 MB; with 2 million keys, one unknown key in eight is still asked for.
-_FILTER_BITS = 24
+# Parts of a corpus that are looked up one after another; each sends the whole table to its shards again.
+RUNS = 2
 
 
 def word_keys(hashes: np.ndarray) -> np.ndarray:
@@ -58,42 +63,31 @@ def pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(history * np.uint64(0xC2B2AE3D27D4EB4F) + word)
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which every `key` sets one bit: a key whose bit is not set is not in the table."""
-    place = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    words = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
-    out[words["word"]] = words["bits"]
-    return out.view(np.uint64)
-
-
 def sum_by_document(
     docs: DataFrame,
-    entries: DataFrame,
+    entries: list[DataFrame],
     size: int,
     local: dict[str, np.ndarray],
     id_col: str = "doc_id",
     text_col: str = "text",
     read=tokens,
-    known: np.ndarray | None = None,
 ) -> DataFrame:
     """Sum the entries of every word and word pair of each document.
 
-    entries: rows (key bigint, value double, base double, known double), one per
-    word or pair; `history` and `word` may stand for the key. size: bytes of text in docs. local: sorted `key` and `sums`
+    entries: tables with a row (key bigint, value double, base double, known double)
+    per word or pair; `history` and `word` may stand for the key, and a table without base and
+    known adds nothing to them. size: bytes of text in docs. local: sorted `key` and `sums`
     (n x 3) of frequent entries, answered without a lookup; their number must
-    have a fixed bound. read: turns a batch into tokens, as `tokens` does. known: the
-    `key_filter` of all other entries; without it, each n-gram is asked for.
+    have a fixed bound. read: turns a batch into tokens, as `tokens` does.
     Returns the id, n_tokens, value, base and known per row of docs.
     """
     _, shards = B.layout(size)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((local["key"], local["sums"], known))
+    shared = context.broadcast((local["key"], local["sums"]))
     asked = pa.schema([("shard", pa.int32()), ("piece", pa.int64()), ("texts", pa.binary()), ("keys", pa.binary()), ("ids", pa.binary()), ("sums", pa.binary())])
 
     def ask(batches):
-        frequent, frequent_sums, filter_bits = shared.value
+        frequent, frequent_sums = shared.value
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in pieces(batch, text_col, PIECE_BYTES):
@@ -108,17 +102,16 @@ def sum_by_document(
                 found = at >= 0
                 sums = np.stack([np.bincount(owner[found], frequent_sums[at[found], i], part.num_rows) for i in range(_SUMS)], 1)
                 rows = [(number % shards, number, None, None, np.stack([B.id_values(part[id_col]), np.diff(first)]).tobytes(), sums.tobytes())]
-                rest = ~found
-                if filter_bits is not None:
-                    place = everything & np.uint64((1 << _FILTER_BITS) - 1)
-                    rest &= (filter_bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-                everything, owner = everything[rest], owner[rest]
+                everything, owner = everything[~found], owner[~found]
                 order, cuts = B.shard_order(everything, shards)
                 everything, owner = everything[order], owner[order]
                 for shard in np.flatnonzero(np.diff(cuts)):
                     a, b = cuts[shard], cuts[shard + 1]
-                    counts = np.bincount(_by_text(owner, a, b, everything), minlength=part.num_rows)
-                    rows.append((int(shard), number, counts.astype(np.uint32).tobytes(), pack(everything[a:b], _WIDTH), None, None))
+                    counts = np.bincount(_by_text(owner, a, b, everything))
+                    asking = np.flatnonzero(counts)
+                    # Steps from one asking text to the next are mostly equal, so they compress well.
+                    texts = np.stack([np.diff(asking, prepend=-1), counts[asking]]).astype(np.uint32)
+                    rows.append((int(shard), number, texts.tobytes(), pack(everything[a:b], _WIDTH), None, None))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), asked.types, strict=True)], schema=asked)
 
     def send(batches):
@@ -137,38 +130,55 @@ def sum_by_document(
         order = np.argsort(keys)
         keys, values = keys[order], np.empty((len(keys), _SUMS))
         for i, c in enumerate(_ENTRY[1:]):
-            values[:, i] = np.frombuffer(b"".join(table[c].to_pylist()))[order]
-        out = []
+            column = zip(table[c].to_pylist(), table["value"].to_pylist(), strict=True)
+            values[:, i] = np.frombuffer(b"".join(bytes(len(v)) if x is None else x for x, v in column))[order]
+        steps, out = [], []
         # One message at a time is copied out of the table.
         for message in zip(asking["texts"], asking["keys"], asking["sums"], strict=True):
             texts, mine, sums = (x.as_py() for x in message)
             if mine is None:
+                steps.append(None)
                 out.append(sums)
                 continue
-            counts = np.frombuffer(texts, np.uint32)
+            step, counts = np.frombuffer(texts, np.uint32).reshape(2, -1)
             owner, at = np.repeat(np.arange(len(counts)), counts), position(keys, unpack(mine, _WIDTH))
             found = at >= 0
+            steps.append(step.tobytes())
             out.append(np.stack([np.bincount(owner[found], values[at[found], i], len(counts)) for i in range(_SUMS)], 1).tobytes())
-        return pa.table({"piece": asking["piece"], "ids": asking["ids"], "sums": pa.array(out, pa.binary())})
+        return pa.table({"piece": asking["piece"], "ids": asking["ids"], "steps": pa.array(steps, pa.binary()), "sums": pa.array(out, pa.binary())})
 
     def total(piece: pa.Table) -> pa.Table:
         ids, counts = np.frombuffer(next(x for x in piece["ids"].to_pylist() if x is not None), np.int64).reshape(2, -1)
         sums = np.zeros((len(ids), _SUMS))
-        for x in piece["sums"].to_pylist():
-            sums += np.frombuffer(x).reshape(-1, _SUMS)
+        for steps, x in zip(piece["steps"].to_pylist(), piece["sums"].to_pylist(), strict=True):
+            texts = slice(None) if steps is None else np.cumsum(np.frombuffer(steps, np.uint32), dtype=np.int64) - 1
+            sums[texts] += np.frombuffer(x).reshape(-1, _SUMS)
         return pa.table({"id": pa.array(ids, mask=ids == np.iinfo(np.int64).max), "n_tokens": counts, "value": sums[:, 0], "base": sums[:, 1], "known": sums[:, 2]})
 
-    requests = docs.select(id_col, text_col).mapInArrow(ask, "shard int, piece bigint, texts binary, keys binary, ids binary, sums binary")
-    named = _ENTRY[:1] if "key" in entries.columns else ("history", "word")
-    table = entries.select(*named, *_ENTRY[1:]).mapInArrow(send, "shard int, key binary, value binary, base binary, known binary")
-    return (
-        requests.groupBy("shard")
-        .cogroup(table.groupBy("shard"))
-        .applyInArrow(answer, "piece bigint, ids binary, sums binary")
-        .groupBy("piece")
-        .applyInArrow(total, "id bigint, n_tokens bigint, value double, base double, known double")
-        .withColumnRenamed("id", id_col)
-    )
+    def looked_up(docs: DataFrame) -> DataFrame:
+        requests = docs.select(id_col, text_col).mapInArrow(ask, "shard int, piece bigint, texts binary, keys binary, ids binary, sums binary")
+        table = reduce(DataFrame.union, (_columns(x).mapInArrow(send, "shard int, key binary, value binary, base binary, known binary") for x in entries))
+        return (
+            requests.groupBy("shard")
+            .cogroup(table.groupBy("shard"))
+            .applyInArrow(answer, "piece bigint, ids binary, steps binary, sums binary")
+            .groupBy("piece")
+            .applyInArrow(total, "id bigint, n_tokens bigint, value double, base double, known double")
+            .withColumnRenamed("id", id_col)
+        )
+
+    if shards == 1:
+        return looked_up(docs)
+    run, done = F.pmod(F.xxhash64(id_col, text_col), F.lit(RUNS)), []
+    for i in range(RUNS):
+        done.append(freeze(looked_up(docs.where(run == i)), "sums"))
+        drop_old_shuffles(docs.sparkSession)
+    return reduce(DataFrame.union, done)
+
+
+def _columns(entries: DataFrame) -> DataFrame:
+    """The columns of a table of entries that are sent to its shards."""
+    return entries.select([c for c in ("history", "word", *_ENTRY) if c in entries.columns])
 
 
 def _packed(batches: list[pa.RecordBatch], shards: int) -> pa.RecordBatch:
@@ -177,10 +187,10 @@ def _packed(batches: list[pa.RecordBatch], shards: int) -> pa.RecordBatch:
     named = [np.asarray(table[c]).view(np.uint64) for c in table.column_names if c not in _ENTRY[1:]]
     keys = named[0] if len(named) == 1 else pair_keys(*named)
     order, cuts = B.shard_order(keys, shards)
-    keys, sums = keys[order], [np.asarray(table[c])[order] for c in _ENTRY[1:]]
+    keys, sums = keys[order], [np.asarray(table[c])[order] if c in table.column_names else None for c in _ENTRY[1:]]
     filled = np.flatnonzero(np.diff(cuts))
     spans = [slice(cuts[i], cuts[i + 1]) for i in filled]
-    columns = [[pack(keys[x], _WIDTH) for x in spans], *([c[x].tobytes() for x in spans] for c in sums)]
+    columns = [[pack(keys[x], _WIDTH) for x in spans], *([None if c is None else c[x].tobytes() for x in spans] for c in sums)]
     return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["shard", *_ENTRY])
 
 

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import blocks as B
-from starforge.llm.backoff import _pair_key
-from starforge.llm.ngrams import END, NOTHING, READ_BYTES, key_filter, pair_keys, position, sum_by_document, word_keys
+from starforge.llm.ngrams import END, NOTHING, READ_BYTES, pair_keys, position, sum_by_document, word_keys
 from starforge.llm.words import pieces, split_words
 from starforge.sources.storage import drop_old_shuffles, freeze, read_source, release
 
@@ -81,7 +80,7 @@ def _counts(df: DataFrame, n: str) -> dict[int, int]:
 
 
 def fit(texts: DataFrame, text_col: str = "text"):
-    """Learn from `texts`: the entries for `sum_by_document`, those to send to every task, the reader, the surprise of an unseen word, and the filter of all word pairs."""
+    """Learn from `texts`: the word pairs for `sum_by_document`, those to send to every task, the reader, and the surprise of an unseen word."""
     spark = texts.sparkSession
 
     def count(read, pairs: bool):
@@ -103,6 +102,7 @@ def fit(texts: DataFrame, text_col: str = "text"):
     words = texts.select(text_col).mapInArrow(count(reader(None), False), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     top = words.where(F.col("n") > 1).orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
     read = reader(spark.sparkContext.broadcast(np.sort(top["word"].to_numpy(np.int64).view(np.uint64))))
+    drop_old_shuffles(spark)
     pairs = texts.select(text_col).mapInArrow(count(read, True), "history bigint, word bigint, n bigint")
     pairs = pairs.where(~F.lit(int(STUTTER)).isin(F.col("history"), F.col("word")))
     pairs = freeze(pairs.groupBy("history", "word").agg(F.sum("n").alias("n")), "trusted-pairs")
@@ -124,19 +124,19 @@ def fit(texts: DataFrame, text_col: str = "text"):
     given = pairs.join(F.broadcast(below), "word").join(F.broadcast(weights), "history")
     of_pairs = given.select(
         "history", "word",
-        (F.log10((F.col("n") - share) / F.col("total") + F.col("weight") * F.col("lower")) - F.log10("weight") - F.log10("lower")).alias("value"),
-        F.lit(0.0).alias("base"), F.lit(0.0).alias("known"), "n",
+        (F.log10((F.col("n") - share) / F.col("total") + F.col("weight") * F.col("lower")) - F.log10("weight") - F.log10("lower")).alias("value"), "n",
     )
     of_words = below.join(weights.withColumnRenamed("history", "word"), "word", "full").select(
         F.lit(int(NOTHING[0])).alias("history"), "word",
         (F.log10(F.coalesce("lower", F.lit(even))) + F.log10(F.coalesce("weight", F.lit(1.0)))).alias("value"),
-        F.lit(0.0).alias("base"), F.lit(1.0).alias("known"), F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("bigint").alias("n"), F.lit(1.0).alias("known"),
     )
-    often = of_words.unionByName(of_pairs.where(F.col("n") >= FREQUENT * (pairs.agg(F.sum("n")).first()[0] or 0))).toPandas()
+    often = of_pairs.where(F.col("n") >= FREQUENT * (pairs.agg(F.sum("n")).first()[0] or 0)).withColumn("known", F.lit(0.0))
+    often = of_words.unionByName(often).withColumn("base", F.lit(0.0)).toPandas()
     keys = pair_keys(*(often[c].to_numpy(np.int64).view(np.uint64) for c in ("history", "word")))
     order = np.argsort(keys)
     local = {"key": keys[order], "sums": often[["value", "base", "known"]].to_numpy(float)[order]}
-    return of_pairs, local, read, float(np.log10(even)), key_filter(pairs.select(_pair_key("history", "word").alias("key")))
+    return of_pairs, local, read, float(np.log10(even))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -152,15 +152,16 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     among = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20)
     texts = freeze(docs.join(trusted.where(among < TEACHING), id_col, "left_semi").select(text_col), "trusted-texts")
     drop_old_shuffles(docs.sparkSession)
-    entries, local, read, unseen, known = fit(texts, text_col)
+    pairs, local, read, unseen = fit(texts, text_col)
     release(texts)
     drop_old_shuffles(docs.sparkSession)
-    sums = sum_by_document(docs, entries, B.text_size(docs, text_col), local, id_col, text_col, read, known)
+    sums = sum_by_document(docs, [pairs], B.text_size(docs, text_col), local, id_col, text_col, read)
     scored = sums.select(id_col, "n_tokens", (-F.col("value") - (F.col("n_tokens") - F.col("known")) * unseen).alias("bits"))
     # Rows that share an id are equally long or not the same text; each keeps its own language's threshold.
     langs = docs.groupBy(id_col).agg(F.min(lang_col).alias("lang"))
     held = trusted.where(among >= TEACHING).withColumn("trusted", F.lit(True))
     scored = freeze(scored.join(langs, id_col, "left").join(held, id_col, "left").withColumn("lang", F.coalesce("lang", F.lit(""))), "quality")
+    release(pairs)
     level = scored.where("trusted").groupBy("lang").agg((F.sum("bits") / F.sum("n_tokens")).alias("typical"))
     surprise = (F.col("bits") + PRIOR_TOKENS * F.col("typical")) / (F.col("n_tokens") + PRIOR_TOKENS)
     limits = scored.where("trusted").join(level, "lang").groupBy("lang").agg(F.first("typical").alias("typical"), F.percentile_approx(surprise, F.lit(QUANTILE), F.lit(10_000)).alias("threshold"))

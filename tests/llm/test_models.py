@@ -12,7 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from starforge.llm import backoff, ngrams, quality
+from starforge.llm import backoff, blocks, ngrams, quality
 
 END = "</s>"
 
@@ -68,6 +68,21 @@ def test_backoff_scores_match_a_plain_model(spark, monkeypatch, frequent):
         assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(score)
 
 
+def test_large_corpora_are_looked_up_in_parts(spark, monkeypatch):
+    """With many shards, most texts ask few of them, and no run sends the n-grams of all texts."""
+    runs, freeze = [], ngrams.freeze
+    monkeypatch.setattr(ngrams, "freeze", lambda df, label: runs.append(freeze(df, label)) or runs[-1])
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 16)
+    texts = corpus()
+    asked = [*texts, "w0 w39 w38 unseen w1", "", None]
+    model = backoff.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    docs = spark.createDataFrame([(None if i == 5 else i, t) for i, t in enumerate(asked)], "doc_id long, text string")
+    got = {5 if r.doc_id is None else r.doc_id: r for r in backoff.score(docs, model).collect()}
+    plain = katz(texts)
+    assert [got[i].score for i in range(len(asked))] == pytest.approx([plain(t or "")[3] for t in asked])
+    assert max(r.count() for r in runs) < 0.8 * len(asked)
+
+
 def test_no_training_texts(spark):
     none = spark.createDataFrame([], "text string")
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
