@@ -10,6 +10,7 @@ one unknown word.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ DISCOUNTED = 5
 FREQUENT = 1 / 20_000
 # Words and pairs of at least this share of all tokens are scored without a lookup; there are at most 2 / share of them.
 SCORED_LOCALLY = 1 / 1_000_000
+# Parts of the histories whose word pairs are joined one after another, so that only one part's shuffles lie on disk.
+PARTS = 2
 _WIDTH = 6
 ENTRIES = "key bigint, value double, base double, known double, n bigint, length int"
 
@@ -128,27 +131,32 @@ def fit(docs: DataFrame, text_col: str = "text") -> Backoff:
     # Pairs are the bulk of the model, so each is shuffled as rarely as can be, and what a step leaves behind goes before the next.
     often = F.col("n") >= FREQUENT * total
     lower = counted.select(F.col("key").alias("word"), F.col("p").alias("lower"), often.alias("often"))
-    given = freeze(_attach(pairs, lower, "word").select("history", _pair_key(F.col("history"), F.col("word")).alias("key"), "n", "lower"), "given")
+    given = []
+    for part in range(PARTS):
+        mine = _attach(pairs.where(F.pmod("history", F.lit(PARTS)) == part), lower, "word")
+        given.append(freeze(mine.select("history", _pair_key(F.col("history"), F.col("word")).alias("key"), "n", "lower"), "given"))
+        drop_old_shuffles(spark)
     release(pairs)
-    drop_old_shuffles(spark)
-    weights = given.groupBy("history").agg(F.sum(_discounted(F.col("n"), pair_ratios)).alias("kept"), F.sum("lower").alias("below"))
-    weights = counted.select(F.col("key").alias("history"), F.col("n").alias("total"), often.alias("often")).join(weights, "history")
-    free = F.greatest(1 - F.col("kept") / F.col("total"), 1 / (F.col("total") + 1))
-    weights = weights.select("history", "often", F.log10(free / F.greatest(1 - F.col("below"), F.lit(1e-15))).alias("weight"), ((1 - free) / F.col("kept")).alias("scale"))
-    weights = freeze(weights, "history-weights")
-    drop_old_shuffles(spark)
+
+    path, weights = scratch_path(spark, "backoff"), []
+    for mine in given:
+        sums = mine.groupBy("history").agg(F.sum(_discounted(F.col("n"), pair_ratios)).alias("kept"), F.sum("lower").alias("below"))
+        sums = counted.select(F.col("key").alias("history"), F.col("n").alias("total"), often.alias("often")).join(sums, "history")
+        free = F.greatest(1 - F.col("kept") / F.col("total"), 1 / (F.col("total") + 1))
+        sums = sums.select("history", "often", F.log10(free / F.greatest(1 - F.col("below"), F.lit(1e-15))).alias("weight"), ((1 - free) / F.col("kept")).alias("scale"))
+        weights.append(freeze(sums, "history-weights"))
+        drop_old_shuffles(spark)
+        value = F.log10(_discounted(F.col("n"), pair_ratios) * F.col("scale")) - F.col("weight") - F.log10("lower")
+        _attach(mine, weights[-1], "history").select("key", value.alias("value"), "n").write.mode("append").parquet(f"{path}/length=2")
+        release(mine)
+        drop_old_shuffles(spark)
 
     base = total + 0.5 * (distinct + 1)
-    of_words = counted.join(weights.select(F.col("history").alias("key"), "weight"), "key", "left").select(
-        _pair_key(F.lit(int(NOTHING[0])), F.col("key")).alias("key"), (F.log10("p") + F.coalesce("weight", F.lit(0.0))).alias("value"), F.log10((F.col("n") + 0.5) / base).alias("base"), F.lit(1.0).alias("known"), "n", F.lit(1).alias("length")
-    )
-    of_pairs = _attach(given, weights, "history").select(
-        "key", (F.log10(_discounted(F.col("n"), pair_ratios) * F.col("scale")) - F.col("weight") - F.log10("lower")).alias("value"),
-        F.lit(0.0).alias("base"), F.lit(0.0).alias("known"), "n", F.lit(2).alias("length"),
-    )
-    path = scratch_path(spark, "backoff")
-    of_words.unionByName(of_pairs).write.partitionBy("length").parquet(path)
-    for table in (given, weights, words):
+    every = reduce(DataFrame.union, weights).select(F.col("history").alias("key"), "weight")
+    counted.join(every, "key", "left").select(
+        _pair_key(F.lit(int(NOTHING[0])), F.col("key")).alias("key"), (F.log10("p") + F.coalesce("weight", F.lit(0.0))).alias("value"), F.log10((F.col("n") + 0.5) / base).alias("base"), F.lit(1.0).alias("known"), "n"
+    ).write.parquet(f"{path}/length=1")
+    for table in (*weights, words):
         release(table)
     drop_old_shuffles(spark)
     return Backoff(path, total, distinct, float(np.log10(unknown)), float(np.log10(0.5 / base)))
@@ -176,8 +184,9 @@ def score(docs: DataFrame, model: Backoff, id_col: str = "doc_id", text_col: str
     often = entries.where(F.col("n") >= SCORED_LOCALLY * model.tokens).toPandas()
     keys = often["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    local = {"key": keys[order], "sums": often[["value", "base", "known"]].to_numpy(float)[order]}
-    sums = sum_by_document(docs, [entries], B.text_size(docs, text_col), local, id_col=id_col, text_col=text_col)
+    local = {"key": keys[order], "sums": often[["value", "base", "known"]].fillna(0.0).to_numpy(float)[order]}
+    words, pairs = entries.where("length = 1").select("key", "value", "base", "known"), entries.where("length = 2").select("key", "value")
+    sums = sum_by_document(docs, [words, pairs], B.text_size(docs, text_col), local, id_col=id_col, text_col=text_col)
     strange = F.col("n_tokens") - F.col("known")
     return sums.select(
         id_col, "n_tokens", F.col("known").cast("bigint").alias("n_known"), (F.col("base") + strange * model.base_unknown).alias("base_score"), (F.col("value") + strange * model.unknown).alias("score")

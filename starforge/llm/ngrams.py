@@ -81,7 +81,9 @@ def sum_by_document(
     have a fixed bound. read: turns a batch into tokens, as `tokens` does.
     Returns the id, n_tokens, value, base and known per row of docs.
     """
-    _, shards = B.layout(size)
+    runs = RUNS if B.layout(size)[1] > 1 else 1
+    # A shard is asked by the texts of one run at a time. The fewer shards, the fewer partial sums.
+    _, shards = B.layout(size // runs)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((local["key"], local["sums"]))
     asked = pa.schema([("shard", pa.int32()), ("piece", pa.int64()), ("texts", pa.binary()), ("keys", pa.binary()), ("ids", pa.binary()), ("sums", pa.binary())])
@@ -100,7 +102,7 @@ def sum_by_document(
                 everything, owner = np.concatenate([pair_keys(NOTHING, keys), pairs]), np.concatenate([text, pair_text])
                 at = position(frequent, everything)
                 found = at >= 0
-                sums = np.stack([np.bincount(owner[found], frequent_sums[at[found], i], part.num_rows) for i in range(_SUMS)], 1)
+                sums = np.stack([np.bincount(owner[found], frequent_sums[at[found], i], part.num_rows) for i in range(_SUMS)])
                 rows = [(number % shards, number, None, None, np.stack([B.id_values(part[id_col]), np.diff(first)]).tobytes(), sums.tobytes())]
                 everything, owner = everything[~found], owner[~found]
                 order, cuts = B.shard_order(everything, shards)
@@ -144,16 +146,16 @@ def sum_by_document(
             owner, at = np.repeat(np.arange(len(counts)), counts), position(keys, unpack(mine, _WIDTH))
             found = at >= 0
             steps.append(step.tobytes())
-            out.append(np.stack([np.bincount(owner[found], values[at[found], i], len(counts)) for i in range(_SUMS)], 1).tobytes())
+            out.append(np.stack([np.bincount(owner[found], values[at[found], i], len(counts)) for i in range(_SUMS)]).tobytes())
         return pa.table({"piece": asking["piece"], "ids": asking["ids"], "steps": pa.array(steps, pa.binary()), "sums": pa.array(out, pa.binary())})
 
     def total(piece: pa.Table) -> pa.Table:
         ids, counts = np.frombuffer(next(x for x in piece["ids"].to_pylist() if x is not None), np.int64).reshape(2, -1)
-        sums = np.zeros((len(ids), _SUMS))
+        sums = np.zeros((_SUMS, len(ids)))
         for steps, x in zip(piece["steps"].to_pylist(), piece["sums"].to_pylist(), strict=True):
             texts = slice(None) if steps is None else np.cumsum(np.frombuffer(steps, np.uint32), dtype=np.int64) - 1
-            sums[texts] += np.frombuffer(x).reshape(-1, _SUMS)
-        return pa.table({"id": pa.array(ids, mask=ids == np.iinfo(np.int64).max), "n_tokens": counts, "value": sums[:, 0], "base": sums[:, 1], "known": sums[:, 2]})
+            sums[:, texts] += np.frombuffer(x).reshape(_SUMS, -1)
+        return pa.table({"id": pa.array(ids, mask=ids == np.iinfo(np.int64).max), "n_tokens": counts, "value": sums[0], "base": sums[1], "known": sums[2]})
 
     def looked_up(docs: DataFrame) -> DataFrame:
         requests = docs.select(id_col, text_col).mapInArrow(ask, "shard int, piece bigint, texts binary, keys binary, ids binary, sums binary")
@@ -167,10 +169,10 @@ def sum_by_document(
             .withColumnRenamed("id", id_col)
         )
 
-    if shards == 1:
+    if runs == 1:
         return looked_up(docs)
-    run, done = F.pmod(F.xxhash64(id_col, text_col), F.lit(RUNS)), []
-    for i in range(RUNS):
+    run, done = F.pmod(F.xxhash64(id_col, text_col), F.lit(runs)), []
+    for i in range(runs):
         done.append(freeze(looked_up(docs.where(run == i)), "sums"))
         drop_old_shuffles(docs.sparkSession)
     return reduce(DataFrame.union, done)
